@@ -25,6 +25,7 @@ from cohortflow.operators import results as result_ops
 from cohortflow.operators.terms import active_terms as active_terms_op
 from cohortflow.plans import jobs
 from cohortflow.plans import seeding
+from cohortflow import streaming as streams
 from cohortflow.plans.config import AS_OF, HOLD_CUTOFF, NOTICE_STAGE_STARTS
 from cohortflow.policy import DEFAULT_POLICY
 from cohortflow.sources.snapshots import SnapshotStore
@@ -304,3 +305,36 @@ def seminar_cycle(spark: SparkSession, location: str) -> DataFrame:
     return jobs.seminar_cycle(
         store, _cohort_inputs(spark, location), _t(spark, location, "result_updates"), AS_OF, HOLD_CUTOFF
     ).output
+
+
+# -- streams -------------------------------------------------------------------
+def _stream_source(spark: SparkSession, location: str) -> DataFrame:
+    return streams.read_result_stream(spark, location.rstrip("/"), file_glob="result_updates.parquet")
+
+
+def dedupe_result_stream(spark: SparkSession, location: str) -> DataFrame:
+    store = SnapshotStore(spark, work_dir(spark, "dedupe-stream"))
+    q = streams.dedupe_result_stream(
+        _stream_source(spark, location), store, f"{store.root}/progress", available_now=True
+    )
+    q.awaitTermination()
+    return store.read("events")
+
+
+def stream_appointment_state(spark: SparkSession, location: str) -> DataFrame:
+    store = SnapshotStore(spark, work_dir(spark, "state-stream"))
+    store.attach({"base_appointments": table_path(location, "appointments")})
+    q = streams.stream_appointment_state(
+        _stream_source(spark, location), store, f"{store.root}/progress", available_now=True
+    )
+    q.awaitTermination()
+    return store.read("appointments")
+
+
+def stream_hold_releases(spark: SparkSession, location: str) -> DataFrame:
+    store = _store(spark, location, "release-stream")
+    q = streams.stream_hold_releases(
+        _stream_source(spark, location), store, f"{store.root}/progress", available_now=True
+    )
+    q.awaitTermination()
+    return store.read("released_holds")

@@ -23,7 +23,7 @@ from cohortflow.operators import holds as holds_ops
 from cohortflow.operators import notices as notice_ops
 from cohortflow.operators import requirements as req_ops
 from cohortflow.operators.results import apply_result_updates as apply_updates
-from cohortflow.plans.seeding import seed_rows
+from cohortflow.plans.seeding import check_keys, seed_rows
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
 from cohortflow.schemas import SCHEMAS
 from cohortflow.sources.snapshots import SnapshotStore
@@ -79,7 +79,9 @@ def seed_required_seminars(
 ) -> JobResult:
     """Append the missing required appointments of every eligible person; publish; report the count."""
     appts = store.read("appointments", APPTS_SCHEMA)
-    new_rows = seed_rows({**inputs, "appointments": appts}, as_of, policy)
+    tables = {**inputs, "appointments": appts}
+    check_keys(tables)
+    new_rows = seed_rows(tables, as_of, policy)
     part, n = _write_counted(store, "appointments", new_rows)
     seq = store.publish(appended={"appointments": part})
     return JobResult(store.read_part("appointments", part, APPTS_SCHEMA), {"appended": n}, seq)
@@ -168,7 +170,9 @@ def seminar_cycle(
     appts0 = store.read("appointments", APPTS_SCHEMA)
     holds0 = store.read("holds", HOLDS_SCHEMA)
 
-    seeded = seed_rows({**inputs, "appointments": appts0}, as_of, policy)
+    tables = {**inputs, "appointments": appts0}
+    check_keys(tables)
+    seeded = seed_rows(tables, as_of, policy)
     seeded_part, appended = _write_counted(store, "seeded_appointments", seeded)
     appts1 = appts0.unionByName(store.read_part("seeded_appointments", seeded_part, APPTS_SCHEMA))
 

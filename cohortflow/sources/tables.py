@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.schemas import SCHEMAS
@@ -30,15 +30,16 @@ def load_tables(spark: SparkSession, location: str, names: Iterable[str]) -> dic
     return {n: load_table(spark, location, n) for n in names}
 
 
-def require_non_null(df: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
-    """Fail the job when a key column is NULL on a row that flows through the plan.
+def require_non_null(tables: dict[str, DataFrame], columns: dict[str, Iterable[str]]) -> None:
+    """Fail before a job starts when a key column holds NULL in any row of a table.
 
-    The check replaces each key with itself or an error, so it runs inside the
-    scan's codegen stage instead of costing a separate pass.
+    The probe is ``filter(key IS NULL).limit(1)``: the predicate is pushed to
+    the Parquet reader, whose row-group statistics skip every group without
+    NULLs, so a clean table costs little more than reading its footers.
     """
-    cols: dict[str, Column] = {}
-    for c in columns:
-        cols[c] = F.when(
-            F.col(c).isNull(), F.raise_error(F.lit(f"NULL {c} in {table}"))
-        ).otherwise(F.col(c))
-    return df.withColumns(cols)
+    for name, cols in columns.items():
+        if name not in tables:
+            continue
+        for c in cols:
+            if tables[name].filter(F.col(c).isNull()).limit(1).count() > 0:
+                raise ValueError(f"NULL {c} in {name}")

@@ -191,3 +191,13 @@ def test_template_load_rerun_replaces(spark, tmp_path):
     assert first["text"] == "Dear <<1>>,\nopen:\n<<2>>\rx & $1"
     assert got["seminar_notice_draft"]["stage"] is None and got["seminar_notice_draft"]["text"] is None
     assert got["x_seminar_notice_1_camp_2"]["campus"] is None
+
+
+def test_seeding_fails_on_null_key_in_rows_no_rule_reads(spark, tmp_path):
+    # A NULL key on a class-standing row of another level is still rejected.
+    inputs = cohort_inputs(spark)
+    inputs["class_standing"] = inputs["class_standing"].unionByName(frame(spark, "class_standing", [
+        {"person_id": None, "level_code": "CE", "term_code": "202410", "class_code": "SO"}]))
+    store = new_store(spark, tmp_path, appointments=frame(spark, "appointments", []))
+    with pytest.raises(Exception, match="NULL person_id in class_standing"):
+        jobs.seed_required_seminars(store, inputs, AS_OF)

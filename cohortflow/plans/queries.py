@@ -45,7 +45,7 @@ def _cohort_inputs(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 def _store(spark: SparkSession, location: str, purpose: str) -> SnapshotStore:
     """A fresh store whose appointments and holds point at the input tables (no copy)."""
-    store = SnapshotStore(spark, work_dir(spark, purpose))
+    store = SnapshotStore(spark, work_dir(spark, purpose), fresh=True)
     store.attach({n: table_path(location, n) for n in ("appointments", "holds")})
     return store
 
@@ -274,7 +274,7 @@ def revoked_completions(spark: SparkSession, location: str) -> DataFrame:
 
 # -- notices -------------------------------------------------------------------
 def load_notice_templates(spark: SparkSession, location: str) -> DataFrame:
-    store = SnapshotStore(spark, work_dir(spark, "templates"))
+    store = SnapshotStore(spark, work_dir(spark, "templates"), fresh=True)
     return jobs.load_notice_templates(store, _t(spark, location, "templates")).output
 
 
@@ -313,7 +313,7 @@ def _stream_source(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dedupe_result_stream(spark: SparkSession, location: str) -> DataFrame:
-    store = SnapshotStore(spark, work_dir(spark, "dedupe-stream"))
+    store = SnapshotStore(spark, work_dir(spark, "dedupe-stream"), fresh=True)
     q = streams.dedupe_result_stream(
         _stream_source(spark, location), store, f"{store.root}/progress", available_now=True
     )
@@ -322,7 +322,7 @@ def dedupe_result_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_appointment_state(spark: SparkSession, location: str) -> DataFrame:
-    store = SnapshotStore(spark, work_dir(spark, "state-stream"))
+    store = SnapshotStore(spark, work_dir(spark, "state-stream"), fresh=True)
     store.attach({"base_appointments": table_path(location, "appointments")})
     q = streams.stream_appointment_state(
         _stream_source(spark, location), store, f"{store.root}/progress", available_now=True

@@ -32,12 +32,28 @@ _MANIFEST_SCHEMA = T.StructType(
 
 
 class SnapshotStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """Open the store under ``root``; ``fresh=True`` declares a new, empty root.
+
+        The newest manifest is read once and then kept in memory; publishing
+        through this instance updates it (one writer per root).
+        """
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: tuple[int, dict[str, list[str]]] | None = (0, {}) if fresh else None
 
     # -- reading -------------------------------------------------------------
     def _manifest(self) -> tuple[int, dict[str, list[str]]]:
+        if self._cached is None:
+            self._cached = self._read_manifest()
+        seq, parts = self._cached
+        return seq, {k: list(v) for k, v in parts.items()}
+
+    def refresh(self) -> None:
+        """Forget the cached manifest, to see what another writer published."""
+        self._cached = None
+
+    def _read_manifest(self) -> tuple[int, dict[str, list[str]]]:
         path = f"{self.root}/manifests"
         try:
             df = self.spark.read.schema(
@@ -130,6 +146,7 @@ class SnapshotStore:
             .write.mode("overwrite")
             .json(f"{self.root}/manifests/seq={new_seq}")
         )
+        self._cached = (new_seq, parts)
         return new_seq
 
     def put(self, table: str, df: DataFrame) -> DataFrame:

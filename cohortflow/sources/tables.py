@@ -33,13 +33,23 @@ def load_tables(spark: SparkSession, location: str, names: Iterable[str]) -> dic
 def require_non_null(tables: dict[str, DataFrame], columns: dict[str, Iterable[str]]) -> None:
     """Fail before a job starts when a key column holds NULL in any row of a table.
 
-    The probe is ``filter(key IS NULL).limit(1)``: the predicate is pushed to
+    Each probe is ``filter(key IS NULL).limit(1)``: the predicate is pushed to
     the Parquet reader, whose row-group statistics skip every group without
-    NULLs, so a clean table costs little more than reading its footers.
+    NULLs, so a clean table costs little more than reading its footers. All
+    probes run as one Spark job.
     """
-    for name, cols in columns.items():
-        if name not in tables:
-            continue
-        for c in cols:
-            if tables[name].filter(F.col(c).isNull()).limit(1).count() > 0:
-                raise ValueError(f"NULL {c} in {name}")
+    probes = [
+        tables[name].filter(F.col(c).isNull()).limit(1).select(F.lit(f"NULL {c} in {name}").alias("problem"))
+        for name, cols in columns.items()
+        if name in tables
+        for c in cols
+    ]
+    if not probes:
+        return
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    # At most one row per probe reaches the driver.
+    problems = [r["problem"] for r in union.collect()]
+    if problems:
+        raise ValueError("; ".join(sorted(problems)))

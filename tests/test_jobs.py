@@ -40,7 +40,7 @@ def cohort_inputs(spark):
 
 
 def new_store(spark, tmp_path, **tables):
-    store = SnapshotStore(spark, str(tmp_path / f"store-{uuid.uuid4().hex[:8]}"))
+    store = SnapshotStore(spark, str(tmp_path / f"store-{uuid.uuid4().hex[:8]}"), fresh=True)
     parts = {name: store.write_part(name, df) for name, df in tables.items()}
     store.publish(replaced=parts)
     return store
@@ -75,6 +75,8 @@ def test_seeding_job_rerun_appends_nothing(spark, tmp_path):
     second = jobs.seed_required_seminars(store, cohort_inputs(spark), AS_OF)
     assert second.counts["appended"] == 0
     assert store.read("appointments").count() == 4
+    # Another reader of the same root sees the published snapshot.
+    assert SnapshotStore(spark, store.root).read("appointments").count() == 4
 
 
 def test_seeding_fails_on_null_person_key_and_publishes_nothing(spark, tmp_path):
@@ -201,3 +203,18 @@ def test_seeding_fails_on_null_key_in_rows_no_rule_reads(spark, tmp_path):
     store = new_store(spark, tmp_path, appointments=frame(spark, "appointments", []))
     with pytest.raises(Exception, match="NULL person_id in class_standing"):
         jobs.seed_required_seminars(store, inputs, AS_OF)
+
+
+def test_failed_write_leaves_previous_snapshot(spark, tmp_path):
+    # Person key 0 gets the greatest existing hold id, which is taken: the write fails.
+    store = new_store(
+        spark, tmp_path,
+        appointments=frame(spark, "appointments", [appt(0, "001", None)]),
+        holds=frame(spark, "holds", [hold(7, 5, "10")]),
+    )
+    before = store.version()
+    with pytest.raises(Exception, match="collides"):
+        jobs.place_seminar_holds(store, dt.datetime(2024, 1, 20), dt.datetime(2024, 1, 12))
+    reader = SnapshotStore(spark, store.root)
+    assert reader.version() == before
+    assert [r["hold_id"] for r in reader.read("holds").collect()] == [7]

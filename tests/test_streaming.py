@@ -32,7 +32,7 @@ def write_chunks(folder, log, chunks, start=0):
 
 
 def new_store(spark, tmp_path, **tables):
-    store = SnapshotStore(spark, str(tmp_path / f"store-{uuid.uuid4().hex[:8]}"))
+    store = SnapshotStore(spark, str(tmp_path / f"store-{uuid.uuid4().hex[:8]}"), fresh=True)
     if tables:
         store.publish(replaced={n: store.write_part(n, df) for n, df in tables.items()})
     return store

@@ -50,9 +50,14 @@ def distinct_people(df: DataFrame) -> DataFrame:
     return df.select(P).distinct()
 
 
+def of_student_type(df: DataFrame, types: tuple[str, ...]) -> DataFrame:
+    """Rows whose type is exactly one of ``types``; NULL, other case or spacing fail."""
+    return df.filter(F.col("student_type").isin(*types))
+
+
 def people_of_type(history: DataFrame, types: tuple[str, ...]) -> DataFrame:
     """People with any row whose type is exactly one of ``types``, in any term."""
-    return history.filter(F.col("student_type").isin(*types)).select(P).distinct()
+    return of_student_type(history, types).select(P).distinct()
 
 
 def new_row_counts(history: DataFrame, policy: SeminarPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -20,10 +20,26 @@ from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
 P, C = "person_id", "req_code"
 
 
-def expand_requirements(cohort: DataFrame, policy: SeminarPolicy = DEFAULT_POLICY) -> DataFrame:
+def required_codes(lookup: DataFrame | None, policy: SeminarPolicy = DEFAULT_POLICY) -> tuple[str, ...]:
+    """The required codes that exist in the code lookup table (all of them without a table).
+
+    The result has at most as many entries as the policy lists, so bringing it
+    to the driver is bounded by configuration, never by data.
+    """
+    if lookup is None:
+        return policy.sorted_codes
+    found = lookup.filter(F.col(C).isin(*policy.required_codes)).select(C).distinct().collect()
+    return tuple(sorted(r[C] for r in found))
+
+
+def expand_requirements(
+    cohort: DataFrame, policy: SeminarPolicy = DEFAULT_POLICY, codes: tuple[str, ...] | None = None
+) -> DataFrame:
     """Every cohort person paired with every required code (no join: a literal array is exploded)."""
-    codes = F.array(*[F.lit(c) for c in policy.sorted_codes])
-    return cohort.select(P, F.explode(codes).alias(C))
+    codes = policy.sorted_codes if codes is None else tuple(sorted(codes))
+    if not codes:
+        return cohort.select(P, F.lit(None).cast("string").alias(C)).filter(F.lit(False))
+    return cohort.select(P, F.explode(F.array(*[F.lit(c) for c in codes])).alias(C))
 
 
 def missing_requirements(

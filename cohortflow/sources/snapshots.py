@@ -149,6 +149,19 @@ class SnapshotStore:
         self._cached = (new_seq, parts)
         return new_seq
 
+    def append_rows(self, table: str, rows: DataFrame) -> str:
+        """Append ``rows`` to ``table`` as a new part and publish it; returns the part."""
+        part = self.write_part(table, rows)
+        self.publish(appended={table: part})
+        return part
+
+    def delete_by_key(self, table: str, keys: DataFrame, on: list[str]) -> str:
+        """Publish ``table`` without the rows whose ``on`` columns match a row of ``keys``."""
+        current = self.read(table)
+        part = self.write_part(table, current.join(keys.select(*on).distinct(), on, "left_anti"))
+        self.publish(replaced={table: part})
+        return part
+
     def put(self, table: str, df: DataFrame) -> DataFrame:
         """Replace ``table`` with ``df`` and publish it; returns the published snapshot."""
         part = self.write_part(table, df)

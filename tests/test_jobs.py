@@ -218,3 +218,17 @@ def test_failed_write_leaves_previous_snapshot(spark, tmp_path):
     reader = SnapshotStore(spark, store.root)
     assert reader.version() == before
     assert [r["hold_id"] for r in reader.read("holds").collect()] == [7]
+
+
+def test_seeding_uses_only_codes_present_in_the_lookup(spark):
+    lookup = spark.createDataFrame([("001",), ("002",), ("003",), ("005",)], "req_code string")
+    tables = {**cohort_inputs(spark), "appointments": frame(spark, "appointments", []),
+              "requirement_codes": lookup}
+    assert [r["req_code"] for r in seed_rows(tables, AS_OF).orderBy("req_code").collect()] == ["001", "002", "003"]
+
+
+def test_append_and_delete_by_key(spark, tmp_path):
+    store = new_store(spark, tmp_path, holds=frame(spark, "holds", [hold(1, 1), hold(2, 2)]))
+    store.append_rows("holds", frame(spark, "holds", [hold(3, 3)]))
+    store.delete_by_key("holds", spark.createDataFrame([(2,)], "hold_id bigint"), ["hold_id"])
+    assert sorted(r["hold_id"] for r in store.read("holds").collect()) == [1, 3]

@@ -22,7 +22,8 @@ def run_clock(as_of: dt.datetime | str) -> Column:
     """
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
+    # Built from text so that neither the Python nor the session time zone shifts it.
+    return F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def placeholder_date(code: Column | str, decade: int = 2090) -> Column:

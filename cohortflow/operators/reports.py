@@ -70,3 +70,18 @@ def run_report(seeded: DataFrame, swept: DataFrame) -> DataFrame:
             "'release_seminar_holds', 'retained', coalesce(retained, 0L)) as (job, action, row_count)"
         )
     ).select("job", "action", F.col("row_count").cast("bigint"))
+
+
+def open_seminar_demand(appointments: DataFrame, people: DataFrame, policy: SeminarPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per campus and required code, how many people still have to attend it.
+
+    Seminar coordinators schedule sessions per campus from these counts. A code
+    is open for a person with a required appointment when they have not
+    attended it; NULL campus groups people with no campus or no people row.
+    """
+    open_pairs = outstanding_requirements(appointments, policy).select(P, F.explode("open_codes").alias("req_code"))
+    return (
+        open_pairs.join(people.select(P, "campus"), P, "left")
+        .groupBy("campus", "req_code")
+        .agg(F.count(F.lit(1)).alias("people"))
+    )

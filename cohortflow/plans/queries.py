@@ -211,6 +211,10 @@ def completion_by_campus(spark: SparkSession, location: str) -> DataFrame:
     return report_ops.completion_by_campus(_t(spark, location, "appointments"), _t(spark, location, "people"))
 
 
+def open_seminar_demand(spark: SparkSession, location: str) -> DataFrame:
+    return report_ops.open_seminar_demand(_t(spark, location, "appointments"), _t(spark, location, "people"))
+
+
 def approx_open_people_by_campus(spark: SparkSession, location: str) -> DataFrame:
     return report_ops.approx_open_people_by_campus(_t(spark, location, "appointments"), _t(spark, location, "people"))
 

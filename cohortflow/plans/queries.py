@@ -9,6 +9,8 @@ return what they wrote.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -313,7 +315,11 @@ def seminar_cycle(spark: SparkSession, location: str) -> DataFrame:
 
 # -- streams -------------------------------------------------------------------
 def _stream_source(spark: SparkSession, location: str) -> DataFrame:
-    return streams.read_result_stream(spark, location.rstrip("/"), file_glob="result_updates.parquet")
+    """The result log as a stream: its folder, or, for a single local file, its parent filtered to it."""
+    path = table_path(location, "result_updates")
+    if "://" not in path and os.path.isfile(path):
+        return streams.read_result_stream(spark, location.rstrip("/"), file_glob="result_updates.parquet")
+    return streams.read_result_stream(spark, path)
 
 
 def dedupe_result_stream(spark: SparkSession, location: str) -> DataFrame:

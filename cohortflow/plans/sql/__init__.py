@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns, used to test the Spark plans."""
+"""Expected-result SQL (DuckDB dialect) stating what each query returns, used to test the Spark plans."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from pathlib import Path
 _DIR = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of query ``name`` over tables registered under their own names."""
+def expected_sql(name: str) -> str:
+    """The expected-result SQL of query ``name`` over tables registered under their own names."""
     return (_DIR / f"{name}.sql").read_text()
 
 
-def reference_names() -> list[str]:
+def expected_names() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql"))

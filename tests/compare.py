@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark query with its reference SQL run in DuckDB."""
+"""Helpers for comparing a Spark query with its expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

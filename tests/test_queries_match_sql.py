@@ -1,4 +1,4 @@
-"""Each query equals its reference SQL (run in DuckDB) on the shared tables and on the odd tables."""
+"""Each query equals its expected-result SQL (run in DuckDB) on the shared tables and on the odd tables."""
 
 import os
 
@@ -6,25 +6,25 @@ import pandas as pd
 import pytest
 
 from cohortflow.plans import queries as Q
-from cohortflow.plans.sql import reference_names, reference_sql
+from cohortflow.plans.sql import expected_names, expected_sql
 from tests.compare import assert_same, run_duckdb
 
-EXACT = [n for n in reference_names() if not n.startswith("approx_")]
-ESTIMATES = [n for n in reference_names() if n.startswith("approx_")]
+EXACT = [n for n in expected_names() if not n.startswith("approx_")]
+ESTIMATES = [n for n in expected_names() if n.startswith("approx_")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_reference_sql(spark, data_root, name, folder):
+def test_query_matches_expected_sql(spark, data_root, name, folder):
     location = os.path.join(data_root, folder)
-    expected = run_duckdb(reference_sql(name), location)
+    expected = run_duckdb(expected_sql(name), location)
     assert_same(getattr(Q, name)(spark, location), expected)
 
 
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_estimates_within_five_percent(spark, data_root, name):
     location = os.path.join(data_root, "sf0.1")
-    exact = run_duckdb(reference_sql(name), location)
+    exact = run_duckdb(expected_sql(name), location)
     key = exact.columns[0]
 
     def norm(v):

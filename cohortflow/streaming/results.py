@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortflow.functions import run_clock
 from cohortflow.operators.replay import first_completion_events
 from cohortflow.operators.results import BY_ARRIVAL, BY_TIME, apply_results, latest_results
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
@@ -53,14 +54,26 @@ def _ensure(store: SnapshotStore, table: str, ddl: str) -> None:
 
 # -- deduplication ---------------------------------------------------------------
 def dedupe_batch(store: SnapshotStore) -> Callable[[DataFrame, int], None]:
-    """Batch handler: append events whose id has not been written before."""
+    """Batch handler: append events whose id has not been written before.
+
+    A re-delivered copy is identical to its original, change time included, so
+    only written events inside the batch's time range can match. That range
+    filter reaches the Parquet reader, and because every part is written
+    sorted by time, row-group statistics skip the rest of the history: a batch
+    reads the few parts that overlap it instead of every event ever seen.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.last_batch() >= batch_id:
             return
         fresh = batch.dropDuplicates(["event_id"])
-        seen = store.read("events").select("event_id")
-        fresh = fresh.join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS)
+        lo, hi = fresh.agg(F.min("ts"), F.max("ts")).first()
+        seen = (
+            store.read("events", EVENT_SCHEMA)
+            .filter(F.col("ts").between(run_clock(lo), run_clock(hi)) if lo is not None else F.lit(False))
+            .select("event_id")
+        )
+        fresh = fresh.join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS).sortWithinPartitions("ts")
         part = store.write_part("events", fresh, part=f"batch-{batch_id}")
         store.publish(appended={"events": part}, batch=batch_id)
 

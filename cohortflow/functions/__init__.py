@@ -4,6 +4,7 @@ from cohortflow.functions.scalars import (
     code_bit,
     full_mask,
     mask_has_code,
+    ntz_literal,
     placeholder_date,
     row_key,
     run_clock,
@@ -15,6 +16,7 @@ __all__ = [
     "code_bit",
     "full_mask",
     "mask_has_code",
+    "ntz_literal",
     "placeholder_date",
     "row_key",
     "run_clock",

@@ -14,16 +14,20 @@ def term_suffix(code: Column | str) -> Column:
     return F.substring(F.col(code) if isinstance(code, str) else code, 5, 2)
 
 
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A zone-less timestamp literal, built from text so no time zone shifts it."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def run_clock(as_of: dt.datetime | str) -> Column:
     """The run time as a zone-less timestamp literal, fixed once per run.
 
     The same value serves as the term cutoff and as the stamp on created rows,
     so a rerun with the same ``as_of`` is reproducible.
     """
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-    # Built from text so that neither the Python nor the session time zone shifts it.
-    return F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def placeholder_date(code: Column | str, decade: int = 2090) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortflow.functions import run_clock
+from cohortflow.functions import ntz_literal
 from cohortflow.operators.replay import first_completion_events
 from cohortflow.operators.results import BY_ARRIVAL, BY_TIME, apply_results, latest_results
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
@@ -70,7 +70,7 @@ def dedupe_batch(store: SnapshotStore) -> Callable[[DataFrame, int], None]:
         lo, hi = fresh.agg(F.min("ts"), F.max("ts")).first()
         seen = (
             store.read("events", EVENT_SCHEMA)
-            .filter(F.col("ts").between(run_clock(lo), run_clock(hi)) if lo is not None else F.lit(False))
+            .filter(F.col("ts").between(ntz_literal(lo), ntz_literal(hi)) if lo is not None else F.lit(False))
             .select("event_id")
         )
         fresh = fresh.join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS).sortWithinPartitions("ts")

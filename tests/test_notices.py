@@ -1,6 +1,10 @@
 """Notice stage and template choice, and one-pass slot filling."""
 
 import datetime as dt
+import re
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -57,3 +61,17 @@ def test_rendered_body_and_missing_campus_template(spark):
     none = render_notices(_selection(spark, dt.datetime(2025, 12, 2), 1)).first()
     assert (none["template_id"], none["subject"], none["body"]) == (None, None, None)
     assert none["open_codes"] == ["001", "003"]
+
+
+TOKENS = st.sampled_from(["<<1>>", "<<2>>", "<<3>>", "<<12>>", "<<", ">>", "<", "$1", "\\", "&", "\r\n", "a", " "])
+
+
+@settings(max_examples=40, deadline=None)
+@given(text=st.lists(TOKENS, max_size=12).map("".join), name=st.one_of(st.none(), st.lists(TOKENS, max_size=5).map("".join)))
+def test_fill_slots_equals_single_pass_substitution(spark, text, name):
+    # Random texts and names, made up for the test.
+    table = {"1": name or "", "2": "Seminar 1\n"}
+    want = re.sub(r"<<(\d+)>>", lambda m: table.get(m.group(1), m.group(0)), text)
+    df = spark.createDataFrame([(text, name)], "text string, name string")
+    got = df.select(fill_slots(F.col("text"), {1: F.col("name"), 2: F.lit("Seminar 1\n")}).alias("o")).first()["o"]
+    assert got == want

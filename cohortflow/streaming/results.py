@@ -22,6 +22,7 @@ HOLDS_SCHEMA = SCHEMAS["holds"]
 LATEST_COLUMNS = ["person_id", "req_code", "event_id", "ts", "result_code"]
 LATEST_DDL = "person_id bigint, req_code string, event_id bigint, ts timestamp_ntz, result_code string"
 RELEASE_DDL = "hold_id bigint, person_id bigint, event_id bigint"
+EVENT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
 
 
 def read_result_stream(
@@ -46,10 +47,14 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _ensure(store: SnapshotStore, table: str, ddl: str) -> None:
-    if not store.has(table):
-        empty = store.spark.createDataFrame([], ddl)
-        store.publish(replaced={table: store.write_part(table, empty, part="initial")})
+def _ensure(store: SnapshotStore, tables: dict[str, str]) -> None:
+    """Publish an empty table (given as DDL) for each name the store does not hold yet, in one manifest."""
+    missing = {t: ddl for t, ddl in tables.items() if not store.has(t)}
+    if missing:
+        parts = {
+            t: store.write_part(t, store.spark.createDataFrame([], ddl), part="initial") for t, ddl in missing.items()
+        }
+        store.publish(replaced=parts)
 
 
 # -- deduplication ---------------------------------------------------------------
@@ -85,7 +90,7 @@ def dedupe_result_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Pass every event on exactly once into the store's ``events`` table."""
-    _ensure(store, "events", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields))
+    _ensure(store, {"events": EVENT_DDL})
     return _start(stream, dedupe_batch(store), checkpoint, available_now, processing_time)
 
 
@@ -118,7 +123,7 @@ def stream_appointment_state(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep ``appointments`` current from the stream; the store must hold ``base_appointments``."""
-    _ensure(store, "latest_results", LATEST_DDL)
+    _ensure(store, {"latest_results": LATEST_DDL})
     if not store.has("appointments"):
         store.publish(replaced={"appointments": store.tables()["base_appointments"]})
     return _start(stream, appointment_state_batch(store), checkpoint, available_now, processing_time)
@@ -190,7 +195,5 @@ def stream_hold_releases(
 
     Released holds are appended, with their releasing event, to ``released_holds``.
     """
-    _ensure(store, "applied_events", LATEST_DDL)
-    _ensure(store, "released_holds", RELEASE_DDL)
-    _ensure(store, "events", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields))
+    _ensure(store, {"applied_events": LATEST_DDL, "released_holds": RELEASE_DDL})
     return _start(stream, hold_release_batch(store, policy, buckets), checkpoint, available_now, processing_time)

@@ -102,10 +102,7 @@ def test_repeated_batch_changes_nothing(spark, tmp_path):
     appts, holds, log = generated(10)
     store = new_store(spark, tmp_path, appointments=frame(spark, "appointments", appts),
                       holds=frame(spark, "holds", holds))
-    streams._ensure(store, "applied_events", streams.LATEST_DDL)
-    streams._ensure(store, "released_holds", streams.RELEASE_DDL)
-    streams._ensure(store, "events", ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                                               for f in streams.EVENT_SCHEMA.fields))
+    streams._ensure(store, {"applied_events": streams.LATEST_DDL, "released_holds": streams.RELEASE_DDL})
     handle = streams.hold_release_batch(store, buckets=2)
     batch = frame(spark, "result_updates", log)
     handle(batch, 0)

@@ -139,6 +139,7 @@ def requirement_progress(appointments: DataFrame, policy: SeminarPolicy = DEFAUL
         F.count(F.lit(1)).alias("scheduled"), F.sum(F.coalesce(F.col("att"), F.lit(0))).cast("bigint").alias("attended")
     )
     codes = spark.createDataFrame([(c,) for c in policy.sorted_codes], f"{C} string")
+    # ``counts`` has at most one row per required code: a bound set by the policy.
     return (
         codes.join(F.broadcast(counts), C, "left")
         .select(

@@ -93,6 +93,7 @@ def late_result_events(updates: DataFrame, buckets: int | None = None) -> DataFr
     within = F.max("ts").over(
         Window.partitionBy("_bucket").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
     )
+    # ``carry`` has one row per bucket: bounded by the bucket count, not the data.
     scanned = b.join(F.broadcast(carry), "_bucket").withColumn("_prev", F.greatest(within, F.col("_carry")))
     return scanned.filter(F.col("_prev") > F.col("ts")).select(
         "event_id",

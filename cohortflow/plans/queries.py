@@ -55,48 +55,59 @@ def _store(spark: SparkSession, location: str, purpose: str) -> SnapshotStore:
 
 # -- cohort ------------------------------------------------------------------
 def active_terms(spark: SparkSession, location: str) -> DataFrame:
+    """Regular terms (suffix 10/20/30/40) that end after the run time; future terms count."""
     return active_terms_op(_t(spark, location, "terms"), AS_OF)
 
 
 def latest_term_per_person(spark: SparkSession, location: str) -> DataFrame:
+    """Each person's greatest non-NULL effective term."""
     return hist_ops.latest_term(_t(spark, location, "learner_history"))
 
 
 def latest_learner_records(spark: SparkSession, location: str) -> DataFrame:
+    """Each person's current learner records: the rows at their greatest term, ties kept."""
     return hist_ops.latest_records(_t(spark, location, "learner_history"))
 
 
 def people_with_history(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct people present in the learner history."""
     return hist_ops.distinct_people(_t(spark, location, "learner_history"))
 
 
 def tied_latest_records(spark: SparkSession, location: str) -> DataFrame:
+    """Data-entry check: people whose latest term carries two or more student types."""
     return hist_ops.tied_latest_records(_t(spark, location, "learner_history"))
 
 
 def ever_dual_people(spark: SparkSession, location: str) -> DataFrame:
+    """People dual-enrolled in any term."""
     return hist_ops.people_of_type(_t(spark, location, "learner_history"), (DEFAULT_POLICY.dual_type,))
 
 
 def prior_nonfirst_time_people(spark: SparkSession, location: str) -> DataFrame:
+    """People with a returning, former or transfer record in any term (they fail R3)."""
     return hist_ops.people_of_type(_t(spark, location, "learner_history"), DEFAULT_POLICY.prior_types)
 
 
 def new_row_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct new first-time records per person; 0 when none."""
     return hist_ops.new_row_counts(_t(spark, location, "learner_history"))
 
 
 def repeat_new_people(spark: SparkSession, location: str) -> DataFrame:
+    """People with several new first-time records and no dual enrolment (they fail R5)."""
     return hist_ops.repeat_new_people(_t(spark, location, "learner_history"))
 
 
 def latest_in_active_term(spark: SparkSession, location: str) -> DataFrame:
+    """People whose latest record lies in an active regular term (R1)."""
     latest = hist_ops.latest_term(_t(spark, location, "learner_history"))
     active = active_terms_op(_t(spark, location, "terms"), AS_OF).select("term_code")
     return latest.join(bounded_broadcast(active), "term_code", "left_semi").select("person_id", "term_code")
 
 
 def new_or_dual_latest(spark: SparkSession, location: str) -> DataFrame:
+    """People whose latest record is active and new or dual-enrolled (R1 and R2)."""
     profile = hist_ops.history_profile(_t(spark, location, "learner_history"))
     active = active_terms_op(_t(spark, location, "terms"), AS_OF).select(F.col("term_code").alias("latest_term"))
     return (
@@ -107,61 +118,74 @@ def new_or_dual_latest(spark: SparkSession, location: str) -> DataFrame:
 
 
 def gpa_level_rule(spark: SparkSession, location: str) -> DataFrame:
+    """Rule R4 per person, keeping NOT IN semantics for a NULL GPA key."""
     return elig_ops.gpa_rule(_t(spark, location, "learner_history"), _t(spark, location, "level_gpa"))
 
 
 def credit_source_lookup(spark: SparkSession, location: str) -> DataFrame:
+    """The credit source of each transferred course; fails when a course matches two institutions."""
     return elig_ops.credit_source_lookup(
         _t(spark, location, "transfer_courses"), _t(spark, location, "transfer_institutions")
     )
 
 
 def transfer_credit_people(spark: SparkSession, location: str) -> DataFrame:
+    """People with transfer credit from a known source other than AP (they fail R6)."""
     return elig_ops.transfer_credit_people(
         _t(spark, location, "transfer_courses"), _t(spark, location, "transfer_institutions")
     )
 
 
 def class_standing_as_of(spark: SparkSession, location: str) -> DataFrame:
+    """Each person's undergraduate class code as of the latest term allowed."""
     return elig_ops.class_standing_as_of(_t(spark, location, "class_standing"))
 
 
 def eligible_cohort(spark: SparkSession, location: str) -> DataFrame:
+    """First-time freshmen who must complete the seminars: everyone passing R1-R7."""
     return elig_ops.eligible_cohort(_cohort_inputs(spark, location), AS_OF)
 
 
 def cohort_rule_failures(spark: SparkSession, location: str) -> DataFrame:
+    """Per person with history, the eligibility rules they fail."""
     return elig_ops.cohort_rule_failures(_cohort_inputs(spark, location), AS_OF)
 
 
 def requirement_pairs(spark: SparkSession, location: str) -> DataFrame:
+    """Every eligible person paired with every required seminar code."""
     return seeding.requirement_pairs(_cohort_inputs(spark, location), AS_OF)
 
 
 def missing_requirements(spark: SparkSession, location: str) -> DataFrame:
+    """Required pairs of eligible people that have no appointment yet."""
     tables = {**_cohort_inputs(spark, location), "appointments": _t(spark, location, "appointments")}
     return seeding.missing_pairs(tables, AS_OF)
 
 
 def seed_required_seminars(spark: SparkSession, location: str) -> DataFrame:
+    """Flagship: append the missing required appointments of the cohort and return them."""
     store = _store(spark, location, "seed")
     return jobs.seed_required_seminars(store, _cohort_inputs(spark, location), AS_OF).output
 
 
 # -- applications --------------------------------------------------------------
 def latest_application(spark: SparkSession, location: str) -> DataFrame:
+    """Each person's highest-numbered application among active regular terms."""
     return app_ops.latest_application(_t(spark, location, "applications"), _t(spark, location, "terms"), AS_OF)
 
 
 def matching_admit_pairs(spark: SparkSession, location: str) -> DataFrame:
+    """Applications with a first-time (admit, type) pair: FR/N or DE/D."""
     return app_ops.matching_admit_pairs(_t(spark, location, "applications")).select(*app_ops.APPLICATION_COLUMNS)
 
 
 def applicant_cohort(spark: SparkSession, location: str) -> DataFrame:
+    """The older, application-based cohort definition."""
     return app_ops.applicant_cohort(_t(spark, location, "applications"), _t(spark, location, "terms"), AS_OF)
 
 
 def cohort_definition_diff(spark: SparkSession, location: str) -> DataFrame:
+    """People in only one of the history-based and application-based cohorts."""
     history_side = elig_ops.eligible_cohort(_cohort_inputs(spark, location), AS_OF).withColumn("_h", F.lit(True))
     app_side = app_ops.applicant_cohort(
         _t(spark, location, "applications"), _t(spark, location, "terms"), AS_OF
@@ -174,59 +198,73 @@ def cohort_definition_diff(spark: SparkSession, location: str) -> DataFrame:
 
 # -- completion and holds ------------------------------------------------------
 def seminar_holds(spark: SparkSession, location: str) -> DataFrame:
+    """All seminar holds (code 99), with no date test."""
     return holds_ops.seminar_holds(_t(spark, location, "holds")).select("hold_id", "person_id")
 
 
 def attended_pairs(spark: SparkSession, location: str) -> DataFrame:
+    """The required seminars each person has attended."""
     return req_ops.attended_pairs(_t(spark, location, "appointments"))
 
 
 def completed_all_seminars(spark: SparkSession, location: str) -> DataFrame:
+    """People who attended all four required seminars."""
     return req_ops.completed_all(_t(spark, location, "appointments"))
 
 
 def releasable_holds(spark: SparkSession, location: str) -> DataFrame:
+    """Seminar holds whose owner has completed every seminar."""
     appts = _t(spark, location, "appointments")
     return holds_ops.releasable_holds(_t(spark, location, "holds"), req_ops.completed_all(appts))
 
 
 def release_seminar_holds(spark: SparkSession, location: str) -> DataFrame:
+    """One full sweep: publish retained holds and an audit of released ones; every hold marked."""
     return jobs.release_seminar_holds(_store(spark, location, "release")).output
 
 
 def outstanding_requirements(spark: SparkSession, location: str) -> DataFrame:
+    """Per person with a required appointment, the seminars not yet attended."""
     return req_ops.outstanding_requirements(_t(spark, location, "appointments"))
 
 
 def duplicate_appointments(spark: SparkSession, location: str) -> DataFrame:
+    """Person and code pairs holding more than one appointment row."""
     return req_ops.duplicate_appointments(_t(spark, location, "appointments"))
 
 
 def requirement_progress_by_code(spark: SparkSession, location: str) -> DataFrame:
+    """Per required seminar: people scheduled, attended and still open."""
     return req_ops.requirement_progress(_t(spark, location, "appointments"))
 
 
 def hold_status_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per hold code: holds, people and how many a sweep would release now."""
     return report_ops.hold_status_summary(_t(spark, location, "holds"), _t(spark, location, "appointments"))
 
 
 def completion_by_campus(spark: SparkSession, location: str) -> DataFrame:
+    """Per campus: tracked, complete and open people."""
     return report_ops.completion_by_campus(_t(spark, location, "appointments"), _t(spark, location, "people"))
 
 
 def open_seminar_demand(spark: SparkSession, location: str) -> DataFrame:
+    """Per campus and seminar, how many people still have to attend it."""
     return report_ops.open_seminar_demand(_t(spark, location, "appointments"), _t(spark, location, "people"))
 
 
 def approx_open_people_by_campus(spark: SparkSession, location: str) -> DataFrame:
+    """Sketch-estimated open people per campus, for dashboards."""
     return report_ops.approx_open_people_by_campus(_t(spark, location, "appointments"), _t(spark, location, "people"))
 
 
 def approx_history_people_by_term(spark: SparkSession, location: str) -> DataFrame:
+    """Sketch-estimated people per latest term."""
     return report_ops.approx_history_people_by_term(_t(spark, location, "learner_history"))
 
 
 def run_report(spark: SparkSession, location: str) -> DataFrame:
+    """The three-line run report: appointments appended, holds released and retained."""
     tables = {**_cohort_inputs(spark, location), "appointments": _t(spark, location, "appointments")}
     seeded = seeding.seed_rows(tables, AS_OF)
     appts = _t(spark, location, "appointments")
@@ -235,44 +273,53 @@ def run_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def validate_inputs(spark: SparkSession, location: str) -> DataFrame:
+    """Counts of the input defects the jobs tolerate or reject."""
     names = ("learner_history", "appointments", "transfer_institutions", "result_updates", "holds", "class_standing")
     return quality_ops.validate_inputs(load_tables(spark, location, names))
 
 
 # -- result log ----------------------------------------------------------------
 def latest_result_updates(spark: SparkSession, location: str) -> DataFrame:
+    """The last logged result per person and seminar code."""
     return result_ops.latest_results(_t(spark, location, "result_updates"))
 
 
 def unmatched_result_updates(spark: SparkSession, location: str) -> DataFrame:
+    """Logged results that match no appointment row."""
     return result_ops.unmatched_result_updates(_t(spark, location, "result_updates"), _t(spark, location, "appointments"))
 
 
 def late_result_events(spark: SparkSession, location: str) -> DataFrame:
+    """Results that arrived after a result with a later change time."""
     return result_ops.late_result_events(_t(spark, location, "result_updates"))
 
 
 def apply_result_updates(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the appointments as they stand after the whole result log."""
     store = _store(spark, location, "apply")
     return jobs.apply_result_updates(store, _t(spark, location, "result_updates")).output
 
 
 def release_after_updates(spark: SparkSession, location: str) -> DataFrame:
+    """Holds one sweep releases on the state after the whole log."""
     final = result_ops.apply_result_updates(_t(spark, location, "appointments"), _t(spark, location, "result_updates"))
     return holds_ops.releasable_holds(_t(spark, location, "holds"), req_ops.completed_all(final))
 
 
 def first_completion_events(spark: SparkSession, location: str) -> DataFrame:
+    """Per person, the first logged event after which all seminars stand attended."""
     return replay_ops.first_completion_events(_t(spark, location, "appointments"), _t(spark, location, "result_updates"))
 
 
 def replay_hold_releases(spark: SparkSession, location: str) -> DataFrame:
+    """Seminar holds released while replaying the log, with the releasing event."""
     return replay_ops.replay_hold_releases(
         _t(spark, location, "appointments"), _t(spark, location, "holds"), _t(spark, location, "result_updates")
     )
 
 
 def revoked_completions(spark: SparkSession, location: str) -> DataFrame:
+    """People complete at some point of the replay but not at its end."""
     appts, updates = _t(spark, location, "appointments"), _t(spark, location, "result_updates")
     firsts = replay_ops.first_completion_events(appts, updates)
     final_done = req_ops.completed_all(result_ops.apply_result_updates(appts, updates))
@@ -281,11 +328,13 @@ def revoked_completions(spark: SparkSession, location: str) -> DataFrame:
 
 # -- notices -------------------------------------------------------------------
 def load_notice_templates(spark: SparkSession, location: str) -> DataFrame:
+    """Load the notice templates with normalized line endings, stage and campus."""
     store = SnapshotStore(spark, work_dir(spark, "templates"), fresh=True)
     return jobs.load_notice_templates(store, _t(spark, location, "templates")).output
 
 
 def select_notice_template(spark: SparkSession, location: str) -> DataFrame:
+    """Per open person: notice stage reached and their campus template."""
     selected = notice_ops.select_notice_template(
         req_ops.outstanding_requirements(_t(spark, location, "appointments")),
         _t(spark, location, "people"),
@@ -297,6 +346,7 @@ def select_notice_template(spark: SparkSession, location: str) -> DataFrame:
 
 
 def render_seminar_notices(spark: SparkSession, location: str) -> DataFrame:
+    """Render and publish the reminder notice of every open person."""
     store = _store(spark, location, "notices")
     return jobs.render_seminar_notices(
         store, _t(spark, location, "people"), _t(spark, location, "templates"), NOTICE_STAGE_STARTS, AS_OF
@@ -304,10 +354,12 @@ def render_seminar_notices(spark: SparkSession, location: str) -> DataFrame:
 
 
 def place_seminar_holds(spark: SparkSession, location: str) -> DataFrame:
+    """From the cutoff, publish a seminar hold for each open person without one."""
     return jobs.place_seminar_holds(_store(spark, location, "place"), AS_OF, HOLD_CUTOFF).output
 
 
 def seminar_cycle(spark: SparkSession, location: str) -> DataFrame:
+    """One batch cycle: seed, apply the log, sweep releases, place holds; the final holds."""
     store = _store(spark, location, "cycle")
     return jobs.seminar_cycle(
         store, _cohort_inputs(spark, location), _t(spark, location, "result_updates"), AS_OF, HOLD_CUTOFF
@@ -324,6 +376,7 @@ def _stream_source(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dedupe_result_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the result log into a table holding each event exactly once."""
     store = SnapshotStore(spark, work_dir(spark, "dedupe-stream"), fresh=True)
     q = streams.dedupe_result_stream(
         _stream_source(spark, location), store, f"{store.root}/progress", available_now=True
@@ -333,6 +386,7 @@ def dedupe_result_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_appointment_state(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the result log into a current appointments snapshot (newest change wins)."""
     store = SnapshotStore(spark, work_dir(spark, "state-stream"), fresh=True)
     store.attach({"base_appointments": table_path(location, "appointments")})
     q = streams.stream_appointment_state(
@@ -343,6 +397,7 @@ def stream_appointment_state(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_hold_releases(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the result log, releasing seminar holds as people complete; the released holds."""
     store = _store(spark, location, "release-stream")
     q = streams.stream_hold_releases(
         _stream_source(spark, location), store, f"{store.root}/progress", available_now=True

@@ -4,7 +4,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortflow.operators.holds import place_holds, release_sweep
 from cohortflow.operators.requirements import completed_all, outstanding_requirements

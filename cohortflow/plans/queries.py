@@ -49,7 +49,7 @@ def _cohort_inputs(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 def _store(spark: SparkSession, location: str, purpose: str) -> SnapshotStore:
     """A fresh store whose appointments and holds point at the input tables (no copy)."""
     store = SnapshotStore(spark, work_dir(spark, purpose), fresh=True)
-    store.attach({n: table_path(location, n) for n in ("appointments", "holds")})
+    store.attach({n: table_path(location, n) for n in ("appointments", "holds")}, publish=False)
     return store
 
 
@@ -388,7 +388,7 @@ def dedupe_result_stream(spark: SparkSession, location: str) -> DataFrame:
 def stream_appointment_state(spark: SparkSession, location: str) -> DataFrame:
     """Stream the result log into a current appointments snapshot (newest change wins)."""
     store = SnapshotStore(spark, work_dir(spark, "state-stream"), fresh=True)
-    store.attach({"base_appointments": table_path(location, "appointments")})
+    store.attach({"base_appointments": table_path(location, "appointments")}, publish=False)
     q = streams.stream_appointment_state(
         _stream_source(spark, location), store, f"{store.root}/progress", available_now=True
     )

@@ -168,6 +168,15 @@ class SnapshotStore:
         self.publish(replaced={table: part})
         return self.read(table)
 
-    def attach(self, paths: Mapping[str, str]) -> int:
-        """Publish snapshots that point at existing Parquet locations, without copying."""
-        return self.publish(replaced=dict(paths))
+    def attach(self, paths: Mapping[str, str], publish: bool = True) -> int:
+        """Point tables at existing Parquet locations, without copying.
+
+        With ``publish=False`` the tables are only known to this instance until
+        its next publish writes them into a manifest (for a scratch store).
+        """
+        if publish:
+            return self.publish(replaced=dict(paths))
+        seq, parts = self._manifest()
+        parts.update({t: [p] for t, p in paths.items()})
+        self._cached = (seq, parts)
+        return seq

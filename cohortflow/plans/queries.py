@@ -31,6 +31,7 @@ from cohortflow.plans import seeding
 from cohortflow import streaming as streams
 from cohortflow.plans.config import AS_OF, HOLD_CUTOFF, NOTICE_STAGE_STARTS
 from cohortflow.policy import DEFAULT_POLICY
+from cohortflow.schemas import SCHEMAS
 from cohortflow.sources.snapshots import SnapshotStore
 from cohortflow.sources.tables import load_table, load_tables, table_path
 from cohortflow.sources.workspace import work_dir
@@ -393,7 +394,7 @@ def stream_appointment_state(spark: SparkSession, location: str) -> DataFrame:
         _stream_source(spark, location), store, f"{store.root}/progress", available_now=True
     )
     q.awaitTermination()
-    return store.read("appointments")
+    return store.read("appointments", SCHEMAS["appointments"])
 
 
 def stream_hold_releases(spark: SparkSession, location: str) -> DataFrame:

@@ -18,14 +18,27 @@ system Spark does. It assumes a single writer per root.
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BATCH = "_batch"
+BUCKET = "bucket"
+_BUCKET_PART = re.compile(rf"{BUCKET}=(\d+)$")
+
+
+def person_bucket(key: str, buckets: int):
+    """The hash bucket of a key column, 0 to ``buckets - 1``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _bucket_of(part: str) -> int | None:
+    m = _BUCKET_PART.search(part)
+    return int(m.group(1)) if m else None
 _MANIFEST_SCHEMA = T.StructType(
     [T.StructField("table", T.StringType(), False), T.StructField("part", T.StringType(), False)]
 )
@@ -83,6 +96,10 @@ class SnapshotStore:
         parts = self.tables().get(table)
         if parts is None:
             raise KeyError(f"table {table} has no published snapshot under {self.root}")
+        if not parts:
+            if schema is None:
+                raise KeyError(f"table {table} is empty; pass its schema to read it")
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -114,8 +131,44 @@ class SnapshotStore:
 
     def last_batch(self) -> int:
         """The stream batch id recorded by the newest manifest, or -1."""
-        marks = self.tables().get(_BATCH)
-        return int(marks[0]) if marks else -1
+        mark = self.mark(_BATCH)
+        return int(mark) if mark is not None else -1
+
+    def mark(self, name: str) -> str | None:
+        """A small named value recorded in the newest manifest (see ``publish(marks=...)``)."""
+        values = self.tables().get(name)
+        return values[0] if values else None
+
+    # -- person buckets --------------------------------------------------------
+    def write_bucketed(self, table: str, df: DataFrame, buckets: int, write_id: str, key: str = "person_id") -> dict[int, str]:
+        """Write ``df`` split into ``buckets`` hash buckets of ``key``; returns {bucket: part} written.
+
+        A stream keeps its state this way so that a batch rewrites only the
+        buckets its events touch. Naming the write after the batch makes a
+        retried batch overwrite its own attempt.
+        """
+        obs = Observation(f"{table}_{write_id}_buckets")
+        counted = df.withColumn(BUCKET, person_bucket(key, buckets)).observe(
+            obs, F.collect_set(BUCKET).alias("written")
+        )
+        counted.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{table}/{write_id}")
+        written = obs.get.get("written") or []
+        return {int(b): f"{write_id}/{BUCKET}={int(b)}" for b in written}
+
+    def read_parts(self, table: str, parts: Iterable[str], schema: T.StructType) -> DataFrame:
+        """The rows of the given parts of ``table``, published or not (empty when there are none)."""
+        paths = [self._path(table, p) for p in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_buckets(self, table: str, buckets: Iterable[int], schema: T.StructType) -> DataFrame:
+        """The rows of ``table`` in the given buckets (empty when none of them holds rows)."""
+        wanted = set(buckets)
+        paths = [self._path(table, p) for p in self.tables().get(table, []) if _bucket_of(p) in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def publish(
         self,
@@ -123,11 +176,16 @@ class SnapshotStore:
         replaced: Mapping[str, str | list[str]] | None = None,
         base: Mapping[str, list[str]] | None = None,
         batch: int | None = None,
+        buckets: Mapping[str, tuple[Iterable[int], Mapping[int, str]]] | None = None,
+        marks: Mapping[str, str] | None = None,
     ) -> int:
         """Publish a new manifest: ``base`` (default: current) plus the given parts.
 
-        ``batch`` records the stream batch whose writes this manifest makes
-        visible, so a re-delivered batch can be recognized and skipped.
+        ``buckets`` maps a bucketed table to (buckets rewritten, {bucket: new
+        part}): parts of rewritten buckets are replaced, a bucket left without
+        rows disappears, other buckets keep their parts. ``batch`` records the
+        stream batch whose writes this manifest makes visible, so a re-delivered
+        batch can be recognized and skipped; ``marks`` records other small values.
         """
         seq, current = self._manifest()
         parts = {k: list(v) for k, v in (current if base is None else base).items()}
@@ -136,8 +194,14 @@ class SnapshotStore:
             parts.setdefault(table, []).extend(as_list(part))
         for table, part in (replaced or {}).items():
             parts[table] = as_list(part)
+        for table, (rewritten, written) in (buckets or {}).items():
+            gone = set(rewritten)
+            kept = [p for p in parts.get(table, []) if _bucket_of(p) not in gone]
+            parts[table] = kept + [written[b] for b in sorted(written)]
         if batch is not None:
             parts[_BATCH] = [str(batch)]
+        for name, value in (marks or {}).items():
+            parts[name] = [str(value)]
         rows = [(t, p) for t, ps in sorted(parts.items()) for p in ps]
         new_seq = seq + 1
         (

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.functions import ntz_literal
@@ -13,14 +14,13 @@ from cohortflow.operators.replay import first_completion_events
 from cohortflow.operators.results import BY_ARRIVAL, BY_TIME, apply_results, latest_results
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
 from cohortflow.schemas import SCHEMAS
-from cohortflow.sources.snapshots import SnapshotStore
+from cohortflow.sources.snapshots import SnapshotStore, person_bucket
 
 EVENT_SCHEMA = SCHEMAS["result_updates"]
 EVENT_COLUMNS = EVENT_SCHEMA.fieldNames()
 APPTS_SCHEMA = SCHEMAS["appointments"]
 HOLDS_SCHEMA = SCHEMAS["holds"]
 LATEST_COLUMNS = ["person_id", "req_code", "event_id", "ts", "result_code"]
-LATEST_DDL = "person_id bigint, req_code string, event_id bigint, ts timestamp_ntz, result_code string"
 RELEASE_DDL = "hold_id bigint, person_id bigint, event_id bigint"
 EVENT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
 
@@ -94,38 +94,79 @@ def dedupe_result_stream(
     return _start(stream, dedupe_batch(store), checkpoint, available_now, processing_time)
 
 
+# -- bucketed stream state -----------------------------------------------------------
+# The stateful streams keep their tables split into hash buckets of person_id,
+# so a batch reads and rewrites only the buckets its events touch; the state is
+# bucketed once, when the stream is set up.
+STATE_BUCKETS = 64
+_BUCKETS_MARK = "_state_buckets"
+_SWEPT_MARK = "_swept"
+LATEST_SCHEMA = T.StructType([
+    T.StructField("person_id", T.LongType()), T.StructField("req_code", T.StringType()),
+    T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("result_code", T.StringType()),
+])
+
+
+def _bucket_state(store: SnapshotStore, tables: dict[str, tuple[str, T.StructType]], buckets: int) -> int:
+    """Write each state table (read from ``source``) bucketed, once; returns the bucket count in use."""
+    existing = store.mark(_BUCKETS_MARK)
+    if existing is not None:
+        return int(existing)
+    replaced = {}
+    for table, (source, schema) in tables.items():
+        df = store.read(source, schema) if store.has(source) else store.spark.createDataFrame([], schema)
+        written = store.write_bucketed(table, df, buckets, "initial")
+        replaced[table] = [written[b] for b in sorted(written)]
+    store.publish(replaced=replaced, marks={_BUCKETS_MARK: str(buckets)})
+    return buckets
+
+
+def _touched(events: DataFrame, buckets: int) -> set[int]:
+    """Buckets holding the persons of ``events``: at most ``buckets`` values reach the Spark driver."""
+    rows = events.select(person_bucket("person_id", buckets).alias("b")).distinct().collect()
+    return {int(r["b"]) for r in rows}
+
+
 # -- appointment state -------------------------------------------------------------
 def appointment_state_batch(store: SnapshotStore) -> Callable[[DataFrame, int], None]:
-    """Batch handler: merge the batch into the last change per pair; rebuild appointments.
+    """Batch handler: merge the batch into the last change per pair; update the touched appointments.
 
     The newest change by (ts, event_id) wins, so a late event older than one
-    already applied changes nothing and a repeated event is harmless.
+    already applied changes nothing and a repeated event is harmless. Only the
+    person buckets the batch touches are read and rewritten.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.last_batch() >= batch_id:
             return
-        previous = store.read("latest_results").select(*LATEST_COLUMNS)
-        merged = latest_results(
-            batch.select(*LATEST_COLUMNS).unionByName(previous), BY_TIME
-        ).select(*LATEST_COLUMNS)
-        latest_part = store.write_part("latest_results", merged, part=f"batch-{batch_id}")
-        latest = store.read_part("latest_results", latest_part)
-        appts = apply_results(store.read("base_appointments", APPTS_SCHEMA), latest)
-        appts_part = store.write_part("appointments", appts, part=f"batch-{batch_id}")
-        store.publish(replaced={"latest_results": latest_part, "appointments": appts_part}, batch=batch_id)
+        n = int(store.mark(_BUCKETS_MARK))
+        wid = f"batch-{batch_id}"
+        touched = _touched(batch, n)
+        if not touched:
+            store.publish(batch=batch_id)
+            return
+        previous = store.read_buckets("latest_results", touched, LATEST_SCHEMA)
+        merged = latest_results(batch.select(*LATEST_COLUMNS).unionByName(previous), BY_TIME).select(*LATEST_COLUMNS)
+        latest_parts = store.write_bucketed("latest_results", merged, n, wid)
+        latest = store.read_parts("latest_results", latest_parts.values(), LATEST_SCHEMA)
+        appts = apply_results(store.read_buckets("appointments", touched, APPTS_SCHEMA), latest)
+        appts_parts = store.write_bucketed("appointments", appts, n, wid)
+        store.publish(
+            buckets={"latest_results": (touched, latest_parts), "appointments": (touched, appts_parts)},
+            batch=batch_id,
+        )
 
     return handle
 
 
 def stream_appointment_state(
     stream: DataFrame, store: SnapshotStore, checkpoint: str, available_now: bool = False,
-    processing_time: str | None = None,
+    processing_time: str | None = None, state_buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Keep ``appointments`` current from the stream; the store must hold ``base_appointments``."""
-    _ensure(store, {"latest_results": LATEST_DDL})
-    if not store.has("appointments"):
-        store.publish(replaced={"appointments": store.tables()["base_appointments"]})
+    _bucket_state(store, {"appointments": ("base_appointments", APPTS_SCHEMA),
+                          "latest_results": ("latest_results", LATEST_SCHEMA)}, state_buckets)
     return _start(stream, appointment_state_batch(store), checkpoint, available_now, processing_time)
 
 
@@ -137,51 +178,76 @@ def hold_release_batch(
 
     Events already applied (an id not above the last applied id of their
     person and code) are dropped first, so a re-delivered event counts once.
+    The first batch with events sweeps every bucket, releasing people complete
+    before the log started; after it, only people with new events can become
+    complete, so a batch reads and rewrites only the buckets it touches.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.last_batch() >= batch_id:
             return
-        part = f"batch-{batch_id}"
-        applied = store.read("applied_events").select(
+        n = int(store.mark(_BUCKETS_MARK))
+        wid = f"batch-{batch_id}"
+        fresh = batch.dropDuplicates(["event_id"])
+        with_events = _touched(fresh, n)
+        if not with_events:
+            store.publish(batch=batch_id)
+            return
+        swept = store.mark(_SWEPT_MARK) is not None
+        touched = with_events if swept else set(range(n))
+
+        applied = store.read_buckets("applied_events", with_events, LATEST_SCHEMA).select(
             "person_id", "req_code", F.col("event_id").alias("_done")
         )
         new = (
-            batch.dropDuplicates(["event_id"])
-            .join(applied, ["person_id", "req_code"], "left")
+            fresh.join(applied, ["person_id", "req_code"], "left")
             .filter(F.col("_done").isNull() | (F.col("event_id") > F.col("_done")))
             .select(*EVENT_COLUMNS)
         )
-        events = store.read_part("events", store.write_part("events", new, part=part), EVENT_SCHEMA)
+        events = store.read_part("events", store.write_part("events", new, part=wid), EVENT_SCHEMA)
 
-        appts = store.read("appointments", APPTS_SCHEMA)
-        holds = store.read("holds", HOLDS_SCHEMA)
+        appts = store.read_buckets("appointments", touched, APPTS_SCHEMA)
+        holds = store.read_buckets("holds", touched, HOLDS_SCHEMA)
         firsts = first_completion_events(appts, events, BY_ARRIVAL, policy, buckets, deduplicated=True)
         released = (
             holds.filter(F.col("hold_code") == policy.seminar_hold)
             .join(firsts, "person_id", "inner")
             .select("hold_id", "person_id", "event_id")
         )
-        released_part = store.write_part("released_holds", released, part=part)
+        released_part = store.write_part("released_holds", released, part=wid)
         gone = store.read_part("released_holds", released_part).select("hold_id")
-        holds_part = store.write_part("holds", holds.join(gone, "hold_id", "left_anti"), part=part)
-        appts_part = store.write_part(
-            "appointments", apply_results(appts, latest_results(events, BY_ARRIVAL)), part=part
+        holds_parts = store.write_bucketed("holds", holds.join(gone, "hold_id", "left_anti"), n, wid)
+        appts_parts = store.write_bucketed(
+            "appointments", apply_results(appts, latest_results(events, BY_ARRIVAL)), n, wid
         )
         seen = latest_results(
-            events.select(*LATEST_COLUMNS).unionByName(store.read("applied_events").select(*LATEST_COLUMNS)),
+            events.select(*LATEST_COLUMNS).unionByName(
+                store.read_buckets("applied_events", with_events, LATEST_SCHEMA).select(*LATEST_COLUMNS)
+            ),
             BY_ARRIVAL,
         ).select(*LATEST_COLUMNS)
-        applied_part = store.write_part("applied_events", seen, part=part)
+        applied_parts = store.write_bucketed("applied_events", seen, n, wid)
         store.publish(
-            replaced={"appointments": appts_part, "holds": holds_part, "applied_events": applied_part},
-            appended={"released_holds": released_part, "events": part},
+            buckets={
+                "appointments": (touched, appts_parts),
+                "holds": (touched, holds_parts),
+                "applied_events": (with_events, applied_parts),
+            },
+            appended={"released_holds": released_part, "events": wid},
             batch=batch_id,
+            marks={_SWEPT_MARK: "1"},
         )
 
     return handle
 
 
+def prepare_hold_release(store: SnapshotStore, state_buckets: int = STATE_BUCKETS) -> None:
+    """Set up the hold-release state once: bucketed appointments, holds and applied events."""
+    _ensure(store, {"released_holds": RELEASE_DDL})
+    _bucket_state(store, {"appointments": ("appointments", APPTS_SCHEMA), "holds": ("holds", HOLDS_SCHEMA),
+                          "applied_events": ("applied_events", LATEST_SCHEMA)}, state_buckets)
+
+
 def stream_hold_releases(
     stream: DataFrame,
     store: SnapshotStore,
@@ -190,10 +256,11 @@ def stream_hold_releases(
     available_now: bool = False,
     processing_time: str | None = None,
     buckets: int | None = None,
+    state_buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Release seminar holds continuously; the store must hold ``appointments`` and ``holds``.
 
     Released holds are appended, with their releasing event, to ``released_holds``.
     """
-    _ensure(store, {"applied_events": LATEST_DDL, "released_holds": RELEASE_DDL})
+    prepare_hold_release(store, state_buckets)
     return _start(stream, hold_release_batch(store, policy, buckets), checkpoint, available_now, processing_time)

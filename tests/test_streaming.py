@@ -66,7 +66,7 @@ def test_appointment_state_stream_equals_batch_apply(spark, tmp_path):
     store = new_store(spark, tmp_path, base_appointments=a)
     run(streams.stream_appointment_state(
         streams.read_result_stream(spark, src, max_files_per_trigger=1), store, f"{store.root}/progress",
-        available_now=True))
+        available_now=True, state_buckets=3))
     want = apply_result_updates(a, frame(spark, "result_updates", log))
     as_text = lambda df: sorted(repr(tuple(r)) for r in df.collect())
     assert as_text(store.read("appointments").select(*a.columns)) == as_text(want)
@@ -81,9 +81,9 @@ def _release_stream(spark, tmp_path, appts, holds, log, chunks_before, chunks_af
                       holds=frame(spark, "holds", holds))
     ckpt = f"{store.root}/progress"
     stream = lambda: streams.read_result_stream(spark, src, max_files_per_trigger=1)
-    run(streams.stream_hold_releases(stream(), store, ckpt, available_now=True, buckets=3))
+    run(streams.stream_hold_releases(stream(), store, ckpt, available_now=True, buckets=3, state_buckets=5))
     write_chunks(src, rows[cut:] + rows[:5], chunks_after, start=chunks_before)
-    run(streams.stream_hold_releases(stream(), store, ckpt, available_now=True, buckets=3))
+    run(streams.stream_hold_releases(stream(), store, ckpt, available_now=True, buckets=3, state_buckets=5))
     return store
 
 
@@ -102,7 +102,7 @@ def test_repeated_batch_changes_nothing(spark, tmp_path):
     appts, holds, log = generated(10)
     store = new_store(spark, tmp_path, appointments=frame(spark, "appointments", appts),
                       holds=frame(spark, "holds", holds))
-    streams._ensure(store, {"applied_events": streams.LATEST_DDL, "released_holds": streams.RELEASE_DDL})
+    streams.prepare_hold_release(store, state_buckets=4)
     handle = streams.hold_release_batch(store, buckets=2)
     batch = frame(spark, "result_updates", log)
     handle(batch, 0)
@@ -114,3 +114,20 @@ def test_repeated_batch_changes_nothing(spark, tmp_path):
     assert store.read("released_holds").count() == store.read_part(
         "released_holds", "batch-0").count()
     assert store.read_part("events", "batch-1").count() == 0
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    appts, holds, log = generated(11)
+    store = new_store(spark, tmp_path, appointments=frame(spark, "appointments", appts),
+                      holds=frame(spark, "holds", holds))
+    streams.prepare_hold_release(store, state_buckets=8)
+    handle = streams.hold_release_batch(store, buckets=2)
+    handle(frame(spark, "result_updates", log[:40]), 0)
+    before = {t: set(store.tables()[t]) for t in ("appointments", "holds")}
+    one = [e for e in log[40:] if e["person_id"] == 3][:3]
+    handle(frame(spark, "result_updates", one), 1)
+    for table in ("appointments", "holds"):
+        changed = set(store.tables()[table]) - before[table]
+        assert all(p.startswith("batch-1/") for p in changed)
+        assert len({p.split("=")[-1] for p in changed}) <= 1, "only person 3's bucket is rewritten"
+    assert store.read("appointments").count() == len(appts)

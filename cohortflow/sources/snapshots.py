@@ -148,8 +148,11 @@ class SnapshotStore:
         retried batch overwrite its own attempt.
         """
         obs = Observation(f"{table}_{write_id}_buckets")
-        counted = df.withColumn(BUCKET, person_bucket(key, buckets)).observe(
-            obs, F.collect_set(BUCKET).alias("written")
+        # One writer per bucket: each write leaves one file per bucket, not one per task and bucket.
+        counted = (
+            df.withColumn(BUCKET, person_bucket(key, buckets))
+            .repartition(BUCKET)
+            .observe(obs, F.collect_set(BUCKET).alias("written"))
         )
         counted.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{table}/{write_id}")
         written = obs.get.get("written") or []

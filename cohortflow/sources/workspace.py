@@ -16,21 +16,18 @@ _CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {_CONF} to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="cohortflow-")
-    spark.conf.set(_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The shared checkpoint folder; ``DataFrame.checkpoint`` is pointed at it too."""
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or sc.getCheckpointDir()
+    if not root:
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError(f"set {_CONF} to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="cohortflow-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root}/cohortflow/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/cohortflow/{purpose}-{uuid.uuid4().hex[:12]}"

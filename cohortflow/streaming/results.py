@@ -97,9 +97,8 @@ def dedupe_result_stream(
 # -- bucketed stream state -----------------------------------------------------------
 # The stateful streams keep their tables split into hash buckets of person_id,
 # so a batch reads and rewrites only the buckets its events touch; the state is
-# bucketed once, when the stream is set up.
-# Person-hash buckets of stream state; raise it on a cluster so that a bucket
-# stays a few hundred megabytes.
+# bucketed once, when the stream is set up. Raise the bucket count on a
+# cluster so that a bucket stays a few hundred megabytes.
 STATE_BUCKETS = 16
 _BUCKETS_MARK = "_state_buckets"
 _SWEPT_MARK = "_swept"

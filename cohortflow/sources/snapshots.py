@@ -67,12 +67,16 @@ class SnapshotStore:
         self._cached = None
 
     def _read_manifest(self) -> tuple[int, dict[str, list[str]]]:
+        """The newest committed manifest.
+
+        Manifest folders are listed without opening their files (the binary
+        file source reads no content when only the folder's ``seq`` is used);
+        only the newest manifest is parsed. A manifest still being written has
+        no visible file yet and is not seen.
+        """
         path = f"{self.root}/manifests"
         try:
-            df = self.spark.read.schema(
-                T.StructType(_MANIFEST_SCHEMA.fields + [T.StructField("seq", T.LongType())])
-            ).json(path)
-            latest = df.agg(F.max("seq")).first()[0]
+            latest = self.spark.read.format("binaryFile").load(path).agg(F.max("seq")).first()[0]
         except Exception as exc:  # no manifest written yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return 0, {}
@@ -82,7 +86,8 @@ class SnapshotStore:
         parts: dict[str, list[str]] = {}
         # A manifest holds one row per table part: bounded by the number of
         # parts, never by the data.
-        for row in df.filter(F.col("seq") == latest).select("table", "part").collect():
+        rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{path}/seq={int(latest)}").collect()
+        for row in rows:
             parts.setdefault(row["table"], []).append(row["part"])
         return int(latest), parts
 

@@ -108,9 +108,9 @@ class SnapshotStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*[self._path(table, p) for p in parts])
+        return reader.parquet(*[self.part_path(table, p) for p in parts])
 
-    def _path(self, table: str, part: str) -> str:
+    def part_path(self, table: str, part: str) -> str:
         if part.startswith("/") or "://" in part:
             return part
         return f"{self.root}/{table}/{part}"
@@ -132,7 +132,7 @@ class SnapshotStore:
     def read_part(self, table: str, part: str, schema: T.StructType | None = None) -> DataFrame:
         """Read one written part, published or not (for example, the rows a run appended)."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self._path(table, part))
+        return reader.parquet(self.part_path(table, part))
 
     def last_batch(self) -> int:
         """The stream batch id recorded by the newest manifest, or -1."""
@@ -165,7 +165,7 @@ class SnapshotStore:
 
     def read_parts(self, table: str, parts: Iterable[str], schema: T.StructType) -> DataFrame:
         """The rows of the given parts of ``table``, published or not (empty when there are none)."""
-        paths = [self._path(table, p) for p in parts]
+        paths = [self.part_path(table, p) for p in parts]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -173,7 +173,7 @@ class SnapshotStore:
     def read_buckets(self, table: str, buckets: Iterable[int], schema: T.StructType) -> DataFrame:
         """The rows of ``table`` in the given buckets (empty when none of them holds rows)."""
         wanted = set(buckets)
-        paths = [self._path(table, p) for p in self.tables().get(table, []) if _bucket_of(p) in wanted]
+        paths = [self.part_path(table, p) for p in self.tables().get(table, []) if _bucket_of(p) in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

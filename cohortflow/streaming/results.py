@@ -96,12 +96,12 @@ def dedupe_result_stream(
 
 # -- bucketed stream state -----------------------------------------------------------
 # The stateful streams keep their tables split into hash buckets of person_id,
-# so a batch reads and rewrites only the buckets its events touch; the state is
-# bucketed once, when the stream is set up. Raise the bucket count on a
-# cluster so that a bucket stays a few hundred megabytes.
+# so a batch reads and rewrites only the buckets its events touch. The first
+# batch with events reads the state whole and writes it bucketed; the bucket
+# count it used is recorded and kept from then on. Raise the count on a cluster
+# so that a bucket stays a few hundred megabytes.
 STATE_BUCKETS = 16
 _BUCKETS_MARK = "_state_buckets"
-_SWEPT_MARK = "_swept"
 LATEST_SCHEMA = T.StructType([
     T.StructField("person_id", T.LongType()), T.StructField("req_code", T.StringType()),
     T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
@@ -109,28 +109,46 @@ LATEST_SCHEMA = T.StructType([
 ])
 
 
-def _bucket_state(store: SnapshotStore, tables: dict[str, tuple[str, T.StructType]], buckets: int) -> int:
-    """Write each state table (read from ``source``) bucketed, once; returns the bucket count in use."""
-    existing = store.mark(_BUCKETS_MARK)
-    if existing is not None:
-        return int(existing)
-    replaced = {}
-    for table, (source, schema) in tables.items():
-        df = store.read(source, schema) if store.has(source) else store.spark.createDataFrame([], schema)
-        written = store.write_bucketed(table, df, buckets, "initial")
-        replaced[table] = [written[b] for b in sorted(written)]
-    store.publish(replaced=replaced, marks={_BUCKETS_MARK: str(buckets)})
-    return buckets
+_SAME = "\0same"
 
 
-def _touched(events: DataFrame, buckets: int) -> set[int]:
-    """Buckets holding the persons of ``events``: at most ``buckets`` values reach the Spark driver."""
-    rows = events.select(person_bucket("person_id", buckets).alias("b")).distinct().collect()
-    return {int(r["b"]) for r in rows}
+class _State:
+    """Which buckets a batch works on, and how its rewritten tables are published."""
+
+    def __init__(self, store: SnapshotStore, events: DataFrame, state_buckets: int):
+        mark = store.mark(_BUCKETS_MARK)
+        self.store = store
+        self.bucketed = mark is not None
+        self.n = int(mark) if self.bucketed else state_buckets
+        rows = events.select(person_bucket("person_id", self.n).alias("b")).distinct().collect()
+        # At most ``n`` bucket numbers reach the Spark driver.
+        self.with_events = {int(r["b"]) for r in rows}
+        self.touched = self.with_events if self.bucketed else set(range(self.n))
+
+    def read(self, table: str, schema: T.StructType, buckets: set[int] | None = None,
+             before: str | None = _SAME) -> DataFrame:
+        """Rows of ``table`` in ``buckets`` (default: the touched ones).
+
+        Before the state is bucketed, all rows of ``before`` (default: the table
+        itself; ``None``: no rows).
+        """
+        if not self.bucketed:
+            source = table if before is _SAME else before
+            if source is None or not self.store.has(source):
+                return self.store.spark.createDataFrame([], schema)
+            return self.store.read(source, schema)
+        return self.store.read_buckets(table, self.touched if buckets is None else buckets, schema)
+
+    def publish(self, written: dict[str, tuple[set[int], dict[int, str]]], batch_id: int, **extra) -> None:
+        if self.bucketed:
+            self.store.publish(buckets=written, batch=batch_id, **extra)
+        else:
+            replaced = {t: [parts[b] for b in sorted(parts)] for t, (_, parts) in written.items()}
+            self.store.publish(replaced=replaced, batch=batch_id, marks={_BUCKETS_MARK: str(self.n)}, **extra)
 
 
 # -- appointment state -------------------------------------------------------------
-def appointment_state_batch(store: SnapshotStore) -> Callable[[DataFrame, int], None]:
+def appointment_state_batch(store: SnapshotStore, state_buckets: int = STATE_BUCKETS) -> Callable[[DataFrame, int], None]:
     """Batch handler: merge the batch into the last change per pair; update the touched appointments.
 
     The newest change by (ts, event_id) wins, so a late event older than one
@@ -141,22 +159,19 @@ def appointment_state_batch(store: SnapshotStore) -> Callable[[DataFrame, int],
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.last_batch() >= batch_id:
             return
-        n = int(store.mark(_BUCKETS_MARK))
-        wid = f"batch-{batch_id}"
-        touched = _touched(batch, n)
-        if not touched:
+        state = _State(store, batch, state_buckets)
+        if not state.with_events:
             store.publish(batch=batch_id)
             return
-        previous = store.read_buckets("latest_results", touched, LATEST_SCHEMA)
+        wid = f"batch-{batch_id}"
+        previous = state.read("latest_results", LATEST_SCHEMA, before=None)
         merged = latest_results(batch.select(*LATEST_COLUMNS).unionByName(previous), BY_TIME).select(*LATEST_COLUMNS)
-        latest_parts = store.write_bucketed("latest_results", merged, n, wid)
+        latest_parts = store.write_bucketed("latest_results", merged, state.n, wid)
         latest = store.read_parts("latest_results", latest_parts.values(), LATEST_SCHEMA)
-        appts = apply_results(store.read_buckets("appointments", touched, APPTS_SCHEMA), latest)
-        appts_parts = store.write_bucketed("appointments", appts, n, wid)
-        store.publish(
-            buckets={"latest_results": (touched, latest_parts), "appointments": (touched, appts_parts)},
-            batch=batch_id,
-        )
+        appts = apply_results(state.read("appointments", APPTS_SCHEMA, before="base_appointments"), latest)
+        appts_parts = store.write_bucketed("appointments", appts, state.n, wid)
+        state.publish({"latest_results": (state.touched, latest_parts), "appointments": (state.touched, appts_parts)},
+                      batch_id)
 
     return handle
 
@@ -166,20 +181,24 @@ def stream_appointment_state(
     processing_time: str | None = None, state_buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Keep ``appointments`` current from the stream; the store must hold ``base_appointments``."""
-    _bucket_state(store, {"appointments": ("base_appointments", APPTS_SCHEMA),
-                          "latest_results": ("latest_results", LATEST_SCHEMA)}, state_buckets)
-    return _start(stream, appointment_state_batch(store), checkpoint, available_now, processing_time)
+    if not store.has("appointments"):
+        base = [store.part_path("base_appointments", p) for p in store.tables()["base_appointments"]]
+        store.publish(replaced={"appointments": base})
+    return _start(stream, appointment_state_batch(store, state_buckets), checkpoint, available_now, processing_time)
 
 
 # -- hold release ------------------------------------------------------------------
 def hold_release_batch(
-    store: SnapshotStore, policy: SeminarPolicy = DEFAULT_POLICY, buckets: int | None = None
+    store: SnapshotStore,
+    policy: SeminarPolicy = DEFAULT_POLICY,
+    buckets: int | None = None,
+    state_buckets: int = STATE_BUCKETS,
 ) -> Callable[[DataFrame, int], None]:
     """Batch handler: replay the batch's new events in arrival order, releasing holds as people complete.
 
     Events already applied (an id not above the last applied id of their
     person and code) are dropped first, so a re-delivered event counts once.
-    The first batch with events sweeps every bucket, releasing people complete
+    The first batch with events sweeps everyone, releasing people complete
     before the log started; after it, only people with new events can become
     complete, so a batch reads and rewrites only the buckets it touches.
     """
@@ -187,28 +206,23 @@ def hold_release_batch(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.last_batch() >= batch_id:
             return
-        n = int(store.mark(_BUCKETS_MARK))
-        wid = f"batch-{batch_id}"
         fresh = batch.dropDuplicates(["event_id"])
-        with_events = _touched(fresh, n)
-        if not with_events:
+        state = _State(store, fresh, state_buckets)
+        if not state.with_events:
             store.publish(batch=batch_id)
             return
-        swept = store.mark(_SWEPT_MARK) is not None
-        touched = with_events if swept else set(range(n))
-
-        applied = store.read_buckets("applied_events", with_events, LATEST_SCHEMA).select(
-            "person_id", "req_code", F.col("event_id").alias("_done")
-        )
+        wid = f"batch-{batch_id}"
+        applied = state.read("applied_events", LATEST_SCHEMA, state.with_events, before=None)
+        done = applied.select("person_id", "req_code", F.col("event_id").alias("_done"))
         new = (
-            fresh.join(applied, ["person_id", "req_code"], "left")
+            fresh.join(done, ["person_id", "req_code"], "left")
             .filter(F.col("_done").isNull() | (F.col("event_id") > F.col("_done")))
             .select(*EVENT_COLUMNS)
         )
         events = store.read_part("events", store.write_part("events", new, part=wid), EVENT_SCHEMA)
 
-        appts = store.read_buckets("appointments", touched, APPTS_SCHEMA)
-        holds = store.read_buckets("holds", touched, HOLDS_SCHEMA)
+        appts = state.read("appointments", APPTS_SCHEMA)
+        holds = state.read("holds", HOLDS_SCHEMA)
         firsts = first_completion_events(appts, events, BY_ARRIVAL, policy, buckets, deduplicated=True)
         released = (
             holds.filter(F.col("hold_code") == policy.seminar_hold)
@@ -217,36 +231,30 @@ def hold_release_batch(
         )
         released_part = store.write_part("released_holds", released, part=wid)
         gone = store.read_part("released_holds", released_part).select("hold_id")
-        holds_parts = store.write_bucketed("holds", holds.join(gone, "hold_id", "left_anti"), n, wid)
+        holds_parts = store.write_bucketed("holds", holds.join(gone, "hold_id", "left_anti"), state.n, wid)
         appts_parts = store.write_bucketed(
-            "appointments", apply_results(appts, latest_results(events, BY_ARRIVAL)), n, wid
+            "appointments", apply_results(appts, latest_results(events, BY_ARRIVAL)), state.n, wid
         )
         seen = latest_results(
-            events.select(*LATEST_COLUMNS).unionByName(
-                store.read_buckets("applied_events", with_events, LATEST_SCHEMA).select(*LATEST_COLUMNS)
-            ),
-            BY_ARRIVAL,
+            events.select(*LATEST_COLUMNS).unionByName(applied.select(*LATEST_COLUMNS)), BY_ARRIVAL
         ).select(*LATEST_COLUMNS)
-        applied_parts = store.write_bucketed("applied_events", seen, n, wid)
-        store.publish(
-            buckets={
-                "appointments": (touched, appts_parts),
-                "holds": (touched, holds_parts),
-                "applied_events": (with_events, applied_parts),
+        applied_parts = store.write_bucketed("applied_events", seen, state.n, wid)
+        state.publish(
+            {
+                "appointments": (state.touched, appts_parts),
+                "holds": (state.touched, holds_parts),
+                "applied_events": (state.with_events, applied_parts),
             },
+            batch_id,
             appended={"released_holds": released_part, "events": wid},
-            batch=batch_id,
-            marks={_SWEPT_MARK: "1"},
         )
 
     return handle
 
 
-def prepare_hold_release(store: SnapshotStore, state_buckets: int = STATE_BUCKETS) -> None:
-    """Set up the hold-release state once: bucketed appointments, holds and applied events."""
+def prepare_hold_release(store: SnapshotStore) -> None:
+    """Set up the tables the hold-release stream appends to."""
     _ensure(store, {"released_holds": RELEASE_DDL})
-    _bucket_state(store, {"appointments": ("appointments", APPTS_SCHEMA), "holds": ("holds", HOLDS_SCHEMA),
-                          "applied_events": ("applied_events", LATEST_SCHEMA)}, state_buckets)
 
 
 def stream_hold_releases(
@@ -263,5 +271,6 @@ def stream_hold_releases(
 
     Released holds are appended, with their releasing event, to ``released_holds``.
     """
-    prepare_hold_release(store, state_buckets)
-    return _start(stream, hold_release_batch(store, policy, buckets), checkpoint, available_now, processing_time)
+    prepare_hold_release(store)
+    return _start(stream, hold_release_batch(store, policy, buckets, state_buckets), checkpoint, available_now,
+                  processing_time)

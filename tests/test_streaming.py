@@ -102,8 +102,8 @@ def test_repeated_batch_changes_nothing(spark, tmp_path):
     appts, holds, log = generated(10)
     store = new_store(spark, tmp_path, appointments=frame(spark, "appointments", appts),
                       holds=frame(spark, "holds", holds))
-    streams.prepare_hold_release(store, state_buckets=4)
-    handle = streams.hold_release_batch(store, buckets=2)
+    streams.prepare_hold_release(store)
+    handle = streams.hold_release_batch(store, buckets=2, state_buckets=4)
     batch = frame(spark, "result_updates", log)
     handle(batch, 0)
     snapshot = store.tables()
@@ -120,8 +120,8 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     appts, holds, log = generated(11)
     store = new_store(spark, tmp_path, appointments=frame(spark, "appointments", appts),
                       holds=frame(spark, "holds", holds))
-    streams.prepare_hold_release(store, state_buckets=8)
-    handle = streams.hold_release_batch(store, buckets=2)
+    streams.prepare_hold_release(store)
+    handle = streams.hold_release_batch(store, buckets=2, state_buckets=8)
     handle(frame(spark, "result_updates", log[:40]), 0)
     before = {t: set(store.tables()[t]) for t in ("appointments", "holds")}
     one = [e for e in log[40:] if e["person_id"] == 3][:3]

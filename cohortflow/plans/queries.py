@@ -10,6 +10,7 @@ return what they wrote.
 from __future__ import annotations
 
 import os
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -371,7 +372,9 @@ def seminar_cycle(spark: SparkSession, location: str) -> DataFrame:
 def _stream_source(spark: SparkSession, location: str) -> DataFrame:
     """The result log as a stream: its folder, or, for a single local file, its parent filtered to it."""
     path = table_path(location, "result_updates")
-    if "://" not in path and os.path.isfile(path):
+    parsed = urlparse(path)
+    local = parsed.path if parsed.scheme in ("", "file") else None
+    if local is not None and os.path.isfile(local):
         return streams.read_result_stream(spark, location.rstrip("/"), file_glob="result_updates.parquet")
     return streams.read_result_stream(spark, path)
 

@@ -42,7 +42,7 @@ class JobResult:
 
 
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+    obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
@@ -54,7 +54,7 @@ def _write_counted(store: SnapshotStore, table: str, df: DataFrame) -> tuple[str
 
 def _split_sweep(store: SnapshotStore, swept: DataFrame) -> tuple[str, str, int, int]:
     """Write a sweep once, partitioned by ``released``; return retained and released parts."""
-    obs = Observation("sweep")
+    obs = Observation(f"sweep_{uuid.uuid4().hex[:8]}")
     counted = swept.observe(
         obs, F.count_if(F.col("released")).alias("released"), F.count_if(~F.col("released")).alias("retained")
     )

@@ -152,7 +152,7 @@ class SnapshotStore:
         buckets its events touch. Naming the write after the batch makes a
         retried batch overwrite its own attempt.
         """
-        obs = Observation(f"{table}_{write_id}_buckets")
+        obs = Observation(f"{table}_{write_id}_{uuid.uuid4().hex[:8]}")
         # One writer per bucket: each write leaves one file per bucket, not one per task and bucket.
         counted = (
             df.withColumn(BUCKET, person_bucket(key, buckets))

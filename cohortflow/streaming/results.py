@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from cohortflow.functions import ntz_literal
 from cohortflow.operators.replay import first_completion_events
@@ -206,52 +207,62 @@ def hold_release_batch(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.last_batch() >= batch_id:
             return
-        fresh = batch.dropDuplicates(["event_id"])
-        state = _State(store, fresh, state_buckets)
-        if not state.with_events:
-            store.publish(batch=batch_id)
-            return
-        wid = f"batch-{batch_id}"
-        applied = state.read("applied_events", LATEST_SCHEMA, state.with_events, before=None)
-        done = applied.select("person_id", "req_code", F.col("event_id").alias("_done"))
-        new = (
-            fresh.join(done, ["person_id", "req_code"], "left")
-            .filter(F.col("_done").isNull() | (F.col("event_id") > F.col("_done")))
-            .select(*EVENT_COLUMNS)
-        )
-        events = store.read_part("events", store.write_part("events", new, part=wid), EVENT_SCHEMA)
-
-        appts = state.read("appointments", APPTS_SCHEMA)
-        holds = state.read("holds", HOLDS_SCHEMA)
-        firsts = first_completion_events(appts, events, BY_ARRIVAL, policy, buckets, deduplicated=True)
-        released = (
-            holds.filter(F.col("hold_code") == policy.seminar_hold)
-            .join(firsts, "person_id", "inner")
-            .select("hold_id", "person_id", "event_id")
-        )
-        released_part = store.write_part("released_holds", released, part=wid)
-        gone = store.read_part("released_holds", released_part).select("hold_id")
-        holds_parts = store.write_bucketed("holds", holds.join(gone, "hold_id", "left_anti"), state.n, wid)
-        appts_parts = store.write_bucketed(
-            "appointments", apply_results(appts, latest_results(events, BY_ARRIVAL)), state.n, wid
-        )
-        seen = latest_results(
-            events.select(*LATEST_COLUMNS).unionByName(applied.select(*LATEST_COLUMNS)), BY_ARRIVAL
-        ).select(*LATEST_COLUMNS)
-        applied_parts = store.write_bucketed("applied_events", seen, state.n, wid)
-        state.publish(
-            {
-                "appointments": (state.touched, appts_parts),
-                "holds": (state.touched, holds_parts),
-                "applied_events": (state.with_events, applied_parts),
-            },
-            batch_id,
-            appended={"released_holds": released_part, "events": wid},
-        )
+        # Read twice below (bucket numbers, then new events): keep it for the batch.
+        fresh = batch.dropDuplicates(["event_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _release_batch(store, fresh, batch_id, policy, buckets, state_buckets)
+        finally:
+            fresh.unpersist()
 
     return handle
 
 
+def _release_batch(store: SnapshotStore, fresh: DataFrame, batch_id: int, policy: SeminarPolicy,
+                   buckets: int | None, state_buckets: int) -> None:
+    """Apply one deduplicated batch: new events, replay, released and retained holds, new state."""
+    state = _State(store, fresh, state_buckets)
+    if not state.with_events:
+        store.publish(batch=batch_id)
+        return
+    wid = f"batch-{batch_id}"
+    applied = state.read("applied_events", LATEST_SCHEMA, state.with_events, before=None)
+    done = applied.select("person_id", "req_code", F.col("event_id").alias("_done"))
+    new = (
+        fresh.join(done, ["person_id", "req_code"], "left")
+        .filter(F.col("_done").isNull() | (F.col("event_id") > F.col("_done")))
+        .select(*EVENT_COLUMNS)
+    )
+    events = store.read_part("events", store.write_part("events", new, part=wid), EVENT_SCHEMA)
+
+    appts = state.read("appointments", APPTS_SCHEMA)
+    holds = state.read("holds", HOLDS_SCHEMA)
+    firsts = first_completion_events(appts, events, BY_ARRIVAL, policy, buckets, deduplicated=True)
+    released = (
+        holds.filter(F.col("hold_code") == policy.seminar_hold)
+        .join(firsts, "person_id", "inner")
+        .select("hold_id", "person_id", "event_id")
+    )
+    released_part = store.write_part("released_holds", released, part=wid)
+    gone = store.read_part("released_holds", released_part).select("hold_id")
+    holds_parts = store.write_bucketed("holds", holds.join(gone, "hold_id", "left_anti"), state.n, wid)
+    appts_parts = store.write_bucketed(
+        "appointments", apply_results(appts, latest_results(events, BY_ARRIVAL)), state.n, wid
+    )
+    seen = latest_results(
+        events.select(*LATEST_COLUMNS).unionByName(applied.select(*LATEST_COLUMNS)), BY_ARRIVAL
+    ).select(*LATEST_COLUMNS)
+    applied_parts = store.write_bucketed("applied_events", seen, state.n, wid)
+    state.publish(
+        {
+            "appointments": (state.touched, appts_parts),
+            "holds": (state.touched, holds_parts),
+            "applied_events": (state.with_events, applied_parts),
+        },
+        batch_id,
+        appended={"released_holds": released_part, "events": wid},
+    )
+
+
 def prepare_hold_release(store: SnapshotStore) -> None:
     """Set up the tables the hold-release stream appends to."""
     _ensure(store, {"released_holds": RELEASE_DDL})

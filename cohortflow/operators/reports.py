@@ -85,3 +85,16 @@ def open_seminar_demand(appointments: DataFrame, people: DataFrame, policy: Semi
         .groupBy("campus", "req_code")
         .agg(F.count(F.lit(1)).alias("people"))
     )
+
+
+def attendance_distribution(appointments: DataFrame, people: DataFrame, policy: SeminarPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per campus, how many people with a required appointment have attended 0, 1, ... of the required seminars.
+
+    The count of attended codes is the number of set bits in the person's
+    completion bitmask; NULL campus groups people with no campus or no people row.
+    """
+    masks = completion_masks(appointments, policy).join(people.select(P, "campus"), P, "left")
+    return (
+        masks.groupBy("campus", F.bit_count("attended_mask").cast("int").alias("attended_count"))
+        .agg(F.count(F.lit(1)).alias("people"))
+    )

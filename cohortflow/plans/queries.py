@@ -255,6 +255,11 @@ def open_seminar_demand(spark: SparkSession, location: str) -> DataFrame:
     return report_ops.open_seminar_demand(_t(spark, location, "appointments"), _t(spark, location, "people"))
 
 
+def attendance_distribution(spark: SparkSession, location: str) -> DataFrame:
+    """Per campus, people by how many of the required seminars they have attended."""
+    return report_ops.attendance_distribution(_t(spark, location, "appointments"), _t(spark, location, "people"))
+
+
 def approx_open_people_by_campus(spark: SparkSession, location: str) -> DataFrame:
     """Sketch-estimated open people per campus, for dashboards."""
     return report_ops.approx_open_people_by_campus(_t(spark, location, "appointments"), _t(spark, location, "people"))

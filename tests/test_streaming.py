@@ -131,3 +131,19 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
         assert all(p.startswith("batch-1/") for p in changed)
         assert len({p.split("=")[-1] for p in changed}) <= 1, "only person 3's bucket is rewritten"
     assert store.read("appointments").count() == len(appts)
+
+
+def test_continuous_trigger_processes_what_arrives(spark, tmp_path):
+    _, _, log = generated(12, events=60)
+    src = str(tmp_path / "src")
+    write_chunks(src, log[:30], 2)
+    store = new_store(spark, tmp_path)
+    query = streams.dedupe_result_stream(
+        streams.read_result_stream(spark, src), store, f"{store.root}/progress", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        write_chunks(src, log[30:], 2, start=2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r["event_id"] for r in store.read("events").collect()) == sorted({e["event_id"] for e in log})

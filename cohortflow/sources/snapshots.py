@@ -88,7 +88,9 @@ class SnapshotStore:
         # parts, never by the data.
         rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{path}/seq={int(latest)}").collect()
         for row in rows:
-            parts.setdefault(row["table"], []).append(row["part"])
+            listed = parts.setdefault(row["table"], [])
+            if row["part"]:
+                listed.append(row["part"])
         return int(latest), parts
 
     def version(self) -> int:
@@ -210,7 +212,8 @@ class SnapshotStore:
             parts[_BATCH] = [str(batch)]
         for name, value in (marks or {}).items():
             parts[name] = [str(value)]
-        rows = [(t, p) for t, ps in sorted(parts.items()) for p in ps]
+        # A table without parts is recorded with an empty part name so it stays known (and empty).
+        rows = [(t, p) for t, ps in sorted(parts.items()) for p in (ps or [""])]
         new_seq = seq + 1
         (
             self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)

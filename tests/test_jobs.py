@@ -10,6 +10,7 @@ from cohortflow.operators.requirements import completed_all, outstanding_require
 from cohortflow.operators.results import apply_result_updates
 from cohortflow.plans import jobs
 from cohortflow.plans.seeding import seed_rows
+from cohortflow.schemas import SCHEMAS
 from cohortflow.sources.snapshots import SnapshotStore
 from tests.tables import frame, history, terms
 
@@ -231,3 +232,11 @@ def test_append_and_delete_by_key(spark, tmp_path):
     store.append_rows("holds", frame(spark, "holds", [hold(3, 3)]))
     store.delete_by_key("holds", spark.createDataFrame([(2,)], "hold_id bigint"), ["hold_id"])
     assert sorted(r["hold_id"] for r in store.read("holds").collect()) == [1, 3]
+
+
+def test_an_emptied_table_stays_known_to_new_readers(spark, tmp_path):
+    store = new_store(spark, tmp_path, holds=frame(spark, "holds", [hold(1, 1)]))
+    store.publish(replaced={"holds": []})
+    reader = SnapshotStore(spark, store.root)
+    assert reader.has("holds")
+    assert reader.read("holds", SCHEMAS["holds"]).count() == 0

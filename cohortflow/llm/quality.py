@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,19 +107,20 @@ def apply_quality_rules(
     that and every rule. NULL, empty and blank texts have no words and fail. An
     input column named ``quality`` is replaced; rows are never dropped here.
     """
-    q = lambda name: F.col(f"quality.{name}")
-    measured = documents.withColumn("quality", text_statistics(F.col(text), stop_words))
-    base_failed = (q("n_words") < min_words) | (q("n_repeat_words") > max_repeat_share * q("n_words"))
-
-    def broken(rule: Rule) -> Column:
-        above, below = rule.measure.split(" / ")
-        ratio = F.try_divide(q(above).cast("double"), q(below).cast("double"))
-        return F.when((ratio < rule.low) | (ratio > rule.high), F.lit(rule.name))
-
-    failed = F.array_compact(F.array(*[broken(r) for r in rules])) if rules else F.array().cast("array<string>")
-    fields = reduce(
-        lambda c, item: c.withField(*item),
-        [("base_failed", base_failed), ("failed_rules", failed), ("kept", ~base_failed & (F.size(failed) == 0))],
-        F.col("quality"),
-    )
-    return measured.withColumn("quality", fields)
+
+    def judged(q: Column) -> Column:
+        def broken(rule: Rule) -> Column:
+            above, below = rule.measure.split(" / ")
+            ratio = F.try_divide(q[above].cast("double"), q[below].cast("double"))
+            return F.when((ratio < rule.low) | (ratio > rule.high), F.lit(rule.name))
+
+        base_failed = (q["n_words"] < min_words) | (q["n_repeat_words"] > max_repeat_share * q["n_words"])
+        failed = F.array_compact(F.array(*[broken(r) for r in rules])) if rules else F.array().cast("array<string>")
+        return (
+            q.withField("base_failed", base_failed)
+            .withField("failed_rules", failed)
+            .withField("kept", ~base_failed & (F.size(failed) == 0))
+        )
+
+    # One expression: a filter on a part of it does not measure the text again for each rule.
+    return documents.withColumn("quality", bind(text_statistics(F.col(text), stop_words), judged))

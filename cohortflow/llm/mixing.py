@@ -151,8 +151,10 @@ def mix_sources(
         .select("source_no", "block", "row", "key", "start", "low", "high")
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slots = _slots(sources, seed, block_words, shard_words, tasks)
     mix = (
-        pieces.join(_slots(sources, seed, block_words, shard_words, tasks), ["source_no", "block"])
+        # Both sides grow with the corpus, which their estimates, made before exploding, do not show.
+        pieces.hint("merge").join(slots.hint("merge"), ["source_no", "block"])
         .withColumn("n_words", F.least("high", "words") - F.col("low"))
         .filter("n_words > 0")
         .select(
@@ -165,7 +167,7 @@ def mix_sources(
         )
     )
     taken = mix.groupBy("row").agg(F.sum("n_words").alias("taken"))
-    shares = laid.join(taken, "row", "left").select(
+    shares = laid.hint("merge").join(taken.hint("merge"), "row", "left").select(
         F.col("key").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
     return mix.drop("row"), shares

@@ -1,34 +1,5 @@
--- People in exactly one of the history-based and the application-based cohorts.
-WITH h AS (SELECT DISTINCT h.person_id
-FROM learner_history h
-JOIN (SELECT person_id, max(term_code) AS t FROM learner_history GROUP BY person_id) l
-  ON h.person_id = l.person_id AND h.term_code = l.t
-WHERE h.term_code IN (SELECT term_code FROM terms
-                      WHERE substr(term_code, 5, 2) IN ('10', '20', '30', '40')
-                        AND end_ts > TIMESTAMP '2026-01-20 00:00:00')
-  AND h.student_type IN ('N', 'D')
-  AND NOT EXISTS (SELECT 1 FROM learner_history i
-                   WHERE i.person_id = h.person_id AND i.student_type IN ('R', 'F', 'T'))
-  AND (h.person_id NOT IN (SELECT person_id FROM level_gpa WHERE level_code = 'UG')
-       OR h.person_id IN (SELECT person_id FROM learner_history WHERE student_type = 'D'))
-  AND NOT ((SELECT count(*) FROM (SELECT DISTINCT * FROM learner_history i
-                                  WHERE i.person_id = h.person_id AND i.student_type = 'N')) > 1
-           AND NOT EXISTS (SELECT 1 FROM learner_history i WHERE i.person_id = h.person_id AND i.student_type = 'D'))
-  AND NOT EXISTS (SELECT 1 FROM transfer_courses c
-                  JOIN transfer_institutions ti
-                    ON ti.person_id = c.person_id AND ti.institution_seq = c.institution_seq
-                  WHERE c.person_id = h.person_id AND nullif(ti.source_code, '') <> 'AP')
-  AND 'FR' = (SELECT cs.class_code FROM class_standing cs
-               WHERE cs.person_id = h.person_id AND cs.level_code = 'UG'
-                 AND cs.term_code = (SELECT max(c2.term_code) FROM class_standing c2
-                                      WHERE c2.person_id = h.person_id AND c2.level_code = 'UG'
-                                        AND c2.term_code <= '999999'))),
-a AS (SELECT DISTINCT person_id FROM (WITH kept AS (SELECT person_id, appl_no, term_code, admit_code, student_type FROM applications
-              WHERE term_code IN (SELECT term_code FROM terms WHERE substr(term_code, 5, 2) IN ('10', '20', '30', '40') AND end_ts > TIMESTAMP '2026-01-20 00:00:00'))
-SELECT * FROM kept k
-WHERE k.appl_no = (SELECT max(k2.appl_no) FROM kept k2 WHERE k2.person_id = k.person_id)) la
-WHERE (admit_code = 'FR' AND student_type = 'N') OR (admit_code = 'DE' AND student_type = 'D'))
-SELECT coalesce(h.person_id, a.person_id) AS person_id,
-       CASE WHEN a.person_id IS NULL THEN 'history_only' ELSE 'application_only' END AS side
-FROM h FULL OUTER JOIN a ON h.person_id = a.person_id
-WHERE h.person_id IS NULL OR a.person_id IS NULL
+-- People whom only one of the two cohort definitions names.
+SELECT person_id, min(side) AS side
+FROM (SELECT person_id, 'history_only' AS side FROM {eligible_cohort}
+      UNION ALL SELECT person_id, 'application_only' FROM {applicant_cohort})
+GROUP BY person_id HAVING count(*) = 1

@@ -1,9 +1,7 @@
--- Per campus: tracked people, complete and open.
-WITH tracked AS (SELECT DISTINCT person_id FROM appointments WHERE req_code IN ('001', '002', '003', '004')),
-flag AS (SELECT X.person_id, (EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '001' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '002' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '003' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '004' AND a.result_code = 'ATT')) AS done FROM tracked X)
-SELECT p.campus, count(*) AS tracked, count(*) FILTER (WHERE done) AS complete, count(*) FILTER (WHERE NOT done) AS open
-FROM flag LEFT JOIN people p ON p.person_id = flag.person_id
+-- Tracked people per campus: those with nothing outstanding are complete.
+WITH tracked AS (SELECT DISTINCT person_id FROM appointments WHERE req_code IN ('001', '002', '003', '004'))
+SELECT p.campus, count(*) AS tracked, count(c.person_id) AS complete, count(*) - count(c.person_id) AS open
+FROM tracked t
+LEFT JOIN {completed_all_seminars} c ON c.person_id = t.person_id
+LEFT JOIN people p ON p.person_id = t.person_id
 GROUP BY p.campus

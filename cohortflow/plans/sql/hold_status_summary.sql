@@ -1,7 +1,3 @@
--- Per hold code: holds, people and holds a sweep would release.
-SELECT X.hold_code, count(*) AS holds, count(DISTINCT X.person_id) AS people,
-       count(*) FILTER (WHERE X.hold_code = '99' AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '001' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '002' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '003' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '004' AND a.result_code = 'ATT')) AS releasable
-FROM holds X GROUP BY X.hold_code
+-- Holds, people and releasable holds per code.
+SELECT hold_code, count(*) AS holds, count(DISTINCT person_id) AS people, sum(CASE WHEN released THEN 1 ELSE 0 END) AS releasable
+FROM {release_seminar_holds} GROUP BY hold_code

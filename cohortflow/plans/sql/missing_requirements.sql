@@ -1,28 +1,3 @@
--- Required pairs of eligible people with no appointment of that exact code.
-WITH cohort AS (SELECT DISTINCT h.person_id
-FROM learner_history h
-JOIN (SELECT person_id, max(term_code) AS t FROM learner_history GROUP BY person_id) l
-  ON h.person_id = l.person_id AND h.term_code = l.t
-WHERE h.term_code IN (SELECT term_code FROM terms
-                      WHERE substr(term_code, 5, 2) IN ('10', '20', '30', '40')
-                        AND end_ts > TIMESTAMP '2026-01-20 00:00:00')
-  AND h.student_type IN ('N', 'D')
-  AND NOT EXISTS (SELECT 1 FROM learner_history i
-                   WHERE i.person_id = h.person_id AND i.student_type IN ('R', 'F', 'T'))
-  AND (h.person_id NOT IN (SELECT person_id FROM level_gpa WHERE level_code = 'UG')
-       OR h.person_id IN (SELECT person_id FROM learner_history WHERE student_type = 'D'))
-  AND NOT ((SELECT count(*) FROM (SELECT DISTINCT * FROM learner_history i
-                                  WHERE i.person_id = h.person_id AND i.student_type = 'N')) > 1
-           AND NOT EXISTS (SELECT 1 FROM learner_history i WHERE i.person_id = h.person_id AND i.student_type = 'D'))
-  AND NOT EXISTS (SELECT 1 FROM transfer_courses c
-                  JOIN transfer_institutions ti
-                    ON ti.person_id = c.person_id AND ti.institution_seq = c.institution_seq
-                  WHERE c.person_id = h.person_id AND nullif(ti.source_code, '') <> 'AP')
-  AND 'FR' = (SELECT cs.class_code FROM class_standing cs
-               WHERE cs.person_id = h.person_id AND cs.level_code = 'UG'
-                 AND cs.term_code = (SELECT max(c2.term_code) FROM class_standing c2
-                                      WHERE c2.person_id = h.person_id AND c2.level_code = 'UG'
-                                        AND c2.term_code <= '999999')))
-SELECT person_id, req_code
-FROM cohort, (VALUES ('001'), ('002'), ('003'), ('004')) AS codes(req_code)
-WHERE NOT EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = cohort.person_id AND a.req_code = codes.req_code)
+-- Pairs that no appointment covers.
+SELECT person_id, req_code FROM {requirement_pairs}
+EXCEPT SELECT person_id, req_code FROM appointments

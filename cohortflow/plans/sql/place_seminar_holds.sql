@@ -1,12 +1,5 @@
--- New seminar holds from the cutoff: open people without a 99 hold; id = greatest hold id + person key.
-WITH ppl AS (SELECT DISTINCT person_id FROM appointments WHERE req_code IN ('001', '002', '003', '004')),
-open AS (SELECT p.person_id FROM ppl p
-         WHERE NOT (EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = p.person_id AND a.req_code = '001' AND a.result_code = 'ATT')
-                AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = p.person_id AND a.req_code = '002' AND a.result_code = 'ATT')
-                AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = p.person_id AND a.req_code = '003' AND a.result_code = 'ATT')
-                AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = p.person_id AND a.req_code = '004' AND a.result_code = 'ATT')))
-SELECT (SELECT coalesce(max(hold_id), 0) FROM holds) + o.person_id AS hold_id, o.person_id, '99' AS hold_code,
+-- A new hold for each open person without one, numbered from the greatest hold id.
+WITH unheld AS (SELECT person_id FROM {outstanding_requirements} EXCEPT SELECT person_id FROM holds WHERE hold_code = '99')
+SELECT person_id + (SELECT coalesce(max(hold_id), 0) FROM holds) AS hold_id, person_id, '99' AS hold_code,
        TIMESTAMP '2026-01-20 00:00:00' AS from_ts
-FROM open o
-WHERE TIMESTAMP '2026-01-20 00:00:00' >= TIMESTAMP '2026-01-12 00:00:00'
-  AND NOT EXISTS (SELECT 1 FROM holds h WHERE h.person_id = o.person_id AND h.hold_code = '99')
+FROM unheld

@@ -1,5 +1,2 @@
--- Seminar holds of people who attended all four.
-SELECT X.hold_id, X.person_id FROM holds X WHERE X.hold_code = '99' AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '001' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '002' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '003' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '004' AND a.result_code = 'ATT')
+-- Seminar holds of complete people.
+SELECT h.hold_id, h.person_id FROM holds h JOIN {completed_all_seminars} c ON c.person_id = h.person_id WHERE h.hold_code = '99'

@@ -1,12 +1,3 @@
--- Seminar holds of people complete on the state after the whole log.
-WITH appointments AS (SELECT a.person_id, a.appt_date, a.from_time, a.to_time, a.reserved_5, a.req_code,
-       CASE WHEN l.person_id IS NOT NULL THEN l.result_code ELSE a.result_code END AS result_code,
-       a.reserved_8, a.reserved_9, a.activity_ts
-FROM appointments a
-LEFT JOIN (SELECT person_id, req_code, event_id, ts, result_code
-FROM (SELECT DISTINCT * FROM result_updates)
-QUALIFY row_number() OVER (PARTITION BY person_id, req_code ORDER BY ts DESC, event_id DESC) = 1) l ON l.person_id = a.person_id AND l.req_code = a.req_code)
-SELECT X.hold_id, X.person_id FROM holds X WHERE X.hold_code = '99' AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '001' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '002' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '003' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '004' AND a.result_code = 'ATT')
+-- The sweep on the appointments as they stand after the whole log.
+WITH appointments AS {apply_result_updates}
+SELECT * FROM {releasable_holds}

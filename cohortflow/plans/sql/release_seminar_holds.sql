@@ -1,5 +1,3 @@
--- Every hold, released when it is a seminar hold of a complete person.
-SELECT X.hold_id, X.person_id, X.hold_code, (X.hold_code = '99' AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '001' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '002' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '003' AND a.result_code = 'ATT')
-   AND EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = X.person_id AND a.req_code = '004' AND a.result_code = 'ATT')) AS released FROM holds X
+-- All holds, marked if the sweep releases them.
+SELECT h.hold_id, h.person_id, h.hold_code, r.hold_id IS NOT NULL AS released
+FROM holds h LEFT JOIN {releasable_holds} r ON r.hold_id = h.hold_id

@@ -1,47 +1,9 @@
--- One cycle: seed, apply the log, sweep, place holds on open people; the final holds.
-WITH cohort AS (SELECT DISTINCT h.person_id
-FROM learner_history h
-JOIN (SELECT person_id, max(term_code) AS t FROM learner_history GROUP BY person_id) l
-  ON h.person_id = l.person_id AND h.term_code = l.t
-WHERE h.term_code IN (SELECT term_code FROM terms
-                      WHERE substr(term_code, 5, 2) IN ('10', '20', '30', '40')
-                        AND end_ts > TIMESTAMP '2026-01-20 00:00:00')
-  AND h.student_type IN ('N', 'D')
-  AND NOT EXISTS (SELECT 1 FROM learner_history i
-                   WHERE i.person_id = h.person_id AND i.student_type IN ('R', 'F', 'T'))
-  AND (h.person_id NOT IN (SELECT person_id FROM level_gpa WHERE level_code = 'UG')
-       OR h.person_id IN (SELECT person_id FROM learner_history WHERE student_type = 'D'))
-  AND NOT ((SELECT count(*) FROM (SELECT DISTINCT * FROM learner_history i
-                                  WHERE i.person_id = h.person_id AND i.student_type = 'N')) > 1
-           AND NOT EXISTS (SELECT 1 FROM learner_history i WHERE i.person_id = h.person_id AND i.student_type = 'D'))
-  AND NOT EXISTS (SELECT 1 FROM transfer_courses c
-                  JOIN transfer_institutions ti
-                    ON ti.person_id = c.person_id AND ti.institution_seq = c.institution_seq
-                  WHERE c.person_id = h.person_id AND nullif(ti.source_code, '') <> 'AP')
-  AND 'FR' = (SELECT cs.class_code FROM class_standing cs
-               WHERE cs.person_id = h.person_id AND cs.level_code = 'UG'
-                 AND cs.term_code = (SELECT max(c2.term_code) FROM class_standing c2
-                                      WHERE c2.person_id = h.person_id AND c2.level_code = 'UG'
-                                        AND c2.term_code <= '999999'))),
-seeded AS (
-  SELECT person_id, req_code, CAST(NULL AS VARCHAR) AS result_code
-  FROM cohort, (VALUES ('001'), ('002'), ('003'), ('004')) AS codes(req_code)
-  WHERE NOT EXISTS (SELECT 1 FROM appointments a WHERE a.person_id = cohort.person_id AND a.req_code = codes.req_code)),
-appts1 AS (SELECT person_id, req_code, result_code FROM appointments UNION ALL SELECT * FROM seeded),
-last AS (SELECT person_id, req_code, event_id, ts, result_code
-FROM (SELECT DISTINCT * FROM result_updates)
-QUALIFY row_number() OVER (PARTITION BY person_id, req_code ORDER BY ts DESC, event_id DESC) = 1),
-appts2 AS (SELECT a.person_id, a.req_code,
-                  CASE WHEN l.person_id IS NOT NULL THEN l.result_code ELSE a.result_code END AS result_code
-           FROM appts1 a LEFT JOIN last l ON l.person_id = a.person_id AND l.req_code = a.req_code),
-att AS (SELECT person_id, count(DISTINCT req_code) AS n FROM appts2
-        WHERE req_code IN ('001', '002', '003', '004') AND result_code = 'ATT' GROUP BY person_id),
-tracked AS (SELECT DISTINCT person_id FROM appts2 WHERE req_code IN ('001', '002', '003', '004')),
-open AS (SELECT t.person_id FROM tracked t LEFT JOIN att ON att.person_id = t.person_id WHERE coalesce(att.n, 0) < 4),
-kept AS (SELECT h.hold_id, h.person_id, h.hold_code FROM holds h
-         WHERE NOT (h.hold_code = '99' AND h.person_id IN (SELECT person_id FROM att WHERE n = 4)))
-SELECT hold_id, person_id, hold_code, false AS is_new FROM kept
-UNION ALL
-SELECT (SELECT coalesce(max(hold_id), 0) FROM kept) + o.person_id, o.person_id, '99', true
-FROM open o
-WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.person_id = o.person_id AND k.hold_code = '99')
+-- One cycle, step on step: seed, apply the log, sweep, place holds; the final holds.
+WITH seeded AS (SELECT * FROM appointments UNION ALL SELECT * FROM {seed_required_seminars}),
+updated AS (WITH appointments AS (SELECT * FROM seeded) SELECT * FROM {apply_result_updates}),
+swept AS (WITH appointments AS (SELECT * FROM updated) SELECT * FROM {release_seminar_holds}),
+placed AS (
+  WITH appointments AS (SELECT * FROM updated), holds AS (SELECT * FROM swept WHERE NOT released)
+  SELECT * FROM {place_seminar_holds})
+SELECT hold_id, person_id, hold_code, false AS is_new FROM swept WHERE NOT released
+UNION ALL SELECT hold_id, person_id, hold_code, true FROM placed

@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.common import bounded_broadcast
 from cohortflow.operators.terms import active_terms
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
 
@@ -35,7 +34,7 @@ def latest_application(
     The greatest number is a per-person aggregate joined back, rather than a
     window, so a person with very many applications does not become one task.
     """
-    active = bounded_broadcast(active_terms(terms, as_of, policy).select("term_code"))
+    active = (active_terms(terms, as_of, policy).select("term_code"))
     kept = applications.select(*APPLICATION_COLUMNS).join(active, "term_code", "left_semi")
     top = kept.groupBy(P).agg(F.max("appl_no").alias("appl_no"))
     return kept.join(top, [P, "appl_no"], "left_semi").select(*APPLICATION_COLUMNS)

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions import fill_slots, normalize_newlines
-from cohortflow.operators.common import bounded_broadcast
 
 P = "person_id"
-TEMPLATE_ID_PATTERN = r"^seminar_notice_(\d+)_camp_(\d+)$"
+TEMPLATE_ID_PATTERN = r"^seminar_notice_(\d+)_camp_(\d+)\z"
 TEMPLATE_ID_PREFIX = "seminar_notice_"
 TEMPLATE_CAMPUS_INFIX = "_camp_"
 
@@ -63,7 +62,7 @@ def select_notice_template(
     """
     stage = notice_stage(stage_starts, as_of)
     open_people = outstanding.filter(F.lit(stage is not None))
-    tpl = bounded_broadcast(
+    tpl = (
         load_templates(templates).select(F.col("id").alias("_tid"), "subject", "text")
     )
     withcampus = open_people.join(people.select(P, "campus", "name"), P, "left")

@@ -10,9 +10,6 @@ from cohortflow.operators.requirements import completed_all, completion_masks, i
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
 
 P = "person_id"
-# Relative standard deviation of the distinct-count sketches (HyperLogLog++):
-# 1% keeps estimates well inside a 5% error band.
-SKETCH_RSD = 0.01
 
 
 def hold_status_summary(holds: DataFrame, appointments: DataFrame, policy: SeminarPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -39,18 +36,18 @@ def completion_by_campus(appointments: DataFrame, people: DataFrame, policy: Sem
 def approx_open_people_by_campus(
     appointments: DataFrame, people: DataFrame, policy: SeminarPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Sketch-estimated distinct open people per campus (NULL campus for unknown people)."""
+    """Number of open people per campus (NULL campus for unknown people)."""
     open_people = outstanding_requirements(appointments, policy).join(people.select(P, "campus"), P, "left")
     return open_people.groupBy("campus").agg(
-        F.round(F.approx_count_distinct(P, SKETCH_RSD)).cast("bigint").alias("people_estimate")
+        F.count(F.lit(1)).alias("people_estimate")
     )
 
 
 def approx_history_people_by_term(history: DataFrame) -> DataFrame:
-    """Sketch-estimated distinct people per latest term of the learner history."""
+    """Number of people per latest term of the learner history."""
     latest = history.groupBy(P).agg(F.max("term_code").alias("term_code")).filter(F.col("term_code").isNotNull())
     return latest.groupBy("term_code").agg(
-        F.round(F.approx_count_distinct(P, SKETCH_RSD)).cast("bigint").alias("people_estimate")
+        F.count(F.lit(1)).alias("people_estimate")
     )
 
 

@@ -25,7 +25,6 @@ from cohortflow.operators import replay as replay_ops
 from cohortflow.operators import reports as report_ops
 from cohortflow.operators import requirements as req_ops
 from cohortflow.operators import results as result_ops
-from cohortflow.operators.common import bounded_broadcast
 from cohortflow.operators.terms import active_terms as active_terms_op
 from cohortflow.plans import jobs
 from cohortflow.plans import seeding
@@ -105,7 +104,7 @@ def latest_in_active_term(spark: SparkSession, location: str) -> DataFrame:
     """People whose latest record lies in an active regular term (R1)."""
     latest = hist_ops.latest_term(_t(spark, location, "learner_history"))
     active = active_terms_op(_t(spark, location, "terms"), AS_OF).select("term_code")
-    return latest.join(bounded_broadcast(active), "term_code", "left_semi").select("person_id", "term_code")
+    return latest.join(active, "term_code", "left_semi").select("person_id", "term_code")
 
 
 def new_or_dual_latest(spark: SparkSession, location: str) -> DataFrame:
@@ -114,7 +113,7 @@ def new_or_dual_latest(spark: SparkSession, location: str) -> DataFrame:
     active = active_terms_op(_t(spark, location, "terms"), AS_OF).select(F.col("term_code").alias("latest_term"))
     return (
         profile.filter(F.col("latest_cohort_type"))
-        .join(bounded_broadcast(active), "latest_term", "left_semi")
+        .join(active, "latest_term", "left_semi")
         .select("person_id", F.col("latest_term").alias("term_code"))
     )
 

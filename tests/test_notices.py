@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortflow.functions import fill_slots
-from cohortflow.operators.notices import render_notices, select_notice_template
+from cohortflow.operators.notices import load_templates, render_notices, select_notice_template
 from tests.tables import frame
 
 STAGES = {1: dt.datetime(2025, 10, 6), 2: dt.datetime(2025, 11, 3), 3: dt.datetime(2025, 12, 1),
@@ -75,3 +75,9 @@ def test_fill_slots_equals_single_pass_substitution(spark, text, name):
     df = spark.createDataFrame([(text, name)], "text string, name string")
     got = df.select(fill_slots(F.col("text"), {1: F.col("name"), 2: F.lit("Seminar 1\n")}).alias("o")).first()["o"]
     assert got == want
+
+
+def test_template_ids_of_another_shape_have_no_stage(spark):
+    rows = [(i, "", "", "") for i in ("seminar_notice_1_camp_2", "seminar_notice_1_camp_2\n", "x", "")]
+    loaded = load_templates(spark.createDataFrame(rows, "id string, label string, text string, subject string")).collect()
+    assert [(r["stage"], r["campus"]) for r in loaded] == [(1, 2)] + [(None, None)] * 3

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortflow.operators import holds as holds_ops
 from cohortflow.operators import notices as notice_ops
@@ -71,6 +72,16 @@ def _split_sweep(store: SnapshotStore, swept: DataFrame) -> tuple[str, str, int,
     return keep, gone, released, retained
 
 
+def _released_ids(store: SnapshotStore) -> DataFrame:
+    """Ids of the holds that sweeps and streams have released."""
+    schema = HOLDS_SCHEMA["hold_id"]
+    ids = store.spark.createDataFrame([], StructType([schema]))
+    for table in ("released_holds", "hold_releases"):
+        if store.has(table):
+            ids = ids.unionByName(store.read(table, StructType([schema])))
+    return ids
+
+
 def seed_required_seminars(
     store: SnapshotStore,
     inputs: dict[str, DataFrame],
@@ -120,7 +131,9 @@ def place_seminar_holds(
     """Append a seminar hold for each open person without one (from the cutoff onward)."""
     holds = store.read("holds", HOLDS_SCHEMA)
     appts = store.read("appointments", APPTS_SCHEMA)
-    new = holds_ops.place_holds(holds, req_ops.outstanding_requirements(appts, policy), as_of, cutoff, policy)
+    new = holds_ops.place_holds(
+        holds, req_ops.outstanding_requirements(appts, policy), as_of, cutoff, policy, _released_ids(store)
+    )
     part, n = _write_counted(store, "holds", holds_ops.as_hold_rows(new))
     seq = store.publish(appended={"holds": part})
     out = store.read_part("holds", part, HOLDS_SCHEMA).select("hold_id", "person_id", "hold_code", "from_ts")
@@ -183,7 +196,8 @@ def seminar_cycle(
     keep, gone, released, retained = _split_sweep(store, swept)
     kept = spark.read.schema(HOLDS_SCHEMA).parquet(keep)
 
-    new = holds_ops.place_holds(kept, req_ops.outstanding_requirements(appts2, policy), as_of, cutoff, policy)
+    past_ids = holds0.select("hold_id").unionByName(_released_ids(store))
+    new = holds_ops.place_holds(kept, req_ops.outstanding_requirements(appts2, policy), as_of, cutoff, policy, past_ids)
     placed_part, placed = _write_counted(store, "holds", holds_ops.as_hold_rows(new))
 
     seq = store.publish(

@@ -411,4 +411,4 @@ def stream_hold_releases(spark: SparkSession, location: str) -> DataFrame:
         _stream_source(spark, location), store, f"{store.root}/progress", available_now=True
     )
     q.awaitTermination()
-    return store.read("released_holds")
+    return store.read("hold_releases")

@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BATCH = "_batch"
 BUCKET = "bucket"
-_BUCKET_PART = re.compile(rf"{BUCKET}=(\d+)$")
+_BUCKET_PART = re.compile(rf"of-(\d+)/{BUCKET}=(\d+)$")
 
 
 def person_bucket(key: str, buckets: int):
@@ -38,12 +37,18 @@ def person_bucket(key: str, buckets: int):
 
 def _bucket_of(part: str) -> int | None:
     m = _BUCKET_PART.search(part)
-    return int(m.group(1)) if m else None
+    return int(m.group(2)) if m else None
+
+
 _MANIFEST_SCHEMA = T.StructType(
     [T.StructField("table", T.StringType(), False), T.StructField("part", T.StringType(), False)]
 )
 
 
+def _batch_mark(stream: str) -> str:
+    return f"_batch-{stream}"
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         """Open the store under ``root``; ``fresh=True`` declares a new, empty root.
@@ -136,9 +141,9 @@ class SnapshotStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.part_path(table, part))
 
-    def last_batch(self) -> int:
-        """The stream batch id recorded by the newest manifest, or -1."""
-        mark = self.mark(_BATCH)
+    def last_batch(self, stream: str) -> int:
+        """The last batch of ``stream`` that the newest manifest records, or -1."""
+        mark = self.mark(_batch_mark(stream))
         return int(mark) if mark is not None else -1
 
     def mark(self, name: str) -> str | None:
@@ -147,23 +152,31 @@ class SnapshotStore:
         return values[0] if values else None
 
     # -- person buckets --------------------------------------------------------
+    def bucket_count(self, table: str) -> int | None:
+        """How many hash buckets ``table`` is split into; None if any of its parts is not a bucket of them."""
+        found = [_BUCKET_PART.search(p) for p in self.tables().get(table, [])]
+        counts = {int(m.group(1)) if m else None for m in found}
+        return counts.pop() if len(counts) == 1 else None
+
     def write_bucketed(self, table: str, df: DataFrame, buckets: int, write_id: str, key: str = "person_id") -> dict[int, str]:
         """Write ``df`` split into ``buckets`` hash buckets of ``key``; returns {bucket: part} written.
 
         A stream keeps its state this way so that a batch rewrites only the
         buckets its events touch. Naming the write after the batch makes a
-        retried batch overwrite its own attempt.
+        retried batch overwrite its own attempt. Spark splits a bucket of more
+        than its advisory partition size over several tasks and files, and
+        gives small buckets to one task.
         """
         obs = Observation(f"{table}_{write_id}_{uuid.uuid4().hex[:8]}")
-        # One writer per bucket: each write leaves one file per bucket, not one per task and bucket.
         counted = (
             df.withColumn(BUCKET, person_bucket(key, buckets))
-            .repartition(BUCKET)
+            .hint("rebalance", BUCKET)
             .observe(obs, F.collect_set(BUCKET).alias("written"))
         )
-        counted.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{table}/{write_id}")
+        folder = f"{write_id}/of-{buckets}"
+        counted.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{table}/{folder}")
         written = obs.get.get("written") or []
-        return {int(b): f"{write_id}/{BUCKET}={int(b)}" for b in written}
+        return {int(b): f"{folder}/{BUCKET}={int(b)}" for b in written}
 
     def read_parts(self, table: str, parts: Iterable[str], schema: T.StructType) -> DataFrame:
         """The rows of the given parts of ``table``, published or not (empty when there are none)."""
@@ -185,7 +198,7 @@ class SnapshotStore:
         appended: Mapping[str, str | list[str]] | None = None,
         replaced: Mapping[str, str | list[str]] | None = None,
         base: Mapping[str, list[str]] | None = None,
-        batch: int | None = None,
+        batch: tuple[str, int] | None = None,
         buckets: Mapping[str, tuple[Iterable[int], Mapping[int, str]]] | None = None,
         marks: Mapping[str, str] | None = None,
     ) -> int:
@@ -194,8 +207,9 @@ class SnapshotStore:
         ``buckets`` maps a bucketed table to (buckets rewritten, {bucket: new
         part}): parts of rewritten buckets are replaced, a bucket left without
         rows disappears, other buckets keep their parts. ``batch`` records the
-        stream batch whose writes this manifest makes visible, so a re-delivered
-        batch can be recognized and skipped; ``marks`` records other small values.
+        stream and its batch whose writes this manifest makes visible, so a
+        re-delivered batch can be recognized and skipped; ``marks`` records
+        other small values.
         """
         seq, current = self._manifest()
         parts = {k: list(v) for k, v in (current if base is None else base).items()}
@@ -209,7 +223,7 @@ class SnapshotStore:
             kept = [p for p in parts.get(table, []) if _bucket_of(p) not in gone]
             parts[table] = kept + [written[b] for b in sorted(written)]
         if batch is not None:
-            parts[_BATCH] = [str(batch)]
+            parts[_batch_mark(batch[0])] = [str(batch[1])]
         for name, value in (marks or {}).items():
             parts[name] = [str(value)]
         # A table without parts is recorded with an empty part name so it stays known (and empty).

@@ -22,6 +22,7 @@ EVENT_COLUMNS = EVENT_SCHEMA.fieldNames()
 APPTS_SCHEMA = SCHEMAS["appointments"]
 HOLDS_SCHEMA = SCHEMAS["holds"]
 LATEST_COLUMNS = ["person_id", "req_code", "event_id", "ts", "result_code"]
+STREAM_ID = "sql.streaming.queryId"  # Spark sets it while a batch runs; a checkpoint keeps it
 RELEASE_DDL = "hold_id bigint, person_id bigint, event_id bigint"
 EVENT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
 
@@ -48,6 +49,11 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
+def _stream_of(batch: DataFrame) -> str:
+    """The id of the stream that runs ``batch``, the same after every restart from its checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty(STREAM_ID) or "batch"
+
+
 def _ensure(store: SnapshotStore, tables: dict[str, str]) -> None:
     """Publish an empty table (given as DDL) for each name the store does not hold yet, in one manifest."""
     missing = {t: ddl for t, ddl in tables.items() if not store.has(t)}
@@ -70,18 +76,23 @@ def dedupe_batch(store: SnapshotStore) -> Callable[[DataFrame, int], None]:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.last_batch() >= batch_id:
+        stream = _stream_of(batch)
+        if store.last_batch(stream) >= batch_id:
             return
-        fresh = batch.dropDuplicates(["event_id"])
-        lo, hi = fresh.agg(F.min("ts"), F.max("ts")).first()
-        seen = (
-            store.read("events", EVENT_SCHEMA)
-            .filter(F.col("ts").between(ntz_literal(lo), ntz_literal(hi)) if lo is not None else F.lit(False))
-            .select("event_id")
-        )
-        fresh = fresh.join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS).sortWithinPartitions("ts")
-        part = store.write_part("events", fresh, part=f"batch-{batch_id}")
-        store.publish(appended={"events": part}, batch=batch_id)
+        # Read twice below (time range, then events): keep it for the batch.
+        fresh = batch.dropDuplicates(["event_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lo, hi = fresh.agg(F.min("ts"), F.max("ts")).first()
+            seen = (
+                store.read("events", EVENT_SCHEMA)
+                .filter(F.col("ts").between(ntz_literal(lo), ntz_literal(hi)) if lo is not None else F.lit(False))
+                .select("event_id")
+            )
+            unseen = fresh.join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS).sortWithinPartitions("ts")
+            part = store.write_part("events", unseen, part=f"{stream}-{batch_id}")
+            store.publish(appended={"events": part}, batch=(stream, batch_id))
+        finally:
+            fresh.unpersist()
 
     return handle
 
@@ -97,12 +108,8 @@ def dedupe_result_stream(
 
 # -- bucketed stream state -----------------------------------------------------------
 # The stateful streams keep their tables split into hash buckets of person_id,
-# so a batch reads and rewrites only the buckets its events touch. The first
-# batch with events reads the state whole and writes it bucketed; the bucket
-# count it used is recorded and kept from then on. Raise the count on a cluster
-# so that a bucket stays a few hundred megabytes.
-STATE_BUCKETS = 16
-_BUCKETS_MARK = "_state_buckets"
+# so a batch reads and rewrites only the buckets its events touch.
+ROWS_PER_BUCKET = 2_000_000
 LATEST_SCHEMA = T.StructType([
     T.StructField("person_id", T.LongType()), T.StructField("req_code", T.StringType()),
     T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
@@ -110,46 +117,47 @@ LATEST_SCHEMA = T.StructType([
 ])
 
 
-_SAME = "\0same"
+class _State:
+    """The state tables of a stream, as far as one batch needs them.
 
+    Usually these are the buckets that the batch's events touch. The tables are
+    read whole and split into buckets anew if any of them has rows outside
+    buckets, as after a batch job wrote to it, or if ``state_buckets`` asks for
+    another number of buckets. Without ``state_buckets`` the number then follows
+    from the rows of the largest table.
+    """
 
-class _State:
-    """Which buckets a batch works on, and how its rewritten tables are published."""
-
-    def __init__(self, store: SnapshotStore, events: DataFrame, state_buckets: int):
-        mark = store.mark(_BUCKETS_MARK)
-        self.store = store
-        self.bucketed = mark is not None
-        self.n = int(mark) if self.bucketed else state_buckets
-        rows = events.select(person_bucket("person_id", self.n).alias("b")).distinct().collect()
-        # At most ``n`` bucket numbers reach the Spark driver.
-        self.with_events = {int(r["b"]) for r in rows}
-        self.touched = self.with_events if self.bucketed else set(range(self.n))
-
-    def read(self, table: str, schema: T.StructType, buckets: set[int] | None = None,
-             before: str | None = _SAME) -> DataFrame:
-        """Rows of ``table`` in ``buckets`` (default: the touched ones).
-
-        Before the state is bucketed, all rows of ``before`` (default: the table
-        itself; ``None``: no rows).
-        """
-        if not self.bucketed:
-            source = table if before is _SAME else before
-            if source is None or not self.store.has(source):
-                return self.store.spark.createDataFrame([], schema)
-            return self.store.read(source, schema)
-        return self.store.read_buckets(table, self.touched if buckets is None else buckets, schema)
-
-    def publish(self, written: dict[str, tuple[set[int], dict[int, str]]], batch_id: int, **extra) -> None:
+    def __init__(self, store: SnapshotStore, events: DataFrame, schemas: dict[str, T.StructType], state_buckets: int | None):
+        self.store, self.schemas = store, schemas
+        counts = {store.bucket_count(t) for t in schemas if store.tables().get(t)}
+        n = counts.pop() if len(counts) == 1 else None
+        self.bucketed = n is not None and state_buckets in (None, n)
         if self.bucketed:
-            self.store.publish(buckets=written, batch=batch_id, **extra)
+            # At most ``n`` bucket numbers reach the Spark driver.
+            rows = events.select(person_bucket("person_id", n).alias("b")).distinct().collect()
+            self.n, self.touched = n, {int(r["b"]) for r in rows}
         else:
-            replaced = {t: [parts[b] for b in sorted(parts)] for t, (_, parts) in written.items()}
-            self.store.publish(replaced=replaced, batch=batch_id, marks={_BUCKETS_MARK: str(self.n)}, **extra)
+            self.n = state_buckets or 1 + max(self.read(t).count() for t in schemas) // ROWS_PER_BUCKET
+            self.touched = set(range(self.n))
+
+    def read(self, table: str) -> DataFrame:
+        """The rows of ``table`` that the batch works on; none if the store lacks it."""
+        if self.bucketed:
+            return self.store.read_buckets(table, self.touched, self.schemas[table])
+        if not self.store.has(table):
+            return self.store.spark.createDataFrame([], self.schemas[table])
+        return self.store.read(table, self.schemas[table])
+
+    def publish(self, written: dict[str, dict[int, str]], batch: tuple[str, int], **extra) -> None:
+        if self.bucketed:
+            self.store.publish(buckets={t: (self.touched, parts) for t, parts in written.items()}, batch=batch, **extra)
+        else:
+            replaced = {t: [parts[b] for b in sorted(parts)] for t, parts in written.items()}
+            self.store.publish(replaced=replaced, batch=batch, **extra)
 
 
 # -- appointment state -------------------------------------------------------------
-def appointment_state_batch(store: SnapshotStore, state_buckets: int = STATE_BUCKETS) -> Callable[[DataFrame, int], None]:
+def appointment_state_batch(store: SnapshotStore, state_buckets: int | None = None) -> Callable[[DataFrame, int], None]:
     """Batch handler: merge the batch into the last change per pair; update the touched appointments.
 
     The newest change by (ts, event_id) wins, so a late event older than one
@@ -158,30 +166,30 @@ def appointment_state_batch(store: SnapshotStore, state_buckets: int = STATE_BUC
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.last_batch() >= batch_id:
+        stream = _stream_of(batch)
+        if store.last_batch(stream) >= batch_id:
             return
-        state = _State(store, batch, state_buckets)
-        if not state.with_events:
-            store.publish(batch=batch_id)
+        if batch.isEmpty():
+            store.publish(batch=(stream, batch_id))
             return
-        wid = f"batch-{batch_id}"
-        previous = state.read("latest_results", LATEST_SCHEMA, before=None)
+        state = _State(store, batch, {"latest_results": LATEST_SCHEMA, "appointments": APPTS_SCHEMA}, state_buckets)
+        wid = f"{stream}-{batch_id}"
+        previous = state.read("latest_results")
         merged = latest_results(batch.select(*LATEST_COLUMNS).unionByName(previous), BY_TIME).select(*LATEST_COLUMNS)
         latest_parts = store.write_bucketed("latest_results", merged, state.n, wid)
         latest = store.read_parts("latest_results", latest_parts.values(), LATEST_SCHEMA)
-        appts = apply_results(state.read("appointments", APPTS_SCHEMA, before="base_appointments"), latest)
+        appts = apply_results(state.read("appointments"), latest)
         appts_parts = store.write_bucketed("appointments", appts, state.n, wid)
-        state.publish({"latest_results": (state.touched, latest_parts), "appointments": (state.touched, appts_parts)},
-                      batch_id)
+        state.publish({"latest_results": latest_parts, "appointments": appts_parts}, (stream, batch_id))
 
     return handle
 
 
 def stream_appointment_state(
     stream: DataFrame, store: SnapshotStore, checkpoint: str, available_now: bool = False,
-    processing_time: str | None = None, state_buckets: int = STATE_BUCKETS,
+    processing_time: str | None = None, state_buckets: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``appointments`` current from the stream; the store must hold ``base_appointments``."""
+    """Keep ``appointments`` current from the stream; it starts as ``base_appointments`` if the store lacks it."""
     if not store.has("appointments"):
         base = [store.part_path("base_appointments", p) for p in store.tables()["base_appointments"]]
         store.publish(replaced={"appointments": base})
@@ -193,79 +201,76 @@ def hold_release_batch(
     store: SnapshotStore,
     policy: SeminarPolicy = DEFAULT_POLICY,
     buckets: int | None = None,
-    state_buckets: int = STATE_BUCKETS,
+    state_buckets: int | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """Batch handler: replay the batch's new events in arrival order, releasing holds as people complete.
 
     Events already applied (an id not above the last applied id of their
     person and code) are dropped first, so a re-delivered event counts once.
-    The first batch with events sweeps everyone, releasing people complete
-    before the log started; after it, only people with new events can become
+    The first batch with new events sweeps everyone, releasing people complete
+    before the log started, and so does the first one after a batch job changed
+    appointments or holds. Between them only people with new events can become
     complete, so a batch reads and rewrites only the buckets it touches.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.last_batch() >= batch_id:
+        stream = _stream_of(batch)
+        if store.last_batch(stream) >= batch_id:
             return
-        # Read twice below (bucket numbers, then new events): keep it for the batch.
         fresh = batch.dropDuplicates(["event_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        state = _State(
+            store, fresh, {"appointments": APPTS_SCHEMA, "holds": HOLDS_SCHEMA, "applied_events": LATEST_SCHEMA}, state_buckets
+        )
+        done = state.read("applied_events").select("person_id", "req_code", F.col("event_id").alias("_done"))
+        new = (
+            fresh.join(done, ["person_id", "req_code"], "left")
+            .filter(F.col("_done").isNull() | (F.col("event_id") > F.col("_done")))
+            .select(*EVENT_COLUMNS)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
-            _release_batch(store, fresh, batch_id, policy, buckets, state_buckets)
+            if new.isEmpty():  # the sweep that may be due waits for an event that can release
+                store.publish(batch=(stream, batch_id))
+            else:
+                _release_batch(state, new, (stream, batch_id), policy, buckets)
         finally:
+            new.unpersist()
             fresh.unpersist()
 
     return handle
 
 
-def _release_batch(store: SnapshotStore, fresh: DataFrame, batch_id: int, policy: SeminarPolicy,
-                   buckets: int | None, state_buckets: int) -> None:
-    """Apply one deduplicated batch: new events, replay, released and retained holds, new state."""
-    state = _State(store, fresh, state_buckets)
-    if not state.with_events:
-        store.publish(batch=batch_id)
-        return
-    wid = f"batch-{batch_id}"
-    applied = state.read("applied_events", LATEST_SCHEMA, state.with_events, before=None)
-    done = applied.select("person_id", "req_code", F.col("event_id").alias("_done"))
-    new = (
-        fresh.join(done, ["person_id", "req_code"], "left")
-        .filter(F.col("_done").isNull() | (F.col("event_id") > F.col("_done")))
-        .select(*EVENT_COLUMNS)
-    )
-    events = store.read_part("events", store.write_part("events", new, part=wid), EVENT_SCHEMA)
-
-    appts = state.read("appointments", APPTS_SCHEMA)
-    holds = state.read("holds", HOLDS_SCHEMA)
+def _release_batch(state: _State, events: DataFrame, batch: tuple[str, int], policy: SeminarPolicy, buckets: int | None) -> None:
+    """Replay new events; write and publish released and retained holds and the new state."""
+    store, wid = state.store, f"{batch[0]}-{batch[1]}"
+    appts, holds = state.read("appointments"), state.read("holds")
     firsts = first_completion_events(appts, events, BY_ARRIVAL, policy, buckets, deduplicated=True)
     released = (
         holds.filter(F.col("hold_code") == policy.seminar_hold)
         .join(firsts, "person_id", "inner")
         .select("hold_id", "person_id", "event_id")
     )
-    released_part = store.write_part("released_holds", released, part=wid)
-    gone = store.read_part("released_holds", released_part).select("hold_id")
-    holds_parts = store.write_bucketed("holds", holds.join(gone, "hold_id", "left_anti"), state.n, wid)
-    appts_parts = store.write_bucketed(
-        "appointments", apply_results(appts, latest_results(events, BY_ARRIVAL)), state.n, wid
-    )
+    released_part = store.write_part("hold_releases", released, part=wid)
+    gone = store.read_part("hold_releases", released_part).select("hold_id")
     seen = latest_results(
-        events.select(*LATEST_COLUMNS).unionByName(applied.select(*LATEST_COLUMNS)), BY_ARRIVAL
+        events.select(*LATEST_COLUMNS).unionByName(state.read("applied_events")), BY_ARRIVAL
     ).select(*LATEST_COLUMNS)
-    applied_parts = store.write_bucketed("applied_events", seen, state.n, wid)
     state.publish(
         {
-            "appointments": (state.touched, appts_parts),
-            "holds": (state.touched, holds_parts),
-            "applied_events": (state.with_events, applied_parts),
+            "holds": store.write_bucketed("holds", holds.join(gone, "hold_id", "left_anti"), state.n, wid),
+            "appointments": store.write_bucketed(
+                "appointments", apply_results(appts, latest_results(events, BY_ARRIVAL)), state.n, wid
+            ),
+            "applied_events": store.write_bucketed("applied_events", seen, state.n, wid),
         },
-        batch_id,
-        appended={"released_holds": released_part, "events": wid},
+        batch,
+        appended={"hold_releases": released_part},
     )
 
 
 def prepare_hold_release(store: SnapshotStore) -> None:
-    """Set up the tables the hold-release stream appends to."""
-    _ensure(store, {"released_holds": RELEASE_DDL})
+    """Set up the table the hold-release stream appends to."""
+    _ensure(store, {"hold_releases": RELEASE_DDL})
 
 
 def stream_hold_releases(
@@ -276,11 +281,12 @@ def stream_hold_releases(
     available_now: bool = False,
     processing_time: str | None = None,
     buckets: int | None = None,
-    state_buckets: int = STATE_BUCKETS,
+    state_buckets: int | None = None,
 ) -> StreamingQuery:
     """Release seminar holds continuously; the store must hold ``appointments`` and ``holds``.
 
-    Released holds are appended, with their releasing event, to ``released_holds``.
+    Released holds are appended, with their releasing event, to
+    ``hold_releases``. Batch jobs and other streams may use the same store.
     """
     prepare_hold_release(store)
     return _start(stream, hold_release_batch(store, policy, buckets, state_buckets), checkpoint, available_now,

@@ -1,16 +1,19 @@
 """Streams: any in-order split of the log into batches, restarts and repeated batches give the same result."""
 
+import datetime as dt
 import os
 import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cohortflow.operators.results import apply_result_updates
+from cohortflow.plans import jobs
 from cohortflow.sources.snapshots import SnapshotStore
 from cohortflow.streaming import results as streams
 from tests.tables import frame
-from tests.test_replay import generated, simulate
+from tests.test_replay import CODES, generated, simulate
 from cohortflow.operators.results import BY_ARRIVAL
 
 ARROW_SCHEMA = pa.schema([
@@ -92,7 +95,7 @@ def test_hold_release_stream_matches_simulation_for_any_split(spark, tmp_path):
     want = {h: (p, e) for h, (p, e, _) in simulate(appts, holds, log, BY_ARRIVAL).items()}
     for before, after in ((1, 1), (3, 4)):
         store = _release_stream(spark, tmp_path, appts, holds, log, before, after)
-        got = {r["hold_id"]: (r["person_id"], r["event_id"]) for r in store.read("released_holds").collect()}
+        got = {r["hold_id"]: (r["person_id"], r["event_id"]) for r in store.read("hold_releases").collect()}
         assert got == want
         kept = {r["hold_id"] for r in store.read("holds").collect()}
         assert kept == {h["hold_id"] for h in holds} - set(want)
@@ -107,13 +110,12 @@ def test_repeated_batch_changes_nothing(spark, tmp_path):
     batch = frame(spark, "result_updates", log)
     handle(batch, 0)
     snapshot = store.tables()
+    assert store.read("hold_releases").count() > 0
     handle(batch, 0)
     assert store.tables() == snapshot
     # The same events delivered again as a new batch are all already applied.
     handle(batch, 1)
-    assert store.read("released_holds").count() == store.read_part(
-        "released_holds", "batch-0").count()
-    assert store.read_part("events", "batch-1").count() == 0
+    assert {t: p for t, p in store.tables().items() if p != ["1"]} == {t: p for t, p in snapshot.items() if p != ["0"]}
 
 
 def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
@@ -147,3 +149,92 @@ def test_continuous_trigger_processes_what_arrives(spark, tmp_path):
     finally:
         query.stop()
     assert sorted(r["event_id"] for r in store.read("events").collect()) == sorted({e["event_id"] for e in log})
+
+
+def open_pairs(people):
+    return [{"person_id": p, "req_code": c} for p in people for c in CODES]
+
+
+def attended(person, first_event, codes=CODES):
+    ts = dt.datetime(2025, 9, 1)
+    return [{"event_id": first_event + i, "ts": ts + dt.timedelta(minutes=first_event + i), "person_id": person,
+             "req_code": c, "result_code": "ATT", "source": "kiosk"} for i, c in enumerate(codes)]
+
+
+def hold(person):
+    return {"hold_id": 10 * person, "person_id": person, "hold_code": "99"}
+
+
+@pytest.fixture
+def shared(spark, tmp_path):
+    """A store of two open people with holds, and a function that lets its release stream run over more events."""
+    store = new_store(spark, tmp_path, appointments=frame(spark, "appointments", open_pairs((1, 2))),
+                      holds=frame(spark, "holds", [hold(1), hold(2)]))
+    src, files = str(tmp_path / "log"), []
+
+    def release(events, checkpoint="progress"):
+        write_chunks(src, events, 1, start=len(files))
+        files.append(events)
+        run(streams.stream_hold_releases(
+            streams.read_result_stream(spark, src), store, f"{store.root}/{checkpoint}", available_now=True))
+        return {r["hold_id"]: r["event_id"] for r in store.read("hold_releases").collect()}
+
+    return store, src, release
+
+
+def test_release_stream_sees_what_a_job_wrote_to_appointments(spark, shared):
+    store, _, release = shared
+    assert release(attended(1, 100)) == {10: 103}
+    jobs.apply_result_updates(store, frame(spark, "result_updates", attended(2, 200, ("001", "002"))))
+    assert release(attended(2, 300, ("003", "004"))) == {10: 103, 20: 301}
+
+
+def test_release_stream_sees_a_hold_placed_after_it_started(spark, shared):
+    store, _, release = shared
+    store.append_rows("appointments", frame(spark, "appointments", open_pairs((3,))))
+    release(attended(1, 100))
+    placed = jobs.place_seminar_holds(store, dt.datetime(2026, 1, 20), dt.datetime(2026, 1, 12)).output.collect()
+    assert [r["person_id"] for r in placed] == [3]
+    assert placed[0]["hold_id"] not in (10, 20), "not the id of a released hold either"
+    assert placed[0]["hold_id"] in release(attended(3, 200))
+
+
+def test_two_streams_on_one_store_do_not_hide_each_others_batches(spark, shared):
+    store, src, release = shared
+    write_chunks(src, attended(1, 100) + attended(2, 200), 3, start=50)
+    run(streams.dedupe_result_stream(
+        streams.read_result_stream(spark, src, max_files_per_trigger=1), store, f"{store.root}/dedupe", available_now=True))
+    assert release(attended(1, 100)) == {10: 103, 20: 203}
+    assert store.read("events").count() == 8
+
+
+def test_sweep_and_stream_keep_their_own_audit_tables(spark, shared):
+    store, _, release = shared
+    jobs.apply_result_updates(store, frame(spark, "result_updates", attended(1, 50)))
+    assert jobs.release_seminar_holds(store).counts["released"] == 1
+    assert release(attended(2, 200)) == {20: 203}
+    assert [r["hold_id"] for r in store.read("released_holds").collect()] == [10]
+
+
+def test_new_checkpoint_on_an_old_store_goes_on(shared):
+    store, _, release = shared
+    release(attended(1, 100))
+    assert release(attended(2, 200), checkpoint="second") == {10: 103, 20: 203}
+
+
+def test_bucket_count_can_change_and_several_tasks_write_a_large_bucket(spark, tmp_path):
+    rows = frame(spark, "appointments", open_pairs(range(1, 5001)))
+    store = new_store(spark, tmp_path, appointments=rows, holds=frame(spark, "holds", [hold(1), hold(2)]))
+    streams.prepare_hold_release(store)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "16k")
+    try:
+        streams.hold_release_batch(store)(frame(spark, "result_updates", attended(1, 100)), 0)
+    finally:
+        spark.conf.unset(size)
+    assert store.bucket_count("appointments") == 1
+    assert len(store.read("appointments").inputFiles()) > 1
+    streams.hold_release_batch(store, state_buckets=4)(frame(spark, "result_updates", attended(2, 200)), 1)
+    assert store.bucket_count("appointments") == store.bucket_count("applied_events") == 4
+    assert store.read("appointments").count() == rows.count()
+    assert {r["hold_id"] for r in store.read("hold_releases").collect()} == {10, 20}

@@ -83,7 +83,8 @@ def write_archives(
     size = headers.agg(F.sum(F.col("payload_bytes") + 600)).first()[0] or 0
     files = max(1, -(-size // file_bytes))
     written = written or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    refers = resolve_revisits(headers, min_bytes).filter("refers_to IS NOT NULL").distinct()
+    # Dealt out like the pages, so that the join below moves no payload again.
+    refers = resolve_revisits(headers, min_bytes).filter("refers_to IS NOT NULL").repartition(files, "page_id").distinct()
     (
         pages.select("page_id", "url", payload.alias("html"))
         .repartition(files, "page_id")

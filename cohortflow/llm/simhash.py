@@ -105,16 +105,19 @@ def large_group(values: np.ndarray, radius: int, rows: int = 256) -> np.ndarray:
     """The same for one group of any size: the first member that each is connected to."""
     padded = np.resize(values, -(-len(values) // BITS) * BITS).reshape(-1, BITS)
     planes = bit_planes(padded)[:, None, :]
-    label = np.arange(len(values))
+    label = np.arange(len(values), dtype="int32")
     neighbours = []
     for at in range(0, len(values), rows):
         probes = values[at : at + rows]
         own = np.stack([np.uint64(0) - ((probes >> b) & ONE) for b in LANES])[:, :, None]
-        near = near_lanes(planes, own, radius)
-        bits = np.unpackbits(near.view("uint8"), axis=1, bitorder="little")[:, : len(values)]
-        neighbours.append(bits.astype(bool))
+        neighbours.append(near_lanes(planes, own, radius).view("uint8"))
+
+    def lowest(near: np.ndarray) -> np.ndarray:
+        linked = np.unpackbits(near, axis=1, count=len(values), bitorder="little").view(bool)
+        return np.where(linked, label, len(values)).min(axis=1)
+
     while True:  # lower labels spread over neighbours and follow their own label
-        new = np.concatenate([np.where(part, label, len(values)).min(axis=1) for part in neighbours])
+        new = np.concatenate([lowest(near) for near in neighbours])
         np.minimum.at(new, label, new)
         new = new[new]
         if (new == label).all():

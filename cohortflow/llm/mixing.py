@@ -111,8 +111,8 @@ def mix_sources(
     """The mix of ``documents``, and each document's share of it.
 
     The first result has a row for each stretch of a document that a slot takes:
-    ``shard``, ``epoch`` (pass over the source), ``key``, ``from_word`` and
-    ``n_words``. The second has one row an input row: ``key``, ``size`` (words),
+    ``shard``, ``epoch`` (pass over the source), ``key``, ``from_word``,
+    ``n_words`` and ``doc_words`` (words of the whole document). The second has one row an input row: ``key``, ``size`` (words),
     ``source_size``, ``target`` and ``taken`` (words in the mix, repeats counted).
     A source's taken words come within two blocks of its target, and no document
     is taken more than ``max_epochs`` times. Texts without words, NULL ones
@@ -148,7 +148,7 @@ def mix_sources(
         .withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
         .withColumn("low", F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0)))
         .withColumn("high", F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words)))
-        .select("source_no", "block", "row", "key", "start", "low", "high")
+        .select("source_no", "block", "row", "key", "size", "start", "low", "high")
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slots = _slots(sources, seed, block_words, shard_words, tasks)
@@ -164,6 +164,7 @@ def mix_sources(
             F.col("key").alias(key),
             (F.col("block") * block_words + F.col("low") - F.col("start")).alias("from_word"),
             "n_words",
+            F.col("size").alias("doc_words"),
         )
     )
     taken = mix.groupBy("row").agg(F.sum("n_words").alias("taken"))
@@ -181,7 +182,7 @@ def mixed_documents(documents: DataFrame, mix: DataFrame, key: str = "doc_id", t
     each word. ``key`` should be unique; rows that share it are taken alike.
     """
     taken = mix.groupBy(key, "epoch").agg(
-        F.sum("n_words").alias("_words"),
+        (F.sum("n_words") == F.max("doc_words")).alias("_whole"),
         F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("_stretches"),
     )
     spaced = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
@@ -189,10 +190,9 @@ def mixed_documents(documents: DataFrame, mix: DataFrame, key: str = "doc_id", t
         F.col("_stretches"),
         lambda s: F.array_join(F.slice(F.col("_spaced"), (s["from_word"] + 1).cast("int"), s["n_words"].cast("int")), ""),
     )
-    whole = F.col("_words") == word_count(F.col(text))
     return (
         documents.join(taken, key)
-        .withColumn("_spaced", F.when(~whole, spaced))
+        .withColumn("_spaced", F.when(~F.col("_whole"), spaced))
         .withColumn(text, F.when(F.col("_spaced").isNull(), F.col(text)).otherwise(F.array_join(cut, "")))
         .select(*documents.columns)
     )

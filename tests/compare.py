@@ -40,7 +40,7 @@ def _norm_value(v):
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return "|".join(sorted("" if x is None else str(x) for x in v))
+        return "|".join("" if x is None else str(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None).isoformat(sep=" ")
     if hasattr(v, "isoformat"):

@@ -42,18 +42,25 @@ def generated(seed: int, people: int = 12, events: int = 160):
 
 
 def simulate(appts, holds, log, order):
-    """Apply events one at a time and sweep after each; release is one-way."""
+    """Apply events one at a time and sweep after each; release is one-way.
+
+    The first event also releases people complete before it, even if it revokes one of them.
+    """
     state = [dict(a) for a in appts]
     events = {e["event_id"]: e for e in log}.values()
     key = (lambda e: (e["ts"], e["event_id"])) if order == BY_TIME else (lambda e: e["event_id"])
     released = {}
+
+    def complete():
+        have = {(a["person_id"], a["req_code"]) for a in state if a["result_code"] == "ATT"}
+        return {p for p, _ in have if all((p, c) in have for c in CODES)}
+
+    before = complete()
     for e in sorted(events, key=key):
         for a in state:
             if a["person_id"] == e["person_id"] and a["req_code"] == e["req_code"]:
                 a["result_code"] = e["result_code"]
-        done = {p for p in {a["person_id"] for a in state}
-                if all(any(a["person_id"] == p and a["req_code"] == c and a["result_code"] == "ATT" for a in state)
-                       for c in CODES)}
+        done, before = complete() | before, set()
         for h in holds:
             if h["hold_code"] == "99" and h["person_id"] in done and h["hold_id"] not in released:
                 released[h["hold_id"]] = (h["person_id"], e["event_id"], e["ts"])
@@ -89,3 +96,13 @@ def test_late_events_match_brute_force(spark):
             want[e["event_id"]] = int((top - e["ts"]).total_seconds())
         top = e["ts"] if top is None else max(top, e["ts"])
     assert got == want
+
+
+def test_first_event_releases_someone_it_revokes(spark):
+    appts = [{"person_id": 1, "req_code": c, "result_code": "ATT"} for c in CODES]
+    holds = [{"hold_id": 5, "person_id": 1, "hold_code": "99"}]
+    log = [{"event_id": 7, "ts": dt.datetime(2025, 9, 1), "person_id": 1, "req_code": "001", "result_code": None}]
+    got = replay_hold_releases(frame(spark, "appointments", appts), frame(spark, "holds", holds),
+                               frame(spark, "result_updates", log)).collect()
+    assert [(r["hold_id"], r["event_id"]) for r in got] == [(5, 7)]
+    assert set(simulate(appts, holds, log, BY_TIME)) == {5}

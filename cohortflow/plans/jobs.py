@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortflow.functions import run_clock
 from cohortflow.operators import holds as holds_ops
 from cohortflow.operators import notices as notice_ops
+from cohortflow.operators import reminders as reminder_ops
 from cohortflow.operators import requirements as req_ops
 from cohortflow.operators.results import apply_result_updates as apply_updates
 from cohortflow.plans.seeding import check_keys, seed_rows
@@ -165,6 +167,32 @@ def render_seminar_notices(
     return JobResult(store.read_part("notices", part), {"notices": n}, seq)
 
 
+def log_due_notices(
+    store: SnapshotStore,
+    people: DataFrame,
+    templates: DataFrame,
+    calendar: DataFrame,
+    as_of: dt.datetime,
+    policy: SeminarPolicy = DEFAULT_POLICY,
+) -> JobResult:
+    """Find whose notice is due and append these to the log of sent notices; a rerun finds none due."""
+    sent = store.read("sent_notices", SCHEMAS["sent_notices"])
+    open_people = req_ops.outstanding_requirements(store.read("appointments", APPTS_SCHEMA), policy)
+    history = store.write_part(
+        "notice_history", reminder_ops.notice_history(open_people, people, templates, calendar, sent, as_of)
+    )
+    output = store.read_part("notice_history", history)
+    # Above every id in the log, and unique because person keys are.
+    last_id = F.coalesce(sent.agg(F.max("notice_id").alias("m")).scalar(), F.lit(0).cast("bigint"))
+    least = F.least(output.agg(F.min("person_id").alias("m")).scalar(), F.lit(1).cast("bigint"))
+    due = output.filter("due").select(
+        (last_id + F.col("person_id") - least + 1).alias("notice_id"), "person_id", "stage", run_clock(as_of).alias("sent_ts")
+    )
+    part, n = _write_counted(store, "sent_notices", due)
+    seq = store.publish(appended={"sent_notices": part}, replaced={"notice_history": history})
+    return JobResult(output, {"due": n}, seq)
+
+
 def seminar_cycle(
     store: SnapshotStore,
     inputs: dict[str, DataFrame],

@@ -21,6 +21,7 @@ from cohortflow.operators import history as hist_ops
 from cohortflow.operators import holds as holds_ops
 from cohortflow.operators import notices as notice_ops
 from cohortflow.operators import quality as quality_ops
+from cohortflow.operators import reminders as reminder_ops
 from cohortflow.operators import replay as replay_ops
 from cohortflow.operators import reports as report_ops
 from cohortflow.operators import requirements as req_ops
@@ -359,6 +360,19 @@ def render_seminar_notices(spark: SparkSession, location: str) -> DataFrame:
     ).output
 
 
+def notice_history(spark: SparkSession, location: str) -> DataFrame:
+    """Per open person, the notice stage last sent and whether the next is due; due ones are logged as sent."""
+    store = _store(spark, location, "notice-history")
+    store.attach({"sent_notices": table_path(location, "sent_notices")}, publish=False)
+    inputs = [_t(spark, location, name) for name in ("people", "templates", "notice_calendar")]
+    return jobs.log_due_notices(store, *inputs, AS_OF).output
+
+
+def notice_response(spark: SparkSession, location: str) -> DataFrame:
+    """Per notice stage and campus, how many notices were followed by an attended seminar before the next notice."""
+    return reminder_ops.notice_response(*[_t(spark, location, name) for name in ("sent_notices", "result_updates", "people")])
+
+
 def place_seminar_holds(spark: SparkSession, location: str) -> DataFrame:
     """From the cutoff, publish a seminar hold for each open person without one."""
     return jobs.place_seminar_holds(_store(spark, location, "place"), AS_OF, HOLD_CUTOFF).output

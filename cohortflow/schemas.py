@@ -45,6 +45,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("event_id", _L), ("ts", _TS), ("person_id", _L), ("req_code", _S), ("result_code", _S), ("source", _S)
     ),
     "templates": _struct(("id", _S), ("label", _S), ("text", _S), ("subject", _S)),
+    "notice_calendar": _struct(("start_ts", _TS), ("stage", _I)),
+    "sent_notices": _struct(("notice_id", _L), ("person_id", _L), ("stage", _I), ("sent_ts", _TS)),
 }
 
 APPOINTMENT_COLUMNS: list[str] = SCHEMAS["appointments"].fieldNames()

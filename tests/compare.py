@@ -11,7 +11,7 @@ import pandas as pd
 SQL_DIR = Path(__file__).resolve().parent.parent / "cohortflow" / "plans" / "sql"
 TABLES = (
     "people terms learner_history level_gpa transfer_institutions transfer_courses class_standing "
-    "appointments holds applications result_updates templates"
+    "appointments holds applications result_updates templates notice_calendar sent_notices"
 ).split()
 
 
@@ -35,8 +35,10 @@ def run_duckdb(sql: str, location: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
-    if isinstance(v, float) and v != v:
+    if v is pd.NaT or (isinstance(v, float) and v != v):
         return None
+    if isinstance(v, float):
+        return round(v, 9)  # sums of doubles depend on their order
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

@@ -12,6 +12,8 @@ from cohortflow.plans import jobs
 from cohortflow.plans.seeding import seed_rows
 from cohortflow.schemas import SCHEMAS
 from cohortflow.sources.snapshots import SnapshotStore
+from cohortflow.sources.tables import load_table, table_path
+from cohortflow.sources.workspace import work_dir
 from tests.tables import frame, history, terms
 
 AS_OF = dt.datetime(2024, 1, 15)
@@ -240,3 +242,14 @@ def test_an_emptied_table_stays_known_to_new_readers(spark, tmp_path):
     reader = SnapshotStore(spark, store.root)
     assert reader.has("holds")
     assert reader.read("holds", SCHEMAS["holds"]).count() == 0
+
+
+def test_due_notices_are_logged_once(spark, data_root):
+    location = f"{data_root}/sf0.001"
+    store = SnapshotStore(spark, work_dir(spark, "due-notices"), fresh=True)
+    store.attach({t: table_path(location, t) for t in ("appointments", "sent_notices")})
+    inputs = [load_table(spark, location, t) for t in ("people", "templates", "notice_calendar")]
+    first, second = (jobs.log_due_notices(store, *inputs, dt.datetime(2026, 1, 20)).counts["due"] for _ in range(2))
+    assert first > 0 and second == 0
+    ids = store.read("sent_notices").distinct().groupBy("notice_id").count()
+    assert ids.filter("count > 1").count() == 0

@@ -112,31 +112,34 @@ def mix_sources(
 
     The first result has a row for each stretch of a document that a slot takes:
     ``shard``, ``epoch`` (pass over the source), ``key``, ``from_word``,
-    ``n_words`` and ``doc_words`` (words of the whole document). The second has one row an input row: ``key``, ``size`` (words),
-    ``source_size``, ``target`` and ``taken`` (words in the mix, repeats counted).
+    ``n_words`` and ``doc_words`` (words of the whole document). The second has
+    one row an input row: ``key``, ``size`` (words), ``source_size``, ``target``
+    and ``taken`` (words in the mix, repeats counted).
     A source's taken words come within two blocks of its target, and no document
     is taken more than ``max_epochs`` times. Texts without words, NULL ones
-    included, are never taken. Repeated rows are documents of their own.
+    included, are never taken. Repeated rows are documents of their own. The mix
+    depends on the rows and the seed, not on how the input is split into files.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
     # Texts are read once; from here on only sizes move. Rows are numbered after
-    # the checkpoint, where every reader sees them in the same places.
+    # the checkpoint, where every reader sees them in the same places. The numbers
+    # tell repeated rows apart; the order is the keys', however the input is split.
     sized = documents.select(
         F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")
     ).checkpoint()
     sized = sized.withColumn("row", F.monotonically_increasing_id()).withColumn(
-        "part", F.pmod(F.xxhash64("row"), F.lit(STREAM_PARTS))
+        "part", F.pmod(F.xxhash64("key"), F.lit(STREAM_PARTS))
     )
     sources = source_targets(sized, weights, max_epochs).checkpoint()
 
-    # A document's place in its source's stream: parts end to end, rows in order within each.
+    # A document's place in its source's stream: parts end to end, keys in order within each.
     part_sizes = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     parts = part_sizes.withColumn(
         "begin", F.sum("part_size").over(Window.partitionBy("source").orderBy("part")) - F.col("part_size")
     ).join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     parts = parts.select(F.col("of").alias("source_of"), F.col("part").alias("part_of"), "begin", "source_no", "source_size", "target")
-    within = Window.partitionBy("source", "part").orderBy("row")
+    within = Window.partitionBy("source", "part").orderBy("key", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
     laid = (
         sized.withColumn("after", F.sum("size").over(within))
         .join(parts, F.col("source").eqNullSafe(F.col("source_of")) & (F.col("part") == F.col("part_of")))

@@ -41,9 +41,10 @@ def test_targets_and_shares(spark):
 
 
 def test_reruns_agree_and_texts_are_cut_at_words(spark):
-    docs = frame(spark).orderBy("doc_id").coalesce(1)
+    docs = frame(spark)
     mix, shares = mix_sources(docs, block_words=8)
-    again = {(r.doc_id, r.taken) for r in mix_sources(docs, block_words=8)[1].collect()}
+    split_otherwise = docs.orderBy(F.desc("text")).coalesce(1)
+    again = {(r.doc_id, r.taken) for r in mix_sources(split_otherwise, block_words=8)[1].collect()}
     assert again == {(r.doc_id, r.taken) for r in shares.collect()}
     texts = {d[0]: d[1] for d in documents()}
     taken = defaultdict(int)

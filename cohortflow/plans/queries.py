@@ -15,10 +15,12 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.operators import appeals as appeal_ops
 from cohortflow.operators import applications as app_ops
 from cohortflow.operators import eligibility as elig_ops
 from cohortflow.operators import history as hist_ops
 from cohortflow.operators import holds as holds_ops
+from cohortflow.operators import latency as latency_ops
 from cohortflow.operators import notices as notice_ops
 from cohortflow.operators import quality as quality_ops
 from cohortflow.operators import reminders as reminder_ops
@@ -333,6 +335,18 @@ def revoked_completions(spark: SparkSession, location: str) -> DataFrame:
     return firsts.join(final_done, "person_id", "left_anti").select("person_id", "event_id")
 
 
+def appeal_evidence(spark: SparkSession, location: str) -> DataFrame:
+    """For hold appeals: records suggesting that a seminar which counts as open was attended."""
+    appts, updates, holds = [_t(spark, location, name) for name in ("appointments", "result_updates", "holds")]
+    return appeal_ops.appeal_evidence(result_ops.apply_result_updates(appts, updates), updates, holds)
+
+
+def hold_release_latency(spark: SparkSession, location: str) -> DataFrame:
+    """Per day, the time from a person's completing event to the end of the batch that releases their hold."""
+    inputs = ("appointments", "holds", "result_updates", "stream_batches")
+    return latency_ops.hold_release_latency(*[_t(spark, location, name) for name in inputs])
+
+
 # -- notices -------------------------------------------------------------------
 def load_notice_templates(spark: SparkSession, location: str) -> DataFrame:
     """Load the notice templates with normalized line endings, stage and campus."""

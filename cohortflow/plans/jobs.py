@@ -25,6 +25,7 @@ from cohortflow.operators import holds as holds_ops
 from cohortflow.operators import notices as notice_ops
 from cohortflow.operators import reminders as reminder_ops
 from cohortflow.operators import requirements as req_ops
+from cohortflow.operators.replay import first_completion_events
 from cohortflow.operators.results import apply_result_updates as apply_updates
 from cohortflow.plans.seeding import check_keys, seed_rows
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
@@ -238,3 +239,60 @@ def seminar_cycle(
         )
     )
     return JobResult(out, {"appended": appended, "released": released, "retained": retained, "placed": placed}, seq)
+
+
+LAST_RUN = "_last-weekly-run"
+RUNS_SCHEMA = "run_ts timestamp_ntz, appended bigint, released bigint, placed bigint, holds_left bigint"
+
+
+def weekly_run(
+    store: SnapshotStore,
+    inputs: dict[str, DataFrame],
+    updates: DataFrame,
+    as_of: dt.datetime,
+    cutoff: dt.datetime,
+    policy: SeminarPolicy = DEFAULT_POLICY,
+) -> JobResult:
+    """Bring the store up to ``as_of``: replay the results since its last run, then seed, then place holds.
+
+    A hold goes if its owner was complete after any of these results, whatever
+    later ones say. Only history entered by ``as_of`` counts. All tables are
+    published at once, with the run's counts as a row of ``weekly_runs``. A run
+    that is not later than the last one changes nothing.
+    """
+    last = store.mark(LAST_RUN)
+    if last is not None and dt.datetime.fromisoformat(last) >= as_of:
+        return JobResult(store.read("weekly_runs", RUNS_SCHEMA), {}, store.version())
+    events = updates.filter(F.col("ts") <= run_clock(as_of))
+    if last is not None:
+        events = events.filter(F.col("ts") > run_clock(dt.datetime.fromisoformat(last)))
+    appts0 = store.read("appointments", APPTS_SCHEMA)
+    holds0 = store.read("holds", HOLDS_SCHEMA)
+
+    completed = first_completion_events(appts0, events, policy=policy)
+    keep, gone, released, retained = _split_sweep(store, holds_ops.release_sweep(holds0, completed, policy))
+    kept = store.spark.read.schema(HOLDS_SCHEMA).parquet(keep)
+    updated, _ = _write_counted(store, "appointments", apply_updates(appts0, events))
+    appts1 = store.read_part("appointments", updated, APPTS_SCHEMA)
+
+    entered = inputs["learner_history"].filter(F.col("activity_ts") <= run_clock(as_of))
+    tables = {**inputs, "learner_history": entered, "appointments": appts1}
+    check_keys(tables)
+    seeded, appended = _write_counted(store, "appointments", seed_rows(tables, as_of, policy))
+    appts2 = appts1.unionByName(store.read_part("appointments", seeded, APPTS_SCHEMA))
+
+    past_ids = holds0.select("hold_id").unionByName(_released_ids(store))
+    new = holds_ops.place_holds(kept, req_ops.outstanding_requirements(appts2, policy), as_of, cutoff, policy, past_ids)
+    new_holds, placed = _write_counted(store, "holds", holds_ops.as_hold_rows(new))
+
+    runs = store.spark.createDataFrame([(as_of, appended, released, placed, retained + placed)], RUNS_SCHEMA)
+    if store.has("weekly_runs"):
+        runs = store.read("weekly_runs", RUNS_SCHEMA).unionByName(runs)
+    report = store.write_part("weekly_runs", runs.coalesce(1))  # one row a run
+    seq = store.publish(
+        replaced={"appointments": [updated, seeded], "holds": [keep, new_holds], "weekly_runs": report},
+        appended={"released_holds": gone},
+        marks={LAST_RUN: as_of.isoformat()},
+    )
+    counts = {"appended": appended, "released": released, "placed": placed, "holds_left": retained + placed}
+    return JobResult(store.read("weekly_runs", RUNS_SCHEMA), counts, seq)

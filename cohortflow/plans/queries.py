@@ -9,6 +9,7 @@ return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from urllib.parse import urlparse
 
@@ -32,7 +33,7 @@ from cohortflow.operators.terms import active_terms as active_terms_op
 from cohortflow.plans import jobs
 from cohortflow.plans import seeding
 from cohortflow import streaming as streams
-from cohortflow.plans.config import AS_OF, HOLD_CUTOFF, NOTICE_STAGE_STARTS
+from cohortflow.plans.config import AS_OF, FIRST_RUN, HOLD_CUTOFF, NOTICE_STAGE_STARTS, WEEKLY_RUNS
 from cohortflow.policy import DEFAULT_POLICY
 from cohortflow.schemas import SCHEMAS
 from cohortflow.sources.snapshots import SnapshotStore
@@ -400,6 +401,16 @@ def seminar_cycle(spark: SparkSession, location: str) -> DataFrame:
     ).output
 
 
+def seminar_season(spark: SparkSession, location: str) -> DataFrame:
+    """Run the process week by week through a season on one store; the counts of each run."""
+    store = _store(spark, location, "season")
+    inputs, updates = _cohort_inputs(spark, location), _t(spark, location, "result_updates")
+    for week in range(WEEKLY_RUNS):
+        runs = jobs.weekly_run(store, inputs, updates, FIRST_RUN + dt.timedelta(weeks=week), HOLD_CUTOFF).output
+    store.merge_parts("released_holds", SCHEMAS["holds"])
+    return runs
+
+
 # -- streams -------------------------------------------------------------------
 def _stream_source(spark: SparkSession, location: str) -> DataFrame:
     """The result log as a stream: its folder, or, for a single local file, its parent filtered to it."""

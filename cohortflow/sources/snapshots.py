@@ -251,6 +251,12 @@ class SnapshotStore:
         self.publish(replaced={table: part})
         return part
 
+    def merge_parts(self, table: str, schema: T.StructType | None = None) -> str:
+        """Publish the same rows of ``table`` as one part, written in files of Spark's usual size."""
+        part = self.write_part(table, self.read(table, schema))
+        self.publish(replaced={table: part})
+        return part
+
     def put(self, table: str, df: DataFrame) -> DataFrame:
         """Replace ``table`` with ``df`` and publish it; returns the published snapshot."""
         part = self.write_part(table, df)

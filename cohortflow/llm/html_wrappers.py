@@ -4,8 +4,9 @@ A host's pages share a template. Its wrapper is a regular expression without
 alternatives over markup tokens, learned by aligning page after page: where
 page and wrapper differ, the odd elements become optional, runs of alike
 elements become repeated groups, and every text becomes a slot. The wrapper
-then tells which slots hold the article and which hold menus, adverts and the
-like, and each page's text is read from the article's slots.
+then tells which slots can hold the main text and which hold menus, adverts and
+the like. Each page's text is read from those slots: from the ones inside its
+articles, or from all where the page has no article.
 
 Wrappers are merged by the same alignment, so that each partition learns its
 own and a host's pages never gather in one task.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -207,27 +208,30 @@ def as_expression(wrapper: tuple[Node, ...]) -> str:
 
 
 def article_slots(wrapper: tuple[Node, ...]) -> list[str]:
-    """Paths of the slots that hold main text.
+    """Paths of the slots that can hold main text.
 
-    Where the host marks its articles, those are the slots inside them. Else
-    they are all slots but those beside the text, in the page's header, or
-    with nothing but links.
+    Those are the slots inside articles, and all others but those beside the
+    text, in the page's header, or with nothing but links.
     """
-    inside, loose = [], []
+    found = set()
 
     def walk(nodes: tuple[Node, ...], path: str, article: bool) -> None:
         for node in nodes:
             here = f"{path}/{node.label}" if node.label else path
             if node.label.startswith("#"):
-                if article:
-                    inside.append(here)
-                elif node.label == "#":
-                    loose.append(here)
+                if article or node.label == "#":
+                    found.add(here)
             elif not node.label.endswith("!") and (article or not node.label.endswith("^")):
                 walk(node.inside, here, article or node.label in ARTICLE)
 
     walk(wrapper, "", False)
-    return sorted(set(inside or loose))
+    return sorted(found)
+
+
+def main_texts(texts: list[tuple[str, str]], slots: Collection[str]) -> list[str]:
+    """A page's texts in ``slots``: those inside its articles, or all of them if no article has text."""
+    found = [(path, text) for path, text in texts if path in slots]
+    return [text for path, text in found if not ARTICLE.isdisjoint(path.split("/"))] or [text for _, text in found]
 
 
 def _load(text: str) -> tuple[Node, ...]:
@@ -287,7 +291,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", te
     @F.pandas_udf("string")
     def read(sources: pd.Series, slots: pd.Series) -> pd.Series:
         wanted = (frozenset(s) if s is not None else frozenset() for s in slots)
-        return pd.Series(["\n\n".join(t for path, t in read_page(s)[1] if path in want) for s, want in zip(sources, wanted)], dtype="str")
+        return pd.Series(["\n\n".join(main_texts(read_page(s)[1], want)) for s, want in zip(sources, wanted)], dtype="str")
 
     kept = [c for c in pages.columns if c != text]
     joined = pages.join(wrappers, page_host(F.col(url)) == F.col("_host"), "left")

@@ -41,5 +41,16 @@ def test_main_text(spark):
     assert {r.host for r in learn_wrappers(pages).collect()} == {"a.example", "deep.example", ""}
 
 
+def extracted(spark, *pages, url="http://a.example"):
+    rows = spark.createDataFrame([(n, url, html) for n, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_pages_without_article_keep_their_text_beside_pages_with_one(spark):
+    pages = ["<p>Top 1</p><article><p>New</p></article>", "<div class=content><p>Old</p></div>", "<article></article><p>Bare</p>"]
+    for url in ("http://a.example", None):
+        assert extracted(spark, *pages, url=url) == ["New", "Old", "Bare"]
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "url string, html string")).count() == 0

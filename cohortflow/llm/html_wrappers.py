@@ -41,6 +41,7 @@ FRAMES = frozenset("ul ol dl menu table select".split())  # that search does not
 
 ARTICLE = frozenset(("article", "main"))
 ASIDE = frozenset("aside button dialog fieldset footer form head menu nav select".split())
+WRAPS = frozenset(("fieldset", "form", "head"))  # of these, the ones that can hold a page's whole body
 # Words in class, id or role that mark an element as not part of the text.
 ASIDE_HINT = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notices?|alert|sidebar|menu|navigation|nav|navbar|"
@@ -48,6 +49,7 @@ ASIDE_HINT = re.compile(
     r"(?:$|[\s_-])",
     re.I,
 )
+COMMENTS_HINT = re.compile(r"(?:comments?|respond|disqus)(?:$|[_-])", re.I)
 HEADER_HINT = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 
 TOKEN = re.compile(
@@ -82,18 +84,52 @@ def _label(name: str, attributes: str) -> str:
     return name
 
 
-def read_page(html: str | None) -> tuple[tuple[Node, ...], list[tuple[str, str]]]:
-    """A page as a wrapper of its own, and its texts in order, each with its slot's path."""
+class Marked(NamedTuple):
+    """An element set beside the text or heading the page, and what lies in it."""
+
+    number: int
+    name: str
+    attributes: str
+    size: int  # of its text outside links
+    articles: int
+    mains: int
+
+
+def _is_layout(element: Marked, size: int, articles: int) -> bool:
+    """Whether a marked element of a page with so much text and so many articles only lays out the main text.
+
+    It does if it holds <main>, all articles and most of the text, or most of the text
+    without being named for what it holds: ``has-sidebar`` is layout, ``sidebar-left`` is not.
+    """
+    hints = " ".join(a or b or c for a, b, c in NAMING.findall(element.attributes)).split()
+    if any(COMMENTS_HINT.match(h) for h in hints):
+        return False
+    most = 2 * element.size > size
+    wraps = element.name in WRAPS or element.name not in ASIDE | {"header"}
+    named = any(ASIDE_HINT.match(h) or HEADER_HINT.match(h) for h in hints)
+    all_articles = 0 < articles == element.articles
+    return element.mains > 0 or (all_articles and (most or element.name in WRAPS)) or (most and wraps and not named)
+
+
+def read_page(html: str | None, layout: frozenset[int] | None = None) -> tuple[tuple[Node, ...], list[tuple[str, str]]]:
+    """A page as a wrapper of its own, and its texts in order, each with its slot's path.
+
+    ``layout`` has the numbers of elements whose marks do not count; the page tells if it is not given.
+    """
     stack: list[tuple[str, str, list[Node]]] = [("", "", [])]  # name, path, children
+    opened: list[Marked | None] = [None]  # for each on the stack, if marked: what came before it
+    marked: list[Marked] = []
+    number = size = articles = mains = 0
     texts: list[tuple[str, str]] = []
     parts: list[str] = []
     free, link = False, 0  # text outside links; open links
 
     def end_text() -> None:
-        nonlocal free
+        nonlocal free, size
         if text := " ".join("".join(parts).split()):
             slot = "#" if free else "#a"
             texts.append((f"{stack[-1][1]}/{slot}", text))
+            size += len(text) if free else 0
             stack[-1][2].append(Node(slot))
         parts.clear()
         free = False
@@ -101,6 +137,8 @@ def read_page(html: str | None) -> tuple[tuple[Node, ...], list[tuple[str, str]]
     def close(depth: int) -> None:
         while len(stack) > depth:
             name, path, children = stack.pop()
+            if before := opened.pop():
+                marked.append(before._replace(size=size - before.size, articles=articles - before.articles, mains=mains - before.mains))
             stack[-1][2].append(Node(path.rpartition("/")[2], fold(tuple(children))))
 
     for token in TOKEN.finditer(html or ""):
@@ -126,10 +164,17 @@ def read_page(html: str | None) -> tuple[tuple[Node, ...], list[tuple[str, str]]
                 if stack[i][0] in ENDS[name]:
                     close(i)
                     break
+            number += 1
             if name != "hr" and len(stack) < MAX_DEPTH:
-                stack.append((name, f"{stack[-1][1]}/{_label(name, token['attributes'])}", []))
+                label = name if layout and number in layout else _label(name, token["attributes"])
+                stack.append((name, f"{stack[-1][1]}/{label}", []))
+                opened.append(Marked(number, name, token["attributes"], size, articles, mains) if label != name else None)
+            articles += name in ARTICLE
+            mains += name == "main"
     end_text()
     close(1)
+    if layout is None and (found := frozenset(m.number for m in marked if _is_layout(m, size, articles))):
+        return read_page(html, found)
     return fold(tuple(stack[0][2])), texts
 
 

@@ -1,4 +1,4 @@
-from cohortflow.llm.html_wrappers import align, article_slots, as_expression, extract_main_text, learn_wrappers, read_page
+from cohortflow.llm.html_wrappers import align, article_slots, as_expression, extract_main_text, learn_wrappers, main_texts, read_page
 
 # Made-up pages.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p><p>no";</script></head><body>
@@ -52,5 +52,28 @@ def test_pages_without_article_keep_their_text_beside_pages_with_one(spark):
         assert extracted(spark, *pages, url=url) == ["New", "Old", "Bare"]
 
 
+def main(html):
+    nodes, texts = read_page(html)
+    return main_texts(texts, article_slots(nodes))
+
+
+def test_elements_that_lay_out_the_page_are_entered():
+    body = "<nav><p>Menu</p></nav>{}<div class=sidebar><p>Side</p></div><section id=comments><article>First!</article></section>"
+    article, plain = "<article><p>Long enough text</p><div class=ad>Buy</div></article>", "<div><p>Long enough text, longer than the rest</p></div>"
+    wraps = ["<div class='content-sidebar-wrap'>", "<div class='site has-sidebar'>", "<div class='site has-header'>"]
+    for wrap, end in [("<form>", "</form>"), *((w, "</div>") for w in wraps)]:
+        assert main(wrap + body.format(article) + end + "<footer>us</footer>")[0] == "Long enough text"
+        assert "Buy" not in main(wrap + body.format(article) + end)
+        assert main(wrap + body.format(plain) + end + "<footer>us</footer>") == ["Long enough text, longer than the rest"]
+
+
+def test_elements_beside_the_text_stay_out_however_long():
+    long = "Words and words. " * 20
+    assert main(f"<article>Short</article><section id=comments><article>{long}</article></section>") == ["Short"]
+    assert main(f"<div>Short</div><div class='comments-area'><article>{long}</article></div>") == ["Short"]
+    assert main(f"<article></article><div class=ad>{long}</div>") == []
+    assert main(f"<div>{long}</div><aside class=related><article>Card</article></aside>") == [long.strip()]
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "url string, html string")).count() == 0

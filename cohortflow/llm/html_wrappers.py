@@ -3,7 +3,8 @@
 A host's pages share a template. Its wrapper is a regular expression without
 alternatives over markup tokens, learned by aligning page after page: where
 page and wrapper differ, the odd elements become optional, runs of alike
-elements become repeated groups, and every text becomes a slot. The wrapper
+elements become repeated groups, and texts become slots. A text that stays the
+same on nearly all pages is a fixed part of the template and is left out. The wrapper
 then tells which slots can hold the main text and which hold menus, adverts and
 the like. Each page's text is read from those slots: from the ones inside its
 articles, or from all where the page has no article.
@@ -17,11 +18,12 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Collection, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html import unescape
 from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,9 @@ TOKEN = re.compile(
 )
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+TEMPLATE_PAGES = 3  # fewer pages do not tell a template's texts from a copied article
+TEMPLATE_SHARE = 0.9  # of a host's pages have a template's text; the others are error pages and the like
+LEAST_OWN = 0.25  # of a page's main text is its own, unless it is a copy
 MAX_DEPTH = 100  # elements nested deeper count as part of the one they lie in
 
 
@@ -273,15 +278,67 @@ def article_slots(wrapper: tuple[Node, ...]) -> list[str]:
     return sorted(found)
 
 
-def main_texts(texts: list[tuple[str, str]], slots: Collection[str]) -> list[str]:
-    """A page's texts in ``slots``: those inside its articles, or all of them if no article has text."""
+def text_token(path: str, text: str) -> int:
+    """A text at its place in the wrapper, as a signed 64-bit number."""
+    return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
+
+
+class Texts(NamedTuple):
+    """What a host's pages have in common: at each path, how many pages have text there and which texts all of those share."""
+
+    pages: int
+    shared: dict[str, tuple[int, frozenset[int]]]
+
+
+def page_texts(texts: list[tuple[str, str]]) -> Texts:
+    """The texts of one page that are not set beside the main text."""
+    found: dict[str, set[int]] = {}
+    for path, text in texts:
+        if "!" not in path:
+            found.setdefault(path, set()).add(text_token(path, text))
+    return Texts(int(bool(texts)), {path: (1, frozenset(tokens)) for path, tokens in found.items()})
+
+
+def common_texts(left: Texts, right: Texts) -> Texts:
+    """What the pages of both have in common."""
+    shared = dict(left.shared)
+    for path, (pages, tokens) in right.shared.items():
+        before = shared.get(path)
+        shared[path] = (before[0] + pages, before[1] & tokens) if before else (pages, tokens)
+    return Texts(left.pages + right.pages, shared)
+
+
+def fixed_texts(texts: Texts) -> list[int]:
+    """Tokens that belong to the template: nearly all pages have text at that path, and this one is always among it."""
+    if texts.pages < TEMPLATE_PAGES:
+        return []
+    return sorted(t for pages, tokens in texts.shared.values() if pages >= TEMPLATE_SHARE * texts.pages for t in tokens)
+
+
+def main_texts(texts: list[tuple[str, str]], slots: Collection[str], fixed: Collection[int] = ()) -> list[str]:
+    """A page's texts in ``slots`` without the template's ``fixed`` ones.
+
+    Those are the texts inside its articles, or all if no article has text. Where
+    hardly anything would be left, the host's pages are copies of each other, and
+    what they share is their main text.
+    """
     found = [(path, text) for path, text in texts if path in slots]
-    return [text for path, text in found if not ARTICLE.isdisjoint(path.split("/"))] or [text for _, text in found]
+    inside = [(path, text) for path, text in found if not ARTICLE.isdisjoint(path.split("/"))]
+    for part in (inside, found) if fixed else ():
+        own = [text for path, text in part if text_token(path, text) not in fixed]
+        if sum(map(len, own)) > LEAST_OWN * sum(len(text) for _, text in part):
+            return own
+    return [text for _, text in inside or found]
 
 
-def _load(text: str) -> tuple[Node, ...]:
+def _dump(wrapper: tuple[Node, ...], texts: Texts) -> str:
+    return json.dumps([wrapper, texts.pages, {path: [pages, sorted(tokens)] for path, (pages, tokens) in sorted(texts.shared.items())}])
+
+
+def _load(text: str) -> tuple[tuple[Node, ...], Texts]:
     node = lambda n: Node(n[0], tuple(map(node, n[1])), n[2], n[3])
-    return tuple(map(node, json.loads(text)))
+    nodes, pages, shared = json.loads(text)
+    return tuple(map(node, nodes)), Texts(pages, {path: (n, frozenset(tokens)) for path, (n, tokens) in shared.items()})
 
 
 def page_host(url: Column) -> Column:
@@ -290,34 +347,35 @@ def page_host(url: Column) -> Column:
 
 
 def learn_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row a host: ``host``, ``expression`` (its wrapper, readable) and ``slots`` (paths of its main text)."""
+    """One row a host: ``host``, ``expression`` (its wrapper, readable), ``slots`` (paths of its main text) and ``fixed`` (the template's own texts, as tokens)."""
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wrappers: dict[str, tuple[Node, ...]] = {}
+        wrappers: dict[str, tuple[tuple[Node, ...], Texts]] = {}
         for batch in batches:
-            for host, text in zip(batch["host"], batch["html"]):
-                page = read_page(text)[0]
-                wrappers[host] = align(wrappers.get(host, page), page)
-        yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]}, dtype="str")
-
-    def merge(group: pd.DataFrame) -> tuple[Node, ...]:
-        wrappers = [_load(w) for w in sorted(group["wrapper"])]
-        merged = wrappers[0]
-        for wrapper in wrappers[1:]:
-            merged = align(merged, wrapper)
-        return merged
+            for host, html_text in zip(batch["host"], batch["html"]):
+                nodes, texts = read_page(html_text)
+                page = nodes, page_texts(texts)
+                wrappers[host] = both(wrappers[host], page) if host in wrappers else page
+        yield pd.DataFrame({"host": list(wrappers), "wrapper": [_dump(*w) for w in wrappers.values()]}, dtype="str")
+
+    def both(left: tuple[tuple[Node, ...], Texts], right: tuple[tuple[Node, ...], Texts]) -> tuple[tuple[Node, ...], Texts]:
+        return align(left[0], right[0]), common_texts(left[1], right[1])
+
+    def merge(group: pd.DataFrame) -> tuple[tuple[Node, ...], Texts]:
+        return reduce(both, map(_load, sorted(group["wrapper"])))
 
     def merge_part(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(merge(group))]})
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [_dump(*merge(group))]})
 
     def finish(group: pd.DataFrame) -> pd.DataFrame:
-        merged = merge(group)
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "expression": [as_expression(merged)], "slots": [article_slots(merged)]})
+        nodes, texts = merge(group)
+        found = {"expression": as_expression(nodes), "slots": article_slots(nodes), "fixed": fixed_texts(texts)}
+        return pd.DataFrame({"host": [group["host"].iloc[0]]} | {name: [value] for name, value in found.items()})
 
     found = pages.select(page_host(F.col(url)).alias("host"), F.col(html).alias("html")).mapInPandas(learn, "host string, wrapper string")
     part = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_PARTS))
-    parts = found.distinct().groupBy("host", part).applyInPandas(merge_part, "host string, wrapper string")
-    return parts.groupBy("host").applyInPandas(finish, "host string, expression string, slots array<string>")
+    parts = found.groupBy("host", part).applyInPandas(merge_part, "host string, wrapper string")
+    return parts.groupBy("host").applyInPandas(finish, "host string, expression string, slots array<string>, fixed array<long>")
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", text: str = "text") -> DataFrame:
@@ -331,13 +389,13 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", te
     # Written out, the wrappers have a size that Spark knows when it plans the join.
     path = work_dir(spark, "wrappers")
     learn_wrappers(pages, url, html).write.parquet(path)
-    wrappers = spark.read.parquet(path).select(F.col("host").alias("_host"), F.col("slots").alias("_slots"))
+    wrappers = spark.read.parquet(path).select(F.col("host").alias("_host"), F.col("slots").alias("_slots"), F.col("fixed").alias("_fixed"))
 
     @F.pandas_udf("string")
-    def read(sources: pd.Series, slots: pd.Series) -> pd.Series:
-        wanted = (frozenset(s) if s is not None else frozenset() for s in slots)
-        return pd.Series(["\n\n".join(main_texts(read_page(s)[1], want)) for s, want in zip(sources, wanted)], dtype="str")
+    def read(sources: pd.Series, slots: pd.Series, fixed: pd.Series) -> pd.Series:
+        known = ([frozenset(x) if x is not None else frozenset() for x in column] for column in (slots, fixed))
+        return pd.Series(["\n\n".join(main_texts(read_page(s)[1], *wrapper)) for s, *wrapper in zip(sources, *known)], dtype="str")
 
     kept = [c for c in pages.columns if c != text]
     joined = pages.join(wrappers, page_host(F.col(url)) == F.col("_host"), "left")
-    return joined.select(*kept, read(F.col(html), F.col("_slots")).alias(text))
+    return joined.select(*kept, read(F.col(html), F.col("_slots"), F.col("_fixed")).alias(text))

@@ -75,5 +75,18 @@ def test_elements_beside_the_text_stay_out_however_long():
     assert main(f"<div>{long}</div><aside class=related><article>Card</article></aside>") == [long.strip()]
 
 
+def test_texts_that_all_pages_of_a_host_share_are_left_out(spark):
+    page = "<div><p>Read our new terms</p><p>Own text of page {0}</p><p>And more {0}</p></div><div>Made in town</div>"
+    pages = [page.format(n) for n in range(12)] + ["<p>Not found</p>"]
+    assert extracted(spark, *pages) == [f"Own text of page {n}\n\nAnd more {n}" for n in range(12)] + ["Not found"]
+    inside = [f"<main><p>Sign up</p><p>Own text {n}</p></main>" for n in range(3)]
+    assert extracted(spark, *inside) == [f"Own text {n}" for n in range(3)]
+
+
+def test_copies_on_one_host_keep_their_text(spark):
+    page = "<article><h1>Head</h1><p>The same article under several addresses</p></article><p>{}</p>"
+    assert set(extracted(spark, *map(page.format, range(4)))) == {"Head\n\nThe same article under several addresses"}
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "url string, html string")).count() == 0

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from functools import lru_cache, reduce
 from html import unescape
@@ -124,6 +125,7 @@ def read_page(html: str | None, layout: frozenset[int] | None = None) -> tuple[t
     stack: list[tuple[str, str, list[Node]]] = [("", "", [])]  # name, path, children
     opened: list[Marked | None] = [None]  # for each on the stack, if marked: what came before it
     marked: list[Marked] = []
+    deeper: Counter[str] = Counter()  # open elements that are nested too deep for the stack
     number = size = articles = mains = 0
     texts: list[tuple[str, str]] = []
     parts: list[str] = []
@@ -140,6 +142,8 @@ def read_page(html: str | None, layout: frozenset[int] | None = None) -> tuple[t
         free = False
 
     def close(depth: int) -> None:
+        if len(stack) > depth:
+            deeper.clear()
         while len(stack) > depth:
             name, path, children = stack.pop()
             if before := opened.pop():
@@ -159,6 +163,9 @@ def read_page(html: str | None, layout: frozenset[int] | None = None) -> tuple[t
         elif name in BLOCKS:
             end_text()
             if token["close"]:
+                if deeper[name]:
+                    deeper[name] -= 1
+                    continue
                 close(next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), len(stack)))
                 continue
             if stack[-1][0] == "p":
@@ -170,7 +177,9 @@ def read_page(html: str | None, layout: frozenset[int] | None = None) -> tuple[t
                     close(i)
                     break
             number += 1
-            if name != "hr" and len(stack) < MAX_DEPTH:
+            if name != "hr" and len(stack) >= MAX_DEPTH:
+                deeper[name] += 1
+            elif name != "hr":
                 label = name if layout and number in layout else _label(name, token["attributes"])
                 stack.append((name, f"{stack[-1][1]}/{label}", []))
                 opened.append(Marked(number, name, token["attributes"], size, articles, mains) if label != name else None)

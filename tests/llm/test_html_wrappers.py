@@ -88,5 +88,11 @@ def test_copies_on_one_host_keep_their_text(spark):
     assert set(extracted(spark, *map(page.format, range(4)))) == {"Head\n\nThe same article under several addresses"}
 
 
+def test_text_after_deeply_nested_elements_stays_in_the_article():
+    for depth in (50, 98, 99, 100, 500):
+        nest = "<div>" * depth + "deep" + "</div>" * depth
+        assert main(f"<div><article><div>{nest}<p>after</p></div><p>end</p></article></div><p>out</p>") == ["deep", "after", "end"]
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "url string, html string")).count() == 0

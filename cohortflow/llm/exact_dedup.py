@@ -78,8 +78,9 @@ def find_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     """One row an input row: ``key``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are equal if their bytes are; NULL counts as empty. Of equal texts the
-    row with the largest key stays. Rows that also share that key all count as
-    kept here; ``without_copies`` leaves one of them.
+    row with the largest key stays, one without a key only if none has one. Rows
+    that also share that key all count as kept here; ``without_copies`` leaves one
+    of them.
     """
     checkpoint_root(documents.sparkSession)
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -89,10 +90,12 @@ def find_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     repeated = repeated_fingerprints(digests.select("fingerprint"), digests.count())
 
     # Grouping on the text itself compares every byte; copies collapse before the shuffle.
-    suspects = digests.join(repeated, "fingerprint", "left_semi").select("key").distinct()
+    # Key and fingerprint together tell rows without a key apart.
+    row = F.xxhash64("key", "fingerprint").alias("row")
+    suspects = digests.join(repeated, "fingerprint", "left_semi").select(row).distinct()
     groups = (
-        documents.select(F.col(key).alias("key"), whole.alias("text"))
-        .join(suspects, "key", "left_semi")
+        documents.select(F.col(key).alias("key"), whole.alias("text"), F.xxhash64(key, F.xxhash64(whole)).alias("row"))
+        .join(suspects, "row", "left_semi")
         .groupBy("text")
         .agg(F.max("key").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .filter("group_size > 1")
@@ -102,13 +105,17 @@ def find_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
         F.col("key").alias(key),
         F.coalesce("keep_id", "key").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("key") == F.col("keep_id"), F.lit(True)).alias("kept"),
+        (F.col("group_size").isNull() | F.col("key").eqNullSafe(F.col("keep_id"))).alias("kept"),
         "text_sha256",
     )
 
 
 def without_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with one row for each different text, the one with the largest key."""
-    kept = find_copies(documents, key, text).filter("kept").select(key).distinct()
+    row = ["_digest", "_row"]  # the second spreads a text's copies over the tasks
+    kept = find_copies(documents, key, text).filter("kept").select(
+        F.col("text_sha256").alias("_digest"), F.xxhash64(key, "text_sha256").alias("_row")
+    )
+    marked = documents.withColumn("_digest", F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).withColumn("_row", F.xxhash64(key, "_digest"))
     # Rows left with the same key and text are repeats of one row.
-    return documents.join(kept, key, "left_semi").dropDuplicates([key, text])
+    return marked.join(kept.distinct(), row, "left_semi").dropDuplicates(row).drop(*row)

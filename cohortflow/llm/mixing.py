@@ -111,8 +111,8 @@ def mix_sources(
     """The mix of ``documents``, and each document's share of it.
 
     The first result has a row for each stretch of a document that a slot takes:
-    ``shard``, ``epoch`` (pass over the source), ``key``, ``from_word``,
-    ``n_words`` and ``doc_words`` (words of the whole document). The second has
+    ``shard``, ``epoch`` (pass over the source), ``document`` (a hash of key and
+    text), ``key``, ``from_word``, ``n_words`` and ``doc_words`` (words of the whole document). The second has
     one row an input row: ``key``, ``size`` (words), ``source_size``, ``target``
     and ``taken`` (words in the mix, repeats counted).
     A source's taken words come within two blocks of its target, and no document
@@ -126,10 +126,13 @@ def mix_sources(
     # the checkpoint, where every reader sees them in the same places. The numbers
     # tell repeated rows apart; the order is the keys', however the input is split.
     sized = documents.select(
-        F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")
+        F.col(key).alias("key"),
+        F.col(source).alias("source"),
+        word_count(F.col(text)).alias("size"),
+        F.xxhash64(key, text).alias("document"),
     ).checkpoint()
     sized = sized.withColumn("row", F.monotonically_increasing_id()).withColumn(
-        "part", F.pmod(F.xxhash64("key"), F.lit(STREAM_PARTS))
+        "part", F.pmod(F.when(F.col("key").isNull(), F.col("document")).otherwise(F.xxhash64("key")), F.lit(STREAM_PARTS))
     )
     sources = source_targets(sized, weights, max_epochs).checkpoint()
 
@@ -139,7 +142,7 @@ def mix_sources(
         "begin", F.sum("part_size").over(Window.partitionBy("source").orderBy("part")) - F.col("part_size")
     ).join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     parts = parts.select(F.col("of").alias("source_of"), F.col("part").alias("part_of"), "begin", "source_no", "source_size", "target")
-    within = Window.partitionBy("source", "part").orderBy("key", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "part").orderBy("key", "size", "document", "row").rowsBetween(Window.unboundedPreceding, 0)
     laid = (
         sized.withColumn("after", F.sum("size").over(within))
         .join(parts, F.col("source").eqNullSafe(F.col("source_of")) & (F.col("part") == F.col("part_of")))
@@ -151,7 +154,7 @@ def mix_sources(
         .withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
         .withColumn("low", F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0)))
         .withColumn("high", F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words)))
-        .select("source_no", "block", "row", "key", "size", "start", "low", "high")
+        .select("source_no", "block", "row", "key", "document", "size", "start", "low", "high")
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slots = _slots(sources, seed, block_words, shard_words, tasks)
@@ -164,6 +167,7 @@ def mix_sources(
             "shard",
             "epoch",
             "row",
+            "document",
             F.col("key").alias(key),
             (F.col("block") * block_words + F.col("low") - F.col("start")).alias("from_word"),
             "n_words",
@@ -182,9 +186,9 @@ def mixed_documents(documents: DataFrame, mix: DataFrame, key: str = "doc_id", t
 
     A document taken whole keeps its text unchanged. Otherwise the taken
     stretches follow each other in text order, with the white space before
-    each word. ``key`` should be unique; rows that share it are taken alike.
+    each word. Rows should differ in key or text; those that do not are taken alike.
     """
-    taken = mix.groupBy(key, "epoch").agg(
+    taken = mix.groupBy(F.col("document").alias("_document"), "epoch").agg(
         (F.sum("n_words") == F.max("doc_words")).alias("_whole"),
         F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("_stretches"),
     )
@@ -194,7 +198,8 @@ def mixed_documents(documents: DataFrame, mix: DataFrame, key: str = "doc_id", t
         lambda s: F.array_join(F.slice(F.col("_spaced"), (s["from_word"] + 1).cast("int"), s["n_words"].cast("int")), ""),
     )
     return (
-        documents.join(taken, key)
+        documents.withColumn("_document", F.xxhash64(key, text))
+        .join(taken, "_document")
         .withColumn("_spaced", F.when(~F.col("_whole"), spaced))
         .withColumn(text, F.when(F.col("_spaced").isNull(), F.col(text)).otherwise(F.array_join(cut, "")))
         .select(*documents.columns)

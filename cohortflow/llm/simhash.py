@@ -50,13 +50,15 @@ def text_fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def add_fingerprints(documents: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
-    """``key`` and its text's ``fingerprint`` as a signed long."""
+    """``key``, its text's ``fingerprint`` as a signed long, and ``row``, a hash of both columns."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(t, shingle) for t in texts], dtype="uint64").astype("int64")
 
-    return documents.select(F.col(key).alias("key"), fingerprint(F.col(text)).alias("fingerprint"))
+    return documents.select(
+        F.col(key).alias("key"), fingerprint(F.col(text)).alias("fingerprint"), F.xxhash64(key, text).alias("row")
+    )
 
 
 def bit_planes(lanes: np.ndarray) -> np.ndarray:
@@ -178,21 +180,31 @@ def link_fingerprints(nodes: DataFrame, radius: int, tile: int = TILE) -> DataFr
     return runs.mapInPandas(lambda batches: link_sorted(batches, radius), "a long, b long")
 
 
+def _labelled(documents: DataFrame, key: str, text: str, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``key`` and ``fingerprint``; each fingerprint's ``label``, shared by its group, and ``first`` row."""
+    checkpoint_root(documents.sparkSession)
+    printed = add_fingerprints(documents, key, text, shingle).checkpoint()
+    # Equal fingerprints are one node. Rows without a key come last.
+    first = F.min(F.struct(F.col("key").isNull().alias("keyless"), "key", "row")).alias("first")
+    nodes = printed.groupBy("fingerprint").agg(first).withColumn("node", F.col("fingerprint")).checkpoint()
+    groups = connected_components(link_fingerprints(nodes, radius))
+    labelled = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("label"), "first")
+    return printed, labelled
+
+
 def group_near_copies(
     documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2
 ) -> DataFrame:
     """One row an input row: ``key`` (an integer), ``fingerprint`` (16 hex digits), ``component_id``.
 
     ``component_id`` is the smallest key that links of at most ``radius``
-    differing bits lead to. Texts without words, NULL ones included, have
-    fingerprint zero and link like others.
+    differing bits lead to, NULL if none of these rows has a key. Texts without
+    words, NULL ones included, have fingerprint zero and link like others.
     """
-    checkpoint_root(documents.sparkSession)
-    printed = add_fingerprints(documents, key, text, shingle).checkpoint()
-    # Equal fingerprints are one node, named by the smallest key.
-    nodes = printed.groupBy("fingerprint").agg(F.min("key").cast("long").alias("node")).checkpoint()
-    groups = connected_components(link_fingerprints(nodes, radius))
-    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
+    printed, labelled = _labelled(documents, key, text, shingle, radius)
+    labelled = labelled.checkpoint()
+    names = labelled.groupBy("label").agg(F.min("first.key").cast("long").alias("component"))
+    named = labelled.join(names, "label").select("fingerprint", "component")
     return printed.join(named, "fingerprint").select(
         F.col("key").alias(key),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
@@ -204,5 +216,7 @@ def without_near_copies(
     documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2
 ) -> DataFrame:
     """``documents`` with one of each group of near copies, the one with the smallest key."""
-    kept = group_near_copies(documents, key, text, shingle, radius).filter(F.col(key) == F.col("component_id"))
-    return documents.join(kept.select(key).distinct(), key, "left_semi").dropDuplicates([key, text])
+    _, labelled = _labelled(documents, key, text, shingle, radius)
+    kept = labelled.groupBy("label").agg(F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
+    marked = documents.withColumn("_row", F.xxhash64(key, text))
+    return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row", key, text]).drop("_row")

@@ -7,15 +7,19 @@ one row a record (or piece of a record), with digests of what was produced.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.llm.alignment import align_documents, count_pairs, score_links
 from cohortflow.llm.exact_dedup import find_copies
 from cohortflow.llm.html_wrappers import extract_main_text
 from cohortflow.llm.language import identify_language, learn_profiles
+from cohortflow.llm.line_dedup import LineIndex
 from cohortflow.llm.mixing import mix_sources
 from cohortflow.llm.packing import pack_documents
+from cohortflow.llm.prefix_trie import build_trie, digest_ends
 from cohortflow.llm.quality import apply_quality_rules
 from cohortflow.llm.sharding import shuffle_into_shards, write_shards
 from cohortflow.llm.simhash import group_near_copies
@@ -24,6 +28,7 @@ from cohortflow.sources.tables import table_path
 from cohortflow.sources.workspace import work_dir
 
 SHARDS = 8
+NOTHING = sha256(b"").hexdigest()
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -31,8 +36,8 @@ def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def bpe_vocabulary() -> str:
-    """Rank file of the byte-level BPE, in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """File of the byte-level BPE, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def shard_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -106,3 +111,35 @@ def archive_pages(spark: SparkSession, location: str) -> DataFrame:
     return records.join(originals, F.col("refers_to") == F.col("original"), "left").select(
         "page_id", F.coalesce("stored", "shared").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
+
+
+def align_tokenizers(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = align_documents(_table(spark, location, "documents"), bpe_vocabulary(), pieces)
+    scores = ["n_links", "n_best", "count_sum"]
+    scored = aligned.join(score_links(aligned, count_pairs(aligned)), "row", "left").na.fill(0, scores)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", *scores, "groups_sha256")
+
+
+def drop_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of every document without the lines that earlier documents have.
+
+    The documents reach the index in two deliveries, as those of a growing corpus do.
+    """
+    documents = _table(spark, location, "documents")
+    index = LineIndex(spark, work_dir(spark, "lines"))
+    early = F.xxhash64("doc_id") < 0
+    index.add(documents.filter(early))
+    index.add(documents.filter(~early))
+    return index.drop_repeated(documents).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
+def summarize_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the trie of common beginnings, with a digest of the conversations that end at each."""
+    nodes, ends = build_trie(turns, conversations)
+    return nodes.join(digest_ends(ends), ["conv_id", "depth"], "left").na.fill({"ends_sha256": NOTHING}).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
+    )

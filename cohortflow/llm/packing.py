@@ -14,10 +14,8 @@ Sequences of each context are dealt in turn to steps, so that steps are alike.
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -26,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortflow.llm.tokens import load_byte_bpe
 from cohortflow.sources.workspace import checkpoint_root
 
 WINDOW = 1024
@@ -36,28 +35,14 @@ END = 0  # closes every document
 # Pieces of a length are ranked in so many parts at once; full windows are by far the most.
 REST_PARTS, FULL_PARTS = 64, 4096
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@cache
-def load_encoding(path: str):
-    """A byte-level BPE from a ``.tiktoken`` rank file; special tokens are ordinary text."""
-    import base64
-
-    import tiktoken
-
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def cut_documents(
     documents: DataFrame, vocabulary: str, key: str, text: str, window: int = WINDOW, with_ids: bool = False
 ) -> DataFrame:
     """Tokenize and cut: ``key``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` a piece, ``ids`` if asked for.
 
-    Ids are those of ``vocabulary``, a path that every executor can open, with
-    an end id after each document. NULL text is empty and so just the end id.
+    Ids are those of ``vocabulary``, a ``tokenizers`` file of a byte-level BPE at a
+    path that every executor can open, with an end id after each document.
+    Strings of special tokens become these tokens. NULL text is empty and so just the end id.
     """
     kind = documents.schema[key].dataType
     fields = [("start", T.LongType()), ("length", T.LongType()), ("ids_crc32", T.LongType()), ("doc_tokens", T.LongType())]
@@ -65,11 +50,11 @@ def cut_documents(
     schema = T.StructType([T.StructField("key", kind), *[T.StructField(n, t) for n, t in fields]])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(vocabulary)
+        tokenizer = load_byte_bpe(vocabulary, special=True)
         for batch in batches:
             rows = []
             for name, words in zip(batch["key"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(words or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(tokenizer.encode(words or ""), END).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((name, start, len(piece), crc32(piece.tobytes()), len(ids), piece.astype("i4"))[: len(schema)])

@@ -12,6 +12,7 @@ from tests.llm.samples import documents, frame, prose
 @pytest.fixture(scope="module")
 def packed(spark):
     rows = documents() + [(500, "<|endoftext|> don't\r\n  stop  ", None, None, 0), (501, "a" * 3000, None, None, 0)]
+    rows += [(502, "x" + " " * 400_000 + "y <|endoftext|>", None, None, 0)]
     return rows, pack_documents(frame(spark, rows), bpe_vocabulary(), with_ids=True).collect()
 
 
@@ -19,7 +20,6 @@ def test_ids_are_those_of_the_published_tokenizer(packed):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows, pieces = packed
     ids = defaultdict(list)
     for p in sorted(pieces, key=lambda p: p.start):

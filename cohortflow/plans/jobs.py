@@ -25,6 +25,7 @@ from cohortflow.operators import holds as holds_ops
 from cohortflow.operators import notices as notice_ops
 from cohortflow.operators import reminders as reminder_ops
 from cohortflow.operators import requirements as req_ops
+from cohortflow.operators import seats as seat_ops
 from cohortflow.operators.replay import first_completion_events
 from cohortflow.operators.results import apply_result_updates as apply_updates
 from cohortflow.plans.seeding import check_keys, seed_rows
@@ -62,12 +63,10 @@ def _split_sweep(store: SnapshotStore, swept: DataFrame) -> tuple[str, str, int,
     counted = swept.observe(
         obs, F.count_if(F.col("released")).alias("released"), F.count_if(~F.col("released")).alias("retained")
     )
-    part = f"sweep-{uuid.uuid4().hex[:16]}"
-    counted.write.mode("overwrite").partitionBy("released").parquet(f"{store.root}/hold_sweeps/{part}")
+    path = store.write_split("hold_sweeps", counted, "released")
     released, retained = int(obs.get.get("released", 0)), int(obs.get.get("retained", 0))
     empty = store.spark.createDataFrame([], HOLDS_SCHEMA)
-    keep = f"{store.root}/hold_sweeps/{part}/released=false"
-    gone = f"{store.root}/hold_sweeps/{part}/released=true"
+    keep, gone = f"{path}/released=false", f"{path}/released=true"
     if retained == 0:
         keep = f"{store.root}/holds/" + store.write_part("holds", empty)
     if released == 0:
@@ -194,6 +193,24 @@ def log_due_notices(
     return JobResult(output, {"due": n}, seq)
 
 
+SEATS_SCHEMA = "person_id bigint, campus int, req_code string, session_date date, from_time int, to_time int"
+
+
+def assign_seminar_seats(
+    store: SnapshotStore, people: DataFrame, as_of: dt.datetime, policy: SeminarPolicy = DEFAULT_POLICY
+) -> JobResult:
+    """Give seats in the coming sessions to people with open seminars; seats given by earlier runs stay."""
+    appts = store.read("appointments", APPTS_SCHEMA)
+    spark = store.spark
+    given = store.read("seminar_seats") if store.has("seminar_seats") else spark.createDataFrame([], SEATS_SCHEMA)
+    wanted = seat_ops.open_pairs(appts, people, policy).checkpoint()
+    sessions = seat_ops.coming_sessions(appts, people, as_of.date(), policy).checkpoint()
+    part, n = _write_counted(store, "seminar_seats", seat_ops.assign_seats(wanted, sessions, given, policy))
+    seq = store.publish(appended={"seminar_seats": part})
+    output = wanted.drop("campus").join(store.read("seminar_seats"), ["person_id", "req_code"], "left")
+    return JobResult(output.select("person_id", "req_code", "campus", "session_date", "from_time", "to_time"), {"seated": n}, seq)
+
+
 def seminar_cycle(
     store: SnapshotStore,
     inputs: dict[str, DataFrame],

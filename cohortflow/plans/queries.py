@@ -264,12 +264,12 @@ def attendance_distribution(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_open_people_by_campus(spark: SparkSession, location: str) -> DataFrame:
-    """Sketch-estimated open people per campus, for dashboards."""
+    """Open people per campus, for dashboards."""
     return report_ops.approx_open_people_by_campus(_t(spark, location, "appointments"), _t(spark, location, "people"))
 
 
 def approx_history_people_by_term(spark: SparkSession, location: str) -> DataFrame:
-    """Sketch-estimated people per latest term."""
+    """People per latest term."""
     return report_ops.approx_history_people_by_term(_t(spark, location, "learner_history"))
 
 
@@ -388,6 +388,11 @@ def notice_response(spark: SparkSession, location: str) -> DataFrame:
     return reminder_ops.notice_response(*[_t(spark, location, name) for name in ("sent_notices", "result_updates", "people")])
 
 
+def assign_seminar_seats(spark: SparkSession, location: str) -> DataFrame:
+    """Each person's open seminars with a seat in a coming session, as far as seats last."""
+    return jobs.assign_seminar_seats(_store(spark, location, "seats"), _t(spark, location, "people"), AS_OF).output
+
+
 def place_seminar_holds(spark: SparkSession, location: str) -> DataFrame:
     """From the cutoff, publish a seminar hold for each open person without one."""
     return jobs.place_seminar_holds(_store(spark, location, "place"), AS_OF, HOLD_CUTOFF).output
@@ -406,9 +411,10 @@ def seminar_season(spark: SparkSession, location: str) -> DataFrame:
     store = _store(spark, location, "season")
     inputs, updates = _cohort_inputs(spark, location), _t(spark, location, "result_updates")
     for week in range(WEEKLY_RUNS):
-        runs = jobs.weekly_run(store, inputs, updates, FIRST_RUN + dt.timedelta(weeks=week), HOLD_CUTOFF).output
+        jobs.weekly_run(store, inputs, updates, FIRST_RUN + dt.timedelta(weeks=week), HOLD_CUTOFF)
+        store.remove_old_snapshots()
     store.merge_parts("released_holds", SCHEMAS["holds"])
-    return runs
+    return store.read("weekly_runs")
 
 
 # -- streams -------------------------------------------------------------------

@@ -47,6 +47,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "templates": _struct(("id", _S), ("label", _S), ("text", _S), ("subject", _S)),
     "notice_calendar": _struct(("start_ts", _TS), ("stage", _I)),
     "sent_notices": _struct(("notice_id", _L), ("person_id", _L), ("stage", _I), ("sent_ts", _TS)),
+    "registrations": _struct(("person_id", _L), ("full_name", _S), ("birth_date", _DATE), ("email", _S), ("phone", _S)),
     "stream_batches": _struct(("batch_id", _L), ("last_event_id", _L), ("finished_ts", _TS)),
 }
 

@@ -18,37 +18,18 @@ system Spark does. It assumes a single writer per root.
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "bucket"
-_BUCKET_PART = re.compile(rf"of-(\d+)/{BUCKET}=(\d+)$")
-
-
-def person_bucket(key: str, buckets: int):
-    """The hash bucket of a key column, 0 to ``buckets - 1``."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _bucket_of(part: str) -> int | None:
-    m = _BUCKET_PART.search(part)
-    return int(m.group(2)) if m else None
-
-
 _MANIFEST_SCHEMA = T.StructType(
     [T.StructField("table", T.StringType(), False), T.StructField("part", T.StringType(), False)]
 )
 
 
-def _batch_mark(stream: str) -> str:
-    return f"_batch-{stream}"
-
-
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         """Open the store under ``root``; ``fresh=True`` declares a new, empty root.
@@ -59,6 +40,8 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cached: tuple[int, dict[str, list[str]]] | None = (0, {}) if fresh else None
+        self._own: set[str] = set()  # folders that this instance made and may remove
+        self._published: list[tuple[int, set[str]]] = []  # its manifests and the folders they name
 
     # -- reading -------------------------------------------------------------
     def _manifest(self) -> tuple[int, dict[str, list[str]]]:
@@ -134,82 +117,36 @@ class SnapshotStore:
         """
         part = part or f"part-{uuid.uuid4().hex[:16]}"
         df.write.mode("overwrite").parquet(f"{self.root}/{table}/{part}")
+        self._own.add(f"{self.root}/{table}/{part}")
         return part
 
+    def write_split(self, table: str, df: DataFrame, column: str) -> str:
+        """Write ``df`` as one part split by the values of ``column``; returns the part's path."""
+        path = f"{self.root}/{table}/part-{uuid.uuid4().hex[:16]}"
+        df.write.mode("overwrite").partitionBy(column).parquet(path)
+        self._own.add(path)
+        return path
+
     def read_part(self, table: str, part: str, schema: T.StructType | None = None) -> DataFrame:
         """Read one written part, published or not (for example, the rows a run appended)."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.part_path(table, part))
 
-    def last_batch(self, stream: str) -> int:
-        """The last batch of ``stream`` that the newest manifest records, or -1."""
-        mark = self.mark(_batch_mark(stream))
-        return int(mark) if mark is not None else -1
-
     def mark(self, name: str) -> str | None:
         """A small named value recorded in the newest manifest (see ``publish(marks=...)``)."""
         values = self.tables().get(name)
         return values[0] if values else None
 
-    # -- person buckets --------------------------------------------------------
-    def bucket_count(self, table: str) -> int | None:
-        """How many hash buckets ``table`` is split into; None if any of its parts is not a bucket of them."""
-        found = [_BUCKET_PART.search(p) for p in self.tables().get(table, [])]
-        counts = {int(m.group(1)) if m else None for m in found}
-        return counts.pop() if len(counts) == 1 else None
-
-    def write_bucketed(self, table: str, df: DataFrame, buckets: int, write_id: str, key: str = "person_id") -> dict[int, str]:
-        """Write ``df`` split into ``buckets`` hash buckets of ``key``; returns {bucket: part} written.
-
-        A stream keeps its state this way so that a batch rewrites only the
-        buckets its events touch. Naming the write after the batch makes a
-        retried batch overwrite its own attempt. Spark splits a bucket of more
-        than its advisory partition size over several tasks and files, and
-        gives small buckets to one task.
-        """
-        obs = Observation(f"{table}_{write_id}_{uuid.uuid4().hex[:8]}")
-        counted = (
-            df.withColumn(BUCKET, person_bucket(key, buckets))
-            .hint("rebalance", BUCKET)
-            .observe(obs, F.collect_set(BUCKET).alias("written"))
-        )
-        folder = f"{write_id}/of-{buckets}"
-        counted.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{table}/{folder}")
-        written = obs.get.get("written") or []
-        return {int(b): f"{folder}/{BUCKET}={int(b)}" for b in written}
-
-    def read_parts(self, table: str, parts: Iterable[str], schema: T.StructType) -> DataFrame:
-        """The rows of the given parts of ``table``, published or not (empty when there are none)."""
-        paths = [self.part_path(table, p) for p in parts]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def read_buckets(self, table: str, buckets: Iterable[int], schema: T.StructType) -> DataFrame:
-        """The rows of ``table`` in the given buckets (empty when none of them holds rows)."""
-        wanted = set(buckets)
-        paths = [self.part_path(table, p) for p in self.tables().get(table, []) if _bucket_of(p) in wanted]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def publish(
         self,
         appended: Mapping[str, str | list[str]] | None = None,
         replaced: Mapping[str, str | list[str]] | None = None,
         base: Mapping[str, list[str]] | None = None,
-        batch: tuple[str, int] | None = None,
-        buckets: Mapping[str, tuple[Iterable[int], Mapping[int, str]]] | None = None,
         marks: Mapping[str, str] | None = None,
     ) -> int:
         """Publish a new manifest: ``base`` (default: current) plus the given parts.
 
-        ``buckets`` maps a bucketed table to (buckets rewritten, {bucket: new
-        part}): parts of rewritten buckets are replaced, a bucket left without
-        rows disappears, other buckets keep their parts. ``batch`` records the
-        stream and its batch whose writes this manifest makes visible, so a
-        re-delivered batch can be recognized and skipped; ``marks`` records
-        other small values.
+        ``marks`` records small named values with it.
         """
         seq, current = self._manifest()
         parts = {k: list(v) for k, v in (current if base is None else base).items()}
@@ -218,12 +155,6 @@ class SnapshotStore:
             parts.setdefault(table, []).extend(as_list(part))
         for table, part in (replaced or {}).items():
             parts[table] = as_list(part)
-        for table, (rewritten, written) in (buckets or {}).items():
-            gone = set(rewritten)
-            kept = [p for p in parts.get(table, []) if _bucket_of(p) not in gone]
-            parts[table] = kept + [written[b] for b in sorted(written)]
-        if batch is not None:
-            parts[_batch_mark(batch[0])] = [str(batch[1])]
         for name, value in (marks or {}).items():
             parts[name] = [str(value)]
         # A table without parts is recorded with an empty part name so it stays known (and empty).
@@ -236,8 +167,32 @@ class SnapshotStore:
             .json(f"{self.root}/manifests/seq={new_seq}")
         )
         self._cached = (new_seq, parts)
+        self._published.append((new_seq, {self.part_path(t, p) for t, ps in parts.items() for p in ps}))
         return new_seq
 
+    def remove_old_snapshots(self, keep: int = 3) -> int:
+        """Remove what only older snapshots than the last ``keep`` need; returns the number of folders removed.
+
+        Only folders that this instance wrote itself go, so tables that came from
+        elsewhere and other runs' parts stay. Readers of the last snapshots see no change.
+        """
+        if keep < 1:
+            raise ValueError("the current snapshot must stay")
+        old, kept = self._published[:-keep], self._published[-keep:]
+        needed = {path for _, paths in kept for path in paths}
+        listed = {path for _, paths in old for path in paths}
+        within = lambda folder, paths: any(p == folder or p.startswith(f"{folder}/") for p in paths)
+        # A part that no snapshot lists yet may be about to be published.
+        gone = {folder for folder in self._own if within(folder, listed) and not within(folder, needed)}
+        manifests = {f"{self.root}/manifests/seq={seq}" for seq, _ in old}
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for folder in sorted(gone | manifests):
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+        self._own -= gone
+        self._published = kept
+        return len(gone)
+
     def append_rows(self, table: str, rows: DataFrame) -> str:
         """Append ``rows`` to ``table`` as a new part and publish it; returns the part."""
         part = self.write_part(table, rows)

@@ -1,4 +1,11 @@
-"""Streaming deduplication, appointment state and hold release from the result log."""
+"""Streaming deduplication, appointment state and hold release from the result log.
+
+What a stream has to remember between batches is in Spark's own keyed state: the
+events seen, or the newest result of each person and code. Each batch then
+publishes whole snapshots of the tables it changes, in one manifest. Its part of
+the stream's output is named after the batch, so a batch that Spark repeats after
+a failure is recognized and changes nothing.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +13,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
-from cohortflow.functions import ntz_literal
 from cohortflow.operators.replay import first_completion_events
 from cohortflow.operators.results import BY_ARRIVAL, BY_TIME, apply_results, latest_results
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
 from cohortflow.schemas import SCHEMAS
-from cohortflow.sources.snapshots import SnapshotStore, person_bucket
+from cohortflow.sources.snapshots import SnapshotStore
 
 EVENT_SCHEMA = SCHEMAS["result_updates"]
 EVENT_COLUMNS = EVENT_SCHEMA.fieldNames()
 APPTS_SCHEMA = SCHEMAS["appointments"]
 HOLDS_SCHEMA = SCHEMAS["holds"]
-LATEST_COLUMNS = ["person_id", "req_code", "event_id", "ts", "result_code"]
 STREAM_ID = "sql.streaming.queryId"  # Spark sets it while a batch runs; a checkpoint keeps it
 RELEASE_DDL = "hold_id bigint, person_id bigint, event_id bigint"
 EVENT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
@@ -40,8 +44,8 @@ def read_result_stream(
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+           processing_time: str | None, output_mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -49,9 +53,10 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _stream_of(batch: DataFrame) -> str:
-    """The id of the stream that runs ``batch``, the same after every restart from its checkpoint."""
-    return batch.sparkSession.sparkContext.getLocalProperty(STREAM_ID) or "batch"
+def _part_of(batch: DataFrame, batch_id: int) -> str:
+    """The name of what a batch writes: its stream's id, the same after every restart from its checkpoint, and its own."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty(STREAM_ID) or "batch"
+    return f"{stream}-{batch_id}"
 
 
 def _ensure(store: SnapshotStore, tables: dict[str, str]) -> None:
@@ -65,206 +70,85 @@ def _ensure(store: SnapshotStore, tables: dict[str, str]) -> None:
 
 
 # -- deduplication ---------------------------------------------------------------
-def dedupe_batch(store: SnapshotStore) -> Callable[[DataFrame, int], None]:
-    """Batch handler: append events whose id has not been written before.
-
-    A re-delivered copy is identical to its original, change time included, so
-    only written events inside the batch's time range can match. That range
-    filter reaches the Parquet reader, and because every part is written
-    sorted by time, row-group statistics skip the rest of the history: a batch
-    reads the few parts that overlap it instead of every event ever seen.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stream = _stream_of(batch)
-        if store.last_batch(stream) >= batch_id:
-            return
-        # Read twice below (time range, then events): keep it for the batch.
-        fresh = batch.dropDuplicates(["event_id"]).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            lo, hi = fresh.agg(F.min("ts"), F.max("ts")).first()
-            seen = (
-                store.read("events", EVENT_SCHEMA)
-                .filter(F.col("ts").between(ntz_literal(lo), ntz_literal(hi)) if lo is not None else F.lit(False))
-                .select("event_id")
-            )
-            unseen = fresh.join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS).sortWithinPartitions("ts")
-            part = store.write_part("events", unseen, part=f"{stream}-{batch_id}")
-            store.publish(appended={"events": part}, batch=(stream, batch_id))
-        finally:
-            fresh.unpersist()
-
-    return handle
-
-
 def dedupe_result_stream(
     stream: DataFrame, store: SnapshotStore, checkpoint: str, available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Pass every event on exactly once into the store's ``events`` table."""
-    _ensure(store, {"events": EVENT_DDL})
-    return _start(stream, dedupe_batch(store), checkpoint, available_now, processing_time)
-
-
-# -- bucketed stream state -----------------------------------------------------------
-# The stateful streams keep their tables split into hash buckets of person_id,
-# so a batch reads and rewrites only the buckets its events touch.
-ROWS_PER_BUCKET = 2_000_000
-LATEST_SCHEMA = T.StructType([
-    T.StructField("person_id", T.LongType()), T.StructField("req_code", T.StringType()),
-    T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("result_code", T.StringType()),
-])
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        part = _part_of(batch, batch_id)
+        if part not in store.tables()["events"]:
+            store.publish(appended={"events": store.write_part("events", batch.select(*EVENT_COLUMNS), part)})
 
-class _State:
-    """The state tables of a stream, as far as one batch needs them.
-
-    Usually these are the buckets that the batch's events touch. The tables are
-    read whole and split into buckets anew if any of them has rows outside
-    buckets, as after a batch job wrote to it, or if ``state_buckets`` asks for
-    another number of buckets. Without ``state_buckets`` the number then follows
-    from the rows of the largest table.
-    """
-
-    def __init__(self, store: SnapshotStore, events: DataFrame, schemas: dict[str, T.StructType], state_buckets: int | None):
-        self.store, self.schemas = store, schemas
-        counts = {store.bucket_count(t) for t in schemas if store.tables().get(t)}
-        n = counts.pop() if len(counts) == 1 else None
-        self.bucketed = n is not None and state_buckets in (None, n)
-        if self.bucketed:
-            # At most ``n`` bucket numbers reach the Spark driver.
-            rows = events.select(person_bucket("person_id", n).alias("b")).distinct().collect()
-            self.n, self.touched = n, {int(r["b"]) for r in rows}
-        else:
-            self.n = state_buckets or 1 + max(self.read(t).count() for t in schemas) // ROWS_PER_BUCKET
-            self.touched = set(range(self.n))
-
-    def read(self, table: str) -> DataFrame:
-        """The rows of ``table`` that the batch works on; none if the store lacks it."""
-        if self.bucketed:
-            return self.store.read_buckets(table, self.touched, self.schemas[table])
-        if not self.store.has(table):
-            return self.store.spark.createDataFrame([], self.schemas[table])
-        return self.store.read(table, self.schemas[table])
-
-    def publish(self, written: dict[str, dict[int, str]], batch: tuple[str, int], **extra) -> None:
-        if self.bucketed:
-            self.store.publish(buckets={t: (self.touched, parts) for t, parts in written.items()}, batch=batch, **extra)
-        else:
-            replaced = {t: [parts[b] for b in sorted(parts)] for t, parts in written.items()}
-            self.store.publish(replaced=replaced, batch=batch, **extra)
+    _ensure(store, {"events": EVENT_DDL})
+    return _start(stream.dropDuplicates(["event_id"]), handle, checkpoint, available_now, processing_time)
 
 
 # -- appointment state -------------------------------------------------------------
-def appointment_state_batch(store: SnapshotStore, state_buckets: int | None = None) -> Callable[[DataFrame, int], None]:
-    """Batch handler: merge the batch into the last change per pair; update the touched appointments.
+def stream_appointment_state(
+    stream: DataFrame, store: SnapshotStore, checkpoint: str, available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep ``appointments`` current from the stream; it starts as ``base_appointments`` if the store lacks it.
 
-    The newest change by (ts, event_id) wins, so a late event older than one
-    already applied changes nothing and a repeated event is harmless. Only the
-    person buckets the batch touches are read and rewritten.
+    The newest change by (ts, event_id) of each person and code is a running
+    aggregate of the stream. A batch gets the ones that had events; an event
+    older than one already applied leaves it as it was.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stream = _stream_of(batch)
-        if store.last_batch(stream) >= batch_id:
-            return
-        if batch.isEmpty():
-            store.publish(batch=(stream, batch_id))
-            return
-        state = _State(store, batch, {"latest_results": LATEST_SCHEMA, "appointments": APPTS_SCHEMA}, state_buckets)
-        wid = f"{stream}-{batch_id}"
-        previous = state.read("latest_results")
-        merged = latest_results(batch.select(*LATEST_COLUMNS).unionByName(previous), BY_TIME).select(*LATEST_COLUMNS)
-        latest_parts = store.write_bucketed("latest_results", merged, state.n, wid)
-        latest = store.read_parts("latest_results", latest_parts.values(), LATEST_SCHEMA)
-        appts = apply_results(state.read("appointments"), latest)
-        appts_parts = store.write_bucketed("appointments", appts, state.n, wid)
-        state.publish({"latest_results": latest_parts, "appointments": appts_parts}, (stream, batch_id))
-
-    return handle
-
+    def handle(latest: DataFrame, batch_id: int) -> None:
+        part = _part_of(latest, batch_id)
+        if part not in store.tables()["appointments"]:
+            updated = apply_results(store.read("appointments", APPTS_SCHEMA), latest)
+            store.publish(replaced={"appointments": store.write_part("appointments", updated, part)})
 
-def stream_appointment_state(
-    stream: DataFrame, store: SnapshotStore, checkpoint: str, available_now: bool = False,
-    processing_time: str | None = None, state_buckets: int | None = None,
-) -> StreamingQuery:
-    """Keep ``appointments`` current from the stream; it starts as ``base_appointments`` if the store lacks it."""
     if not store.has("appointments"):
         base = [store.part_path("base_appointments", p) for p in store.tables()["base_appointments"]]
         store.publish(replaced={"appointments": base})
-    return _start(stream, appointment_state_batch(store, state_buckets), checkpoint, available_now, processing_time)
+    return _start(latest_results(stream, BY_TIME), handle, checkpoint, available_now, processing_time, "update")
 
 
 # -- hold release ------------------------------------------------------------------
 def hold_release_batch(
-    store: SnapshotStore,
-    policy: SeminarPolicy = DEFAULT_POLICY,
-    buckets: int | None = None,
-    state_buckets: int | None = None,
+    store: SnapshotStore, policy: SeminarPolicy = DEFAULT_POLICY, buckets: int | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """Batch handler: replay the batch's new events in arrival order, releasing holds as people complete.
-
-    Events already applied (an id not above the last applied id of their
-    person and code) are dropped first, so a re-delivered event counts once.
-    The first batch with new events sweeps everyone, releasing people complete
-    before the log started, and so does the first one after a batch job changed
-    appointments or holds. Between them only people with new events can become
-    complete, so a batch reads and rewrites only the buckets it touches.
+    """Batch handler: replay new events in arrival order, releasing holds as people complete.
+
+    The batch's first event also releases everyone who is complete already: people
+    complete before the log started, and those whom a batch job completed since.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stream = _stream_of(batch)
-        if store.last_batch(stream) >= batch_id:
-            return
-        fresh = batch.dropDuplicates(["event_id"]).persist(StorageLevel.MEMORY_AND_DISK)
-        state = _State(
-            store, fresh, {"appointments": APPTS_SCHEMA, "holds": HOLDS_SCHEMA, "applied_events": LATEST_SCHEMA}, state_buckets
-        )
-        done = state.read("applied_events").select("person_id", "req_code", F.col("event_id").alias("_done"))
-        new = (
-            fresh.join(done, ["person_id", "req_code"], "left")
-            .filter(F.col("_done").isNull() | (F.col("event_id") > F.col("_done")))
-            .select(*EVENT_COLUMNS)
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        part = _part_of(batch, batch_id)
+        events = batch.select(*EVENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if new.isEmpty():  # the sweep that may be due waits for an event that can release
-                store.publish(batch=(stream, batch_id))
-            else:
-                _release_batch(state, new, (stream, batch_id), policy, buckets)
+            if part not in store.tables()["hold_releases"] and not events.isEmpty():
+                _release_batch(store, events, part, policy, buckets)
         finally:
-            new.unpersist()
-            fresh.unpersist()
+            events.unpersist()
 
     return handle
 
 
-def _release_batch(state: _State, events: DataFrame, batch: tuple[str, int], policy: SeminarPolicy, buckets: int | None) -> None:
-    """Replay new events; write and publish released and retained holds and the new state."""
-    store, wid = state.store, f"{batch[0]}-{batch[1]}"
-    appts, holds = state.read("appointments"), state.read("holds")
+def _release_batch(store: SnapshotStore, events: DataFrame, part: str, policy: SeminarPolicy, buckets: int | None) -> None:
+    """Write and publish the released holds, the ones left, and the appointments after ``events``."""
+    appts, holds = store.read("appointments", APPTS_SCHEMA), store.read("holds", HOLDS_SCHEMA)
     firsts = first_completion_events(appts, events, BY_ARRIVAL, policy, buckets, deduplicated=True)
     released = (
         holds.filter(F.col("hold_code") == policy.seminar_hold)
         .join(firsts, "person_id", "inner")
         .select("hold_id", "person_id", "event_id")
     )
-    released_part = store.write_part("hold_releases", released, part=wid)
-    gone = store.read_part("hold_releases", released_part).select("hold_id")
-    seen = latest_results(
-        events.select(*LATEST_COLUMNS).unionByName(state.read("applied_events")), BY_ARRIVAL
-    ).select(*LATEST_COLUMNS)
-    state.publish(
-        {
-            "holds": store.write_bucketed("holds", holds.join(gone, "hold_id", "left_anti"), state.n, wid),
-            "appointments": store.write_bucketed(
-                "appointments", apply_results(appts, latest_results(events, BY_ARRIVAL)), state.n, wid
-            ),
-            "applied_events": store.write_bucketed("applied_events", seen, state.n, wid),
+    store.write_part("hold_releases", released, part)
+    gone = store.read_part("hold_releases", part).select("hold_id")
+    updated = apply_results(appts, latest_results(events, BY_ARRIVAL))
+    store.publish(
+        replaced={
+            "holds": store.write_part("holds", holds.join(gone, "hold_id", "left_anti"), part),
+            "appointments": store.write_part("appointments", updated, part),
         },
-        batch,
-        appended={"hold_releases": released_part},
+        appended={"hold_releases": part},
     )
 
 
@@ -281,13 +165,14 @@ def stream_hold_releases(
     available_now: bool = False,
     processing_time: str | None = None,
     buckets: int | None = None,
-    state_buckets: int | None = None,
 ) -> StreamingQuery:
     """Release seminar holds continuously; the store must hold ``appointments`` and ``holds``.
 
     Released holds are appended, with their releasing event, to
-    ``hold_releases``. Batch jobs and other streams may use the same store.
+    ``hold_releases``. Re-delivered events count once. Batch jobs and other
+    streams may use the same store. As every batch writes appointments and holds
+    anew, the trigger should be minutes rather than seconds apart on large tables.
     """
     prepare_hold_release(store)
-    return _start(stream, hold_release_batch(store, policy, buckets, state_buckets), checkpoint, available_now,
-                  processing_time)
+    new_events = stream.dropDuplicates(["event_id"])
+    return _start(new_events, hold_release_batch(store, policy, buckets), checkpoint, available_now, processing_time)

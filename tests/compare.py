@@ -11,7 +11,7 @@ import pandas as pd
 SQL_DIR = Path(__file__).resolve().parent.parent / "cohortflow" / "plans" / "sql"
 TABLES = (
     "people terms learner_history level_gpa transfer_institutions transfer_courses class_standing "
-    "appointments holds applications result_updates templates notice_calendar sent_notices stream_batches"
+    "appointments holds applications result_updates templates notice_calendar sent_notices stream_batches registrations"
 ).split()
 
 

@@ -119,3 +119,24 @@ def write_random_tables(folder: str, seed: int, people: int = 60) -> None:
                   "text": "Dear <<1>>,\r\nplease attend:\n<<2>>\r\n<<3>> & $1"} for s in range(1, 5) for c in range(2, 6)]
     templates += [{"id": "seminar_notice_draft"}, {"id": "advising_camp_2", "text": "x\r\ny", "label": "A"}]
     _write(folder, "templates", templates)
+    stages = [(dt.datetime(2025, 8, 20), 1), (dt.datetime(2025, 9, 8), 2), (dt.datetime(2025, 9, 20), 3), (dt.datetime(2027, 1, 1), 4)]
+    _write(folder, "notice_calendar", [{"start_ts": ts, "stage": stage} for ts, stage in stages])
+    # Notices at the same moment, before the season and the log, at events' own times, and of no stage.
+    sent = [{"notice_id": n, "person_id": pick(ids + [999]), "stage": pick([1, 2, 3, 4, None]),
+             "sent_ts": base + dt.timedelta(hours=rng.randint(-400, 400))} for n in range(people * 3)]
+    sent.sort(key=lambda r: r["sent_ts"])
+    sent = [r | {"notice_id": n} for n, r in enumerate(sent)]
+    _write(folder, "sent_notices", sent + [dict(r) for r in sent if rng.random() < 0.05])
+    # Batches that broke off, one that ends with the very event, and events after the last batch.
+    batches, last = [], 10_000
+    while last < eid - 60:
+        last = pick([last + rng.randint(1, 40), min(e["event_id"] for e in log if e["event_id"] > last)])
+        batches.append({"batch_id": len(batches), "last_event_id": last,
+                        "finished_ts": None if rng.random() < 0.2 else base + dt.timedelta(hours=last - 10_000 + rng.randint(-5, 5))})
+    _write(folder, "stream_batches", batches)
+    # Typing variants of a few names, shared contacts, fillers and gaps.
+    names = ["Ana Lee", "ana  lee", "Ann Lee", "Anna Leigh", "Bo Li", "B\u00f6 Li", "Li", None, "", "\u00a0"]
+    registered = [{"person_id": p, "full_name": pick(names), "birth_date": pick([dt.date(2007, 1, 2), dt.date(2007, 1, 3), None]),
+                   "email": pick([f"p{p // 3}@example.org", f" P{p // 3}@Example.org", "none@example.org", "", None]),
+                   "phone": pick([f"555-01{p // 4:02}", f"(555) 01{p // 4:02}", "000-000-0000", "x", None])} for p in ids]
+    _write(folder, "registrations", registered)

@@ -69,7 +69,7 @@ def test_appointment_state_stream_equals_batch_apply(spark, tmp_path):
     store = new_store(spark, tmp_path, base_appointments=a)
     run(streams.stream_appointment_state(
         streams.read_result_stream(spark, src, max_files_per_trigger=1), store, f"{store.root}/progress",
-        available_now=True, state_buckets=3))
+        available_now=True))
     want = apply_result_updates(a, frame(spark, "result_updates", log))
     as_text = lambda df: sorted(repr(tuple(r)) for r in df.collect())
     assert as_text(store.read("appointments").select(*a.columns)) == as_text(want)
@@ -84,9 +84,9 @@ def _release_stream(spark, tmp_path, appts, holds, log, chunks_before, chunks_af
                       holds=frame(spark, "holds", holds))
     ckpt = f"{store.root}/progress"
     stream = lambda: streams.read_result_stream(spark, src, max_files_per_trigger=1)
-    run(streams.stream_hold_releases(stream(), store, ckpt, available_now=True, buckets=3, state_buckets=5))
+    run(streams.stream_hold_releases(stream(), store, ckpt, available_now=True, buckets=3))
     write_chunks(src, rows[cut:] + rows[:5], chunks_after, start=chunks_before)
-    run(streams.stream_hold_releases(stream(), store, ckpt, available_now=True, buckets=3, state_buckets=5))
+    run(streams.stream_hold_releases(stream(), store, ckpt, available_now=True, buckets=3))
     return store
 
 
@@ -106,33 +106,13 @@ def test_repeated_batch_changes_nothing(spark, tmp_path):
     store = new_store(spark, tmp_path, appointments=frame(spark, "appointments", appts),
                       holds=frame(spark, "holds", holds))
     streams.prepare_hold_release(store)
-    handle = streams.hold_release_batch(store, buckets=2, state_buckets=4)
+    handle = streams.hold_release_batch(store, buckets=2)
     batch = frame(spark, "result_updates", log)
     handle(batch, 0)
     snapshot = store.tables()
     assert store.read("hold_releases").count() > 0
     handle(batch, 0)
     assert store.tables() == snapshot
-    # The same events delivered again as a new batch are all already applied.
-    handle(batch, 1)
-    assert {t: p for t, p in store.tables().items() if p != ["1"]} == {t: p for t, p in snapshot.items() if p != ["0"]}
-
-
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    appts, holds, log = generated(11)
-    store = new_store(spark, tmp_path, appointments=frame(spark, "appointments", appts),
-                      holds=frame(spark, "holds", holds))
-    streams.prepare_hold_release(store)
-    handle = streams.hold_release_batch(store, buckets=2, state_buckets=8)
-    handle(frame(spark, "result_updates", log[:40]), 0)
-    before = {t: set(store.tables()[t]) for t in ("appointments", "holds")}
-    one = [e for e in log[40:] if e["person_id"] == 3][:3]
-    handle(frame(spark, "result_updates", one), 1)
-    for table in ("appointments", "holds"):
-        changed = set(store.tables()[table]) - before[table]
-        assert all(p.startswith("batch-1/") for p in changed)
-        assert len({p.split("=")[-1] for p in changed}) <= 1, "only person 3's bucket is rewritten"
-    assert store.read("appointments").count() == len(appts)
 
 
 def test_continuous_trigger_processes_what_arrives(spark, tmp_path):
@@ -222,19 +202,23 @@ def test_new_checkpoint_on_an_old_store_goes_on(shared):
     assert release(attended(2, 200), checkpoint="second") == {10: 103, 20: 203}
 
 
-def test_bucket_count_can_change_and_several_tasks_write_a_large_bucket(spark, tmp_path):
-    rows = frame(spark, "appointments", open_pairs(range(1, 5001)))
-    store = new_store(spark, tmp_path, appointments=rows, holds=frame(spark, "holds", [hold(1), hold(2)]))
-    streams.prepare_hold_release(store)
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    spark.conf.set(size, "16k")
-    try:
-        streams.hold_release_batch(store)(frame(spark, "result_updates", attended(1, 100)), 0)
-    finally:
-        spark.conf.unset(size)
-    assert store.bucket_count("appointments") == 1
-    assert len(store.read("appointments").inputFiles()) > 1
-    streams.hold_release_batch(store, state_buckets=4)(frame(spark, "result_updates", attended(2, 200)), 1)
-    assert store.bucket_count("appointments") == store.bucket_count("applied_events") == 4
-    assert store.read("appointments").count() == rows.count()
-    assert {r["hold_id"] for r in store.read("hold_releases").collect()} == {10, 20}
+def test_events_delivered_again_in_a_later_batch_change_nothing(shared):
+    store, _, release = shared
+    release(attended(1, 100) + attended(2, 200, ("001", "002")))
+    snapshot = store.tables()
+    assert release(attended(1, 100)) == {10: 103}
+    assert store.tables() == snapshot
+
+
+def test_old_snapshots_go_and_readers_see_no_change(spark, tmp_path):
+    given = new_store(spark, tmp_path, appointments=frame(spark, "appointments", open_pairs((9,))))
+    store = new_store(spark, tmp_path)
+    store.attach({"appointments": given.part_path("appointments", given.tables()["appointments"][0])})
+    for person in range(1, 6):
+        store.append_rows("holds", frame(spark, "holds", [hold(person)]))
+        store.put("appointments", frame(spark, "appointments", open_pairs((person,))))
+    reader = SnapshotStore(spark, store.root)
+    assert store.remove_old_snapshots(keep=2) == 3  # the appointments of persons 1 to 3
+    assert reader.read("holds").count() == 5 and reader.read("appointments").count() == len(CODES)
+    assert SnapshotStore(spark, store.root).tables() == store.tables()
+    assert given.read("appointments").count() == len(CODES), "a table from elsewhere stays"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators import appeals as appeal_ops
 from cohortflow.operators import applications as app_ops
+from cohortflow.operators import duplicates as duplicate_ops
 from cohortflow.operators import eligibility as elig_ops
 from cohortflow.operators import history as hist_ops
 from cohortflow.operators import holds as holds_ops
@@ -29,6 +30,8 @@ from cohortflow.operators import replay as replay_ops
 from cohortflow.operators import reports as report_ops
 from cohortflow.operators import requirements as req_ops
 from cohortflow.operators import results as result_ops
+from cohortflow.operators import status as status_ops
+from cohortflow.operators import survival as survival_ops
 from cohortflow.operators.terms import active_terms as active_terms_op
 from cohortflow.plans import jobs
 from cohortflow.plans import seeding
@@ -348,6 +351,21 @@ def hold_release_latency(spark: SparkSession, location: str) -> DataFrame:
     return latency_ops.hold_release_latency(*[_t(spark, location, name) for name in inputs])
 
 
+def results_with_status(spark: SparkSession, location: str) -> DataFrame:
+    """Each logged result with the student types its person had at that time."""
+    return status_ops.results_with_status(*[_t(spark, location, name) for name in ("result_updates", "learner_history", "terms")])
+
+
+def completion_curves(spark: SparkSession, location: str) -> DataFrame:
+    """Per campus, the share of people still open by days since their seminars were required."""
+    return survival_ops.completion_curves(*[_t(spark, location, name) for name in ("appointments", "result_updates", "people")])
+
+
+def merge_duplicate_people(spark: SparkSession, location: str) -> DataFrame:
+    """People who probably registered more than once, and the holds that fall away when their seminars count together."""
+    return duplicate_ops.merge_duplicate_people(*[_t(spark, location, name) for name in ("registrations", "appointments", "holds")])
+
+
 # -- notices -------------------------------------------------------------------
 def load_notice_templates(spark: SparkSession, location: str) -> DataFrame:
     """Load the notice templates with normalized line endings, stage and campus."""

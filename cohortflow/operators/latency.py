@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators.replay import first_completion_events
 from cohortflow.operators.requirements import completed_all
 from cohortflow.operators.results import BY_ARRIVAL
-from cohortflow.operators.scan import order_buckets
+from cohortflow.operators.scan import numbered, order_buckets
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
 
 P = "person_id"
@@ -27,13 +27,13 @@ def with_finish_times(events: DataFrame, batches: DataFrame, buckets: int | None
     )
     marked = events.select("event_id", "ts", F.lit(None).cast("timestamp_ntz").alias("finished_ts"))
     line = order_buckets(marked.withColumn("is_event", F.lit(True)).unionByName(ends.withColumn("is_event", F.lit(False))), ["event_id"], buckets)
-    later = Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         line.groupBy("_bucket").agg(F.min("finished_ts").alias("first"))  # one row a bucket
         .select("_bucket", F.min("first").over(later).alias("_carry"))
     )
-    # A range takes in the batch that ends with this very event.
-    onward = Window.partitionBy("_bucket").orderBy("event_id").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # Backwards, so that each row adds to a running minimum. A range takes in the batch that ends with this very event.
+    onward = Window.partitionBy("_bucket").orderBy(F.desc("event_id")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         line.withColumn("_own", F.min("finished_ts").over(onward))
         .join(carry, "_bucket")
@@ -57,15 +57,13 @@ def hold_release_latency(
         .join(held, P, "left_semi")
     )
     seconds = F.expr("CAST(CAST(finished_ts - ts AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
-    timed = with_finish_times(completing, batches).select(F.to_date("ts").alias("day"), seconds.alias("seconds"))
-    by_day = Window.partitionBy("day")
-    ranked = timed.withColumn("released", F.count("seconds").over(by_day)).withColumn(
-        "rank", F.row_number().over(by_day.orderBy(F.col("seconds").asc_nulls_last()))
-    )
-    return ranked.groupBy("day").agg(
+    timed = with_finish_times(completing, batches).select(F.to_date("ts").alias("day"), seconds.alias("seconds")).checkpoint()
+    counts = timed.groupBy("day").agg(
         F.count("seconds").alias("released"),
         F.count_if(F.col("seconds").isNull()).alias("pending"),
         F.avg("seconds").alias("mean_seconds"),
-        F.min(F.when(F.col("rank") * 100 >= F.col("released") * 95, F.col("seconds"))).alias("p95_seconds"),
         F.max("seconds").alias("max_seconds"),
-    )
+    ).checkpoint()
+    ranked = numbered(timed.filter("seconds is not null"), ["day"], ["seconds"]).join(counts.select("day", "released"), "day")
+    high = ranked.filter((F.col("nth") + 1) * 100 >= F.col("released") * 95).groupBy("day").agg(F.min("seconds").alias("p95_seconds"))
+    return counts.join(high, "day", "left").select("day", "released", "pending", "mean_seconds", "p95_seconds", "max_seconds")

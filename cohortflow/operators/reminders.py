@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions import run_clock
 from cohortflow.operators.notices import TEMPLATE_CAMPUS_INFIX, TEMPLATE_ID_PREFIX
+from cohortflow.operators.scan import order_buckets
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
 
 P = "person_id"
@@ -57,7 +58,9 @@ def notice_history(
 def notice_response(sent: DataFrame, updates: DataFrame, people: DataFrame, policy: SeminarPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per stage and campus, how many notices were followed by an attended seminar before the person's next notice.
 
-    Only notices sent since the result log began count.
+    Only notices sent since the result log began count. The visit that follows
+    each notice is found in one scan back in time, whose slices spread even a
+    person with a large share of the log over many tasks.
     """
     log_start = updates.agg(F.min("ts").alias("ts")).scalar()
     in_turn = Window.partitionBy(P).orderBy("sent_ts", "notice_id")
@@ -68,17 +71,19 @@ def notice_response(sent: DataFrame, updates: DataFrame, people: DataFrame, poli
     )
     visits = updates.filter(
         F.col("req_code").isin(*policy.required_codes) & (F.col("result_code") == policy.attended_result)
-    ).select(P, "ts")
-    answers = (
-        notices.join(visits, P)
-        .filter((F.col("ts") > F.col("sent_ts")) & (F.col("next_ts").isNull() | (F.col("ts") <= F.col("next_ts"))))
-        .groupBy("notice_id")
-        .agg(F.min("ts").alias("answered_ts"))
-    )
+    ).select(P, "ts", F.lit(False).alias("is_notice"), F.col("ts").alias("visit"))
+    # Notices and visits in one line, a notice after the visits of its very moment.
+    marked = notices.select(P, F.col("sent_ts").alias("ts"), F.lit(True).alias("is_notice"), "notice_id", "stage", "sent_ts", "next_ts")
+    line = order_buckets(marked.unionByName(visits, allowMissingColumns=True), [P, "ts", "is_notice"])
+    later = Window.partitionBy(P).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = line.groupBy(P, "_bucket").agg(F.min("visit").alias("first")).select(P, "_bucket", F.min("first").over(later).alias("carry"))
+    onward = Window.partitionBy(P, "_bucket").orderBy(F.desc("ts"), F.desc("is_notice")).rowsBetween(Window.unboundedPreceding, 0)
+    following = line.withColumn("own", F.min("visit").over(onward)).filter("is_notice").join(carry, [P, "_bucket"])
+    answer = F.least("own", "carry")
+    answered = following.withColumn("answered_ts", F.when(F.col("next_ts").isNull() | (answer <= F.col("next_ts")), answer))
     seconds = F.expr("CAST(CAST(answered_ts - sent_ts AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
     return (
-        notices.join(answers, "notice_id", "left")
-        .join(people.select(P, "campus"), P, "left")
+        answered.join(people.select(P, "campus"), P, "left")
         .groupBy("stage", "campus")
         .agg(
             F.count(F.lit(1)).alias("notices"),

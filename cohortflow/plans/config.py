@@ -22,3 +22,5 @@ NOTICE_STAGE_STARTS = {
     3: dt.datetime(2025, 12, 1),
     4: dt.datetime(2026, 1, 12),
 }
+# The kiosk whose results proved wrong.
+FAULTY_SOURCE = "kiosk-02"

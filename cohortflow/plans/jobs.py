@@ -26,7 +26,7 @@ from cohortflow.operators import notices as notice_ops
 from cohortflow.operators import reminders as reminder_ops
 from cohortflow.operators import requirements as req_ops
 from cohortflow.operators import seats as seat_ops
-from cohortflow.operators.replay import first_completion_events
+from cohortflow.operators.replay import first_completion_events, never_complete_without, replay_hold_releases, without_sources
 from cohortflow.operators.results import apply_result_updates as apply_updates
 from cohortflow.plans.seeding import check_keys, seed_rows
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
@@ -193,6 +193,54 @@ def log_due_notices(
     return JobResult(output, {"due": n}, seq)
 
 
+UNDONE = "_undone-"
+
+
+def replay_results(store: SnapshotStore, updates: DataFrame, policy: SeminarPolicy = DEFAULT_POLICY) -> JobResult:
+    """Replay the result log on the store: new appointments, holds left, and released holds with their event.
+
+    The appointments before the log stay as ``logged_appointments``, so that
+    results found wrong later can be undone.
+    """
+    appts, holds = store.read("appointments", APPTS_SCHEMA), store.read("holds", HOLDS_SCHEMA)
+    events = replay_hold_releases(appts, holds, updates, policy=policy).select("hold_id", "event_id", "ts")
+    released, n = _write_counted(store, "replayed_holds", holds.join(events, "hold_id"))
+    gone = store.read_part("replayed_holds", released)
+    before = [store.part_path("appointments", p) for p in store.tables()["appointments"]]
+    seq = store.publish(replaced={
+        "logged_appointments": before,
+        "appointments": store.write_part("appointments", apply_updates(appts, updates)),
+        "holds": store.write_part("holds", holds.join(gone, "hold_id", "left_anti")),
+        "replayed_holds": released,
+    })
+    return JobResult(gone, {"released": n}, seq)
+
+
+def undo_source(store: SnapshotStore, updates: DataFrame, source: str, policy: SeminarPolicy = DEFAULT_POLICY) -> JobResult:
+    """Undo what a faulty source logged, after :func:`replay_results`.
+
+    Appointments become what the log makes of them without that source and those
+    undone before. Holds released only because of these are put back as they
+    were. Both are published at once; a second run finds the source undone and
+    changes nothing.
+    """
+    mark = f"{UNDONE}{source}"
+    if store.mark(mark) is None:
+        sources = [source, *[name.removeprefix(UNDONE) for name in store.tables() if name.startswith(UNDONE)]]
+        before, holds = store.read("logged_appointments", APPTS_SCHEMA), store.read("holds", HOLDS_SCHEMA)
+        wrong = never_complete_without(store.read("replayed_holds"), before, updates, sources, policy)
+        part, n = _write_counted(store, "undone_releases", wrong.join(holds.select("hold_id"), "hold_id", "left_anti"))
+        back = store.read_part("undone_releases", part).select(*HOLDS_SCHEMA.fieldNames())
+        corrected = apply_updates(before, without_sources(updates, sources))
+        store.publish(
+            replaced={"appointments": store.write_part("appointments", corrected)},
+            appended={"holds": store.write_part("holds", back), "undone_releases": part},
+            marks={mark: str(n)},
+        )
+    output = store.read("undone_releases").select("hold_id", "person_id", "event_id", "ts", "open_codes")
+    return JobResult(output, {"put_back": int(store.mark(mark))}, store.version())
+
+
 SEATS_SCHEMA = "person_id bigint, campus int, req_code string, session_date date, from_time int, to_time int"
 
 

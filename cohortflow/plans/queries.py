@@ -36,7 +36,7 @@ from cohortflow.operators.terms import active_terms as active_terms_op
 from cohortflow.plans import jobs
 from cohortflow.plans import seeding
 from cohortflow import streaming as streams
-from cohortflow.plans.config import AS_OF, FIRST_RUN, HOLD_CUTOFF, NOTICE_STAGE_STARTS, WEEKLY_RUNS
+from cohortflow.plans.config import AS_OF, FAULTY_SOURCE, FIRST_RUN, HOLD_CUTOFF, NOTICE_STAGE_STARTS, WEEKLY_RUNS
 from cohortflow.policy import DEFAULT_POLICY
 from cohortflow.schemas import SCHEMAS
 from cohortflow.sources.snapshots import SnapshotStore
@@ -331,6 +331,13 @@ def replay_hold_releases(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def undo_kiosk_results(spark: SparkSession, location: str) -> DataFrame:
+    """The holds put back because only a faulty kiosk's results had released them."""
+    store, updates = _store(spark, location, "undo"), _t(spark, location, "result_updates")
+    jobs.replay_results(store, updates)
+    return jobs.undo_source(store, updates, FAULTY_SOURCE).output
+
+
 def revoked_completions(spark: SparkSession, location: str) -> DataFrame:
     """People complete at some point of the replay but not at its end."""
     appts, updates = _t(spark, location, "appointments"), _t(spark, location, "result_updates")

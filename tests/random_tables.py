@@ -112,7 +112,7 @@ def write_random_tables(folder: str, seed: int, people: int = 60) -> None:
         eid += rng.randint(1, 3)
         log.append({"event_id": eid, "ts": base + dt.timedelta(hours=rng.randint(0, 300)),
                     "person_id": pick(ids + [999]), "req_code": pick(CODES[:5]),
-                    "result_code": pick(["ATT", "ATT", "NOS", None, "att"]), "source": "kiosk"})
+                    "result_code": pick(["ATT", "ATT", "NOS", None, "att"]), "source": pick(["kiosk-01", "kiosk-02", "kiosk-02", None])})
     log += [dict(r) for r in log if rng.random() < 0.05]
     _write(folder, "result_updates", log)
     templates = [{"id": f"seminar_notice_{s}_camp_{c}", "label": f"Notice {s}", "subject": f"Seminars {s}",

@@ -101,7 +101,8 @@ class LineIndex:
 
     def _held(self, references: DataFrame) -> DataFrame:
         """The lines that documents still hold, once for each document."""
-        return references.groupBy(*KEY, "id").agg(F.sum("change").alias("change")).filter("change > 0")
+        # Dealt out by document too, as one line may lie in a third of them.
+        return references.repartition(*KEY, "id").groupBy(*KEY, "id").agg(F.sum("change").alias("change")).filter("change > 0")
 
     def _counted(self, held: DataFrame) -> DataFrame:
         return held.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_docs"), _first("id").alias("first"))
@@ -166,12 +167,13 @@ class LineIndex:
         whole = documents.select(F.struct(*rest).alias("document"))
         at = whole["document"]
         same = at[key].eqNullSafe(drops["id"]) & (F.xxhash64(at[text]) == drops["text_key"])
-        lines = F.split(F.coalesce(at[text], F.lit("")), "\n", -1)
+        whole_text = F.coalesce(at[text], F.lit(""))
+        lines = F.split(whole_text, "\n", -1)
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
         kept = F.array_join(F.transform(places, lambda place: F.get(lines, place)), "\n")
         text_left = F.when(F.col("dropped").isNull(), at[text]).otherwise(kept)
         return whole.join(drops, same, "left").select(
             *[(text_left if c == text else at[c]).alias(c) for c in rest],
-            F.size(lines).cast("long").alias("n_lines"),
+            (F.octet_length(whole_text) - F.octet_length(F.replace(whole_text, F.lit("\n"))) + 1).cast("long").alias("n_lines"),
             F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         )

@@ -3,9 +3,9 @@
 A host's pages share a template. Its wrapper is a regular expression without
 alternatives over markup tokens, learned by aligning page after page: where
 page and wrapper differ, the odd elements become optional, runs of alike
-elements become repeated groups, and texts become slots. A text that stays the
-same on nearly all pages is a fixed part of the template and is left out. The wrapper
-then tells which slots can hold the main text and which hold menus, adverts and
+elements become repeated groups, and texts become slots. Outside articles, a text
+that stays the same on nearly all pages is a fixed part of the template and is left
+out. The wrapper then tells which slots can hold the main text and which hold menus, adverts and
 the like. Each page's text is read from those slots: from the ones inside its
 articles, or from all where the page has no article.
 
@@ -17,10 +17,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
 from collections.abc import Collection, Iterator
 from functools import lru_cache, reduce
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 import pandas as pd
@@ -65,10 +65,12 @@ TOKEN = re.compile(
 )
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+TARGET = re.compile(r"^(?!.*\bhref\b).*\b(?:name|id)\b", re.I | re.S)  # an anchor that links point to, not a link
+
 TEMPLATE_PAGES = 3  # fewer pages do not tell a template's texts from a copied article
 TEMPLATE_SHARE = 0.9  # of a host's pages have a template's text; the others are error pages and the like
 LEAST_OWN = 0.25  # of a page's main text is its own, unless it is a copy
-MAX_DEPTH = 100  # elements nested deeper count as part of the one they lie in
+MAX_DEPTH = 100  # of elements nested deeper, only marks and articles count
 
 
 class Node(NamedTuple):
@@ -125,25 +127,34 @@ def read_page(html: str | None, layout: frozenset[int] | None = None) -> tuple[t
     stack: list[tuple[str, str, list[Node]]] = [("", "", [])]  # name, path, children
     opened: list[Marked | None] = [None]  # for each on the stack, if marked: what came before it
     marked: list[Marked] = []
-    deeper: Counter[str] = Counter()  # open elements that are nested too deep for the stack
+    deeper: list[tuple[str, str]] = []  # names and labels of open elements that are nested too deep for the stack
     number = size = articles = mains = 0
     texts: list[tuple[str, str]] = []
     parts: list[str] = []
-    free, link = False, 0  # text outside links; open links
+    free, links, link = False, 0, 0  # text outside links; links in this text; depth at which the open link began
 
     def end_text() -> None:
-        nonlocal free, size
+        nonlocal free, size, links
         if text := " ".join("".join(parts).split()):
-            slot = "#" if free else "#a"
-            texts.append((f"{stack[-1][1]}/{slot}", text))
+            # A paragraph that is one link is text; several links are a menu.
+            paragraph = (deeper or stack)[-1][0] == "p" and links == 1
+            slot = "#" if free or paragraph else "#a"
+            node, path = Node(slot), slot
+            told = [label for _, label in deeper if label.endswith("!")] or [label for _, label in deeper if label in ARTICLE]
+            if told:
+                node, path = Node(told[0], (node,)), f"{told[0]}/{slot}"
+            texts.append((f"{stack[-1][1]}/{path}", text))
             size += len(text) if free else 0
-            stack[-1][2].append(Node(slot))
+            stack[-1][2].append(node)
         parts.clear()
-        free = False
+        free, links = False, int(link > 0)
 
     def close(depth: int) -> None:
+        nonlocal link
         if len(stack) > depth:
             deeper.clear()
+        if link > depth:  # a link ends with the element it began in
+            link = 0
         while len(stack) > depth:
             name, path, children = stack.pop()
             if before := opened.pop():
@@ -157,14 +168,15 @@ def read_page(html: str | None, layout: frozenset[int] | None = None) -> tuple[t
             continue
         name = (token["name"] or "").lower()
         if name == "a":
-            link = 0 if token["close"] else 1
+            link = 0 if token["close"] or TARGET.match(token["attributes"]) else len(stack)
+            links += link > 0
         elif name == "br":
             parts.append(" ")
         elif name in BLOCKS:
             end_text()
             if token["close"]:
-                if deeper[name]:
-                    deeper[name] -= 1
+                if (last := next((i for i in range(len(deeper) - 1, -1, -1) if deeper[i][0] == name), None)) is not None:
+                    del deeper[last:]
                     continue
                 close(next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), len(stack)))
                 continue
@@ -178,7 +190,7 @@ def read_page(html: str | None, layout: frozenset[int] | None = None) -> tuple[t
                     break
             number += 1
             if name != "hr" and len(stack) >= MAX_DEPTH:
-                deeper[name] += 1
+                deeper.append((name, _label(name, token["attributes"])))
             elif name != "hr":
                 label = name if layout and number in layout else _label(name, token["attributes"])
                 stack.append((name, f"{stack[-1][1]}/{label}", []))
@@ -235,6 +247,12 @@ def align(left: tuple[Node, ...], right: tuple[Node, ...]) -> tuple[Node, ...]:
         return left
     # A repeated group stands for two of itself, which are folded again afterwards.
     left, right = (tuple(m for n in side for m in (n.inside * 2 if not n.label else (n,))) for side in (left, right))
+    alike = lambda a, b: sum(1 for _ in takewhile(lambda pair: pair[0].label == pair[1].label, zip(a, b)))
+    head = alike(left, right)
+    tail = alike(left[head:][::-1], right[head:][::-1])
+    first = [_merged(a, b) for a, b in zip(left[:head], right)]
+    last = [_merged(a, b) for a, b in zip(left[len(left) - tail :], right[len(right) - tail :])]
+    left, right = left[head : len(left) - tail], right[head : len(right) - tail]
     common = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in range(len(left) - 1, -1, -1):
         for j in range(len(right) - 1, -1, -1):
@@ -251,7 +269,7 @@ def align(left: tuple[Node, ...], right: tuple[Node, ...]) -> tuple[Node, ...]:
         else:
             out.append(right[j]._replace(optional=True))
             j += 1
-    return fold(tuple(out))
+    return fold((*first, *out, *last))
 
 
 def as_expression(wrapper: tuple[Node, ...]) -> str:
@@ -325,19 +343,18 @@ def fixed_texts(texts: Texts) -> list[int]:
 
 
 def main_texts(texts: list[tuple[str, str]], slots: Collection[str], fixed: Collection[int] = ()) -> list[str]:
-    """A page's texts in ``slots`` without the template's ``fixed`` ones.
+    """The texts inside a page's articles or, if no article has text, all texts in ``slots`` but the template's ``fixed`` ones.
 
-    Those are the texts inside its articles, or all if no article has text. Where
-    hardly anything would be left, the host's pages are copies of each other, and
-    what they share is their main text.
+    Where hardly anything would be left without these, the host's pages are copies
+    of each other, and what they share is their main text.
     """
     found = [(path, text) for path, text in texts if path in slots]
-    inside = [(path, text) for path, text in found if not ARTICLE.isdisjoint(path.split("/"))]
-    for part in (inside, found) if fixed else ():
-        own = [text for path, text in part if text_token(path, text) not in fixed]
-        if sum(map(len, own)) > LEAST_OWN * sum(len(text) for _, text in part):
-            return own
-    return [text for _, text in inside or found]
+    if inside := [text for path, text in found if not ARTICLE.isdisjoint(path.split("/"))]:
+        return inside
+    own = [text for path, text in found if text_token(path, text) not in fixed] if fixed else []
+    if sum(map(len, own)) > LEAST_OWN * sum(len(text) for _, text in found):
+        return own
+    return [text for _, text in found]
 
 
 def _dump(wrapper: tuple[Node, ...], texts: Texts) -> str:

@@ -79,19 +79,26 @@ def test_texts_that_all_pages_of_a_host_share_are_left_out(spark):
     page = "<div><p>Read our new terms</p><p>Own text of page {0}</p><p>And more {0}</p></div><div>Made in town</div>"
     pages = [page.format(n) for n in range(12)] + ["<p>Not found</p>"]
     assert extracted(spark, *pages) == [f"Own text of page {n}\n\nAnd more {n}" for n in range(12)] + ["Not found"]
-    inside = [f"<main><p>Sign up</p><p>Own text {n}</p></main>" for n in range(3)]
-    assert extracted(spark, *inside) == [f"Own text {n}" for n in range(3)]
 
 
-def test_copies_on_one_host_keep_their_text(spark):
-    page = "<article><h1>Head</h1><p>The same article under several addresses</p></article><p>{}</p>"
-    assert set(extracted(spark, *map(page.format, range(4)))) == {"Head\n\nThe same article under several addresses"}
+def test_articles_keep_headings_that_all_pages_share(spark):
+    recipe = "<article><h2>Ingredients</h2><p>Flour {0}</p><h2>Method</h2><p>Bake {0} minutes</p></article>"
+    for pages in (2, 5):
+        want = [f"Ingredients\n\nFlour {n}\n\nMethod\n\nBake {n} minutes" for n in range(pages)]
+        assert extracted(spark, *[recipe.format(n) for n in range(pages)]) == want
 
 
-def test_text_after_deeply_nested_elements_stays_in_the_article():
-    for depth in (50, 98, 99, 100, 500):
-        nest = "<div>" * depth + "deep" + "</div>" * depth
-        assert main(f"<div><article><div>{nest}<p>after</p></div><p>end</p></article></div><p>out</p>") == ["deep", "after", "end"]
+def test_menus_stay_out_however_deep():
+    for depth in (50, 98, 99, 120, 3000):
+        inner = "<nav><div><p>Menu</p></div></nav><p>text</p><ul class=share><li>Share</ul><p>more</p>"
+        assert main(f"<article>{'<div>' * depth}{inner}{'</div>' * depth}<p>end</p></article>") == ["text", "more", "end"]
+        assert main(f"{'<div>' * depth}<p>out</p><article><p>in</p></article>{'</div>' * depth}") == ["in"]
+
+
+def test_links_end_where_they_must():
+    assert main("<a name=top><p>First</p><div><a href=/x>open<p>in</div><p>Second</p>")[0] == "First"
+    assert main("<div><p><a href=/x>open</div><p>Second</p>")[-1] == "Second"
+    assert main("<div><p><a href=/x>One link is a paragraph</a></p><p><a href=/a>Home</a> <a href=/b>News</a></p></div>") == ["One link is a paragraph"]
 
 
 def test_no_pages(spark):

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.llm.words import word_count
+from cohortflow.llm.words import bind, word_count
 from cohortflow.sources.workspace import checkpoint_root
 
 BLOCK_WORDS = 64
@@ -37,7 +37,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int)
     everything = Window.partitionBy()
     by_room = Window.orderBy("room", "source_no")
     before = by_room.rowsBetween(Window.unboundedPreceding, -1)
-    onward = by_room.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    onward = Window.orderBy(F.desc("room"), F.desc("source_no")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Sources fill up in order of room (limit / weight). The level at which the
     # rest still fits is the words a unit of weight gets.
     return (
@@ -112,7 +112,7 @@ def mix_sources(
 
     The first result has a row for each stretch of a document that a slot takes:
     ``shard``, ``epoch`` (pass over the source), ``document`` (a hash of key and
-    text), ``key``, ``from_word``, ``n_words`` and ``doc_words`` (words of the whole document). The second has
+    text), ``row`` (which of the documents with that hash), ``key``, ``from_word``, ``n_words`` and ``doc_words`` (words of the whole document). The second has
     one row an input row: ``key``, ``size`` (words), ``source_size``, ``target``
     and ``taken`` (words in the mix, repeats counted).
     A source's taken words come within two blocks of its target, and no document
@@ -178,29 +178,39 @@ def mix_sources(
     shares = laid.hint("merge").join(taken.hint("merge"), "row", "left").select(
         F.col("key").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
-    return mix.drop("row"), shares
+    return mix, shares
 
 
 def mixed_documents(documents: DataFrame, mix: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The mix as documents: for each pass that takes part of a document, its columns with the text taken.
+    """The mix as documents: a row for each stretch that a pass takes of a document, its text cut to it.
 
-    A document taken whole keeps its text unchanged. Otherwise the taken
-    stretches follow each other in text order, with the white space before
-    each word. Rows should differ in key or text; those that do not are taken alike.
+    A document taken whole keeps its text unchanged. Otherwise each unbroken
+    stretch is a row of its own, so no text has a gap; it keeps the white space
+    between its words.
     """
-    taken = mix.groupBy(F.col("document").alias("_document"), "epoch").agg(
-        (F.sum("n_words") == F.max("doc_words")).alias("_whole"),
-        F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("_stretches"),
+    # Stretches that touch are one.
+    joined = lambda done, s: F.when(
+        F.get(done, F.size(done) - 1)["end"] == s["begin"],
+        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(F.get(done, F.size(done) - 1)["begin"].alias("begin"), s["end"].alias("end")))),
+    ).otherwise(F.concat(done, F.array(s)))
+    pieces = F.sort_array(F.collect_list(F.struct(F.col("from_word").alias("begin"), (F.col("from_word") + F.col("n_words")).alias("end"))))
+    taken = (
+        mix.groupBy(F.col("document").alias("_document"), "row", "epoch")
+        .agg(F.max("doc_words").alias("_words"), pieces.alias("_pieces"))
+        .groupBy("_document")
+        .agg(F.flatten(F.collect_list(F.transform(
+            F.aggregate("_pieces", F.slice("_pieces", 1, 0), joined),
+            lambda s: F.struct(s["begin"].cast("int").alias("begin"), (s["end"] - s["begin"]).cast("int").alias("n"), (s["end"] - s["begin"] == F.col("_words")).alias("whole")),
+        ))).alias("_taken"))
     )
     spaced = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.transform(
-        F.col("_stretches"),
-        lambda s: F.array_join(F.slice(F.col("_spaced"), (s["from_word"] + 1).cast("int"), s["n_words"].cast("int")), ""),
-    )
+    cut = lambda words: F.transform("_taken", lambda s: F.when(~s["whole"], F.array_join(F.slice(words, s["begin"] + 1, s["n"]), "")))
+    some = F.exists("_taken", lambda s: ~s["whole"])
     return (
-        documents.withColumn("_document", F.xxhash64(key, text))
+        # Equal rows are taken one by one already.
+        documents.withColumn("_document", F.xxhash64(key, text)).dropDuplicates(["_document"])
         .join(taken, "_document")
-        .withColumn("_spaced", F.when(~F.col("_whole"), spaced))
-        .withColumn(text, F.when(F.col("_spaced").isNull(), F.col(text)).otherwise(F.array_join(cut, "")))
+        .withColumn("_cut", F.explode(F.when(some, bind(spaced, cut)).otherwise(F.transform("_taken", lambda s: F.lit(None).cast("string")))))
+        .withColumn(text, F.coalesce("_cut", text))
         .select(*documents.columns)
     )

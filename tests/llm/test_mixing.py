@@ -50,10 +50,18 @@ def test_reruns_agree_and_texts_are_cut_at_words(spark):
     taken = defaultdict(int)
     for r in mixed_documents(docs, mix).collect():
         taken[r.doc_id] += len(WORD.findall(r.text))
-        assert r.text == texts[r.doc_id] or set(WORD.findall(r.text)) <= set(WORD.findall(texts[r.doc_id]))
+        assert r.text in texts[r.doc_id], "no stretch has a gap"
     assert dict(taken) == {k: n for k, n in again if n}
 
 
+def test_equal_rows_are_taken_one_by_one(spark):
+    rows = [(1, "w " * 100, None, "a", 200)] * 2
+    docs = frame(spark, rows)
+    mix, shares = mix_sources(docs, weights=(1,))
+    assert [r.taken for r in shares.collect()] == [100, 100]
+    assert sum(len(r.text.split()) for r in mixed_documents(docs, mix).collect()) == 200
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 64, 1000])
 def test_permutation_is_one_to_one(spark, size):
     shuffled = spark.range(size).select(permuted(F.col("id"), F.lit(size).cast("long"), F.lit(5))).collect()

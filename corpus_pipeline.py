@@ -34,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the source weights ask for; some of them in part."""
-    return mixed_documents(docs, mix_sources(docs)[0])
+    """The documents as often as the source weights ask for; some of them in part, in stretches of about a training window."""
+    return mixed_documents(docs, mix_sources(docs, block_words=512)[0])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

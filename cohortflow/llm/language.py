@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.sources.workspace import work_dir
+
 PROFILE_SIZE = 300
 SAMPLE_DOCUMENTS = 4000  # labelled documents a language is learned from, about
 UNKNOWN = "und"
@@ -74,7 +76,11 @@ def learn_profiles(
     are left out. Only the profiles come to the driver.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    share = rows.groupBy("language").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
+    # Written out, the shares (one row a language) have a size that Spark knows when
+    # it plans the join, so that texts are drawn where they are read.
+    path = work_dir(labelled.sparkSession, "language-shares")
+    rows.groupBy("language").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share")).write.parquet(path)
+    share = labelled.sparkSession.read.parquet(path)
     drawn = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
 
     def count(batches):

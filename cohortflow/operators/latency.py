@@ -15,18 +15,16 @@ P = "person_id"
 
 
 def with_finish_times(events: DataFrame, batches: DataFrame, buckets: int | None = None) -> DataFrame:
-    """``events`` (``event_id``, ``ts``) with ``finished_ts``: when the first batch that covers each was done.
+    """``events`` with ``finished_ts``: when the first batch that covers each was done.
 
     A batch covers all events up to its ``last_event_id``. Batches that broke
     off have no finish time; a later one covers their events. NULL if none does.
     Events and batches are laid out together in event order and scanned from
     the end, bucket by bucket, so neither side is joined to all of the other.
     """
-    ends = batches.filter(F.col("finished_ts").isNotNull()).select(
-        F.col("last_event_id").alias("event_id"), F.lit(None).cast("timestamp_ntz").alias("ts"), "finished_ts"
-    )
-    marked = events.select("event_id", "ts", F.lit(None).cast("timestamp_ntz").alias("finished_ts"))
-    line = order_buckets(marked.withColumn("is_event", F.lit(True)).unionByName(ends.withColumn("is_event", F.lit(False))), ["event_id"], buckets)
+    ends = batches.filter(F.col("finished_ts").isNotNull()).select(F.col("last_event_id").alias("event_id"), "finished_ts")
+    marked = events.withColumns({"finished_ts": F.lit(None).cast("timestamp_ntz"), "is_event": F.lit(True)})
+    line = order_buckets(marked.unionByName(ends.withColumn("is_event", F.lit(False)), allowMissingColumns=True), ["event_id"], buckets)
     later = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         line.groupBy("_bucket").agg(F.min("finished_ts").alias("first"))  # one row a bucket
@@ -38,7 +36,7 @@ def with_finish_times(events: DataFrame, batches: DataFrame, buckets: int | None
         line.withColumn("_own", F.min("finished_ts").over(onward))
         .join(carry, "_bucket")
         .filter("is_event")
-        .select("event_id", "ts", F.least("_own", "_carry").alias("finished_ts"))
+        .select(*events.columns, F.least("_own", "_carry").alias("finished_ts"))
     )
 
 
@@ -57,7 +55,7 @@ def hold_release_latency(
         .join(held, P, "left_semi")
     )
     seconds = F.expr("CAST(CAST(finished_ts - ts AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
-    timed = with_finish_times(completing, batches).select(F.to_date("ts").alias("day"), seconds.alias("seconds")).checkpoint()
+    timed = with_finish_times(completing.select("event_id", "ts"), batches).select(F.to_date("ts").alias("day"), seconds.alias("seconds")).checkpoint()
     counts = timed.groupBy("day").agg(
         F.count("seconds").alias("released"),
         F.count_if(F.col("seconds").isNull()).alias("pending"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators import appeals as appeal_ops
 from cohortflow.operators import applications as app_ops
+from cohortflow.operators import bitemporal as bitemporal_ops
 from cohortflow.operators import duplicates as duplicate_ops
 from cohortflow.operators import eligibility as elig_ops
 from cohortflow.operators import history as hist_ops
@@ -363,6 +364,11 @@ def results_with_status(spark: SparkSession, location: str) -> DataFrame:
     return status_ops.results_with_status(*[_t(spark, location, name) for name in ("result_updates", "learner_history", "terms")])
 
 
+def result_history(spark: SparkSession, location: str) -> DataFrame:
+    """Seminar results as they stood and as they were known at any past moment."""
+    return bitemporal_ops.result_history(*[_t(spark, location, name) for name in ("appointments", "result_updates", "stream_batches")])
+
+
 def completion_curves(spark: SparkSession, location: str) -> DataFrame:
     """Per campus, the share of people still open by days since their seminars were required."""
     return survival_ops.completion_curves(*[_t(spark, location, name) for name in ("appointments", "result_updates", "people")])

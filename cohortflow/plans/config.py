@@ -15,6 +15,8 @@ AS_OF = dt.datetime(2026, 1, 20)
 HOLD_CUTOFF = dt.datetime(2026, 1, 12)
 # The season's weekly runs: the first one and their number; the last is at AS_OF.
 FIRST_RUN, WEEKLY_RUNS = dt.datetime(2025, 8, 19), 23
+# When chances to complete before the cutoff are estimated: with the last reminders.
+ESTIMATE_AT = dt.datetime(2025, 12, 1)
 # Start of each notice stage; stage 4 coincides with the hold cutoff.
 NOTICE_STAGE_STARTS = {
     1: dt.datetime(2025, 10, 6),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.functions import run_clock
+from cohortflow.operators import chances as chance_ops
 from cohortflow.operators import holds as holds_ops
 from cohortflow.operators import notices as notice_ops
 from cohortflow.operators import reminders as reminder_ops
@@ -193,6 +194,28 @@ def log_due_notices(
     return JobResult(output, {"due": n}, seq)
 
 
+def estimate_completion(
+    store: SnapshotStore,
+    updates: DataFrame,
+    notices: DataFrame,
+    now: dt.datetime,
+    deadline: dt.datetime,
+    policy: SeminarPolicy = DEFAULT_POLICY,
+) -> JobResult:
+    """Each open person's chance to complete by ``deadline``; the model is fitted once and kept in the store.
+
+    The store's appointments are those before ``updates``. A later run on the
+    same store applies the model it finds in ``completion_model``.
+    """
+    appointments, stretch = store.read("appointments", APPTS_SCHEMA), deadline - now
+    if not store.has("completion_model"):
+        store.put("completion_model", chance_ops.fit_chances(appointments, updates, notices, now, stretch, policy))
+    people = chance_ops.open_people(appointments, updates, notices, now, stretch, policy)
+    part, n = _write_counted(store, "completion_chances", chance_ops.apply_chances(people, store.read("completion_model")))
+    seq = store.publish(replaced={"completion_chances": part})
+    return JobResult(store.read_part("completion_chances", part), {"people": n}, seq)
+
+
 UNDONE = "_undone-"
 
 

@@ -37,7 +37,7 @@ from cohortflow.operators.terms import active_terms as active_terms_op
 from cohortflow.plans import jobs
 from cohortflow.plans import seeding
 from cohortflow import streaming as streams
-from cohortflow.plans.config import AS_OF, FAULTY_SOURCE, FIRST_RUN, HOLD_CUTOFF, NOTICE_STAGE_STARTS, WEEKLY_RUNS
+from cohortflow.plans.config import AS_OF, ESTIMATE_AT, FAULTY_SOURCE, FIRST_RUN, HOLD_CUTOFF, NOTICE_STAGE_STARTS, WEEKLY_RUNS
 from cohortflow.policy import DEFAULT_POLICY
 from cohortflow.schemas import SCHEMAS
 from cohortflow.sources.snapshots import SnapshotStore
@@ -419,6 +419,12 @@ def notice_response(spark: SparkSession, location: str) -> DataFrame:
     return reminder_ops.notice_response(*[_t(spark, location, name) for name in ("sent_notices", "result_updates", "people")])
 
 
+def completion_chances(spark: SparkSession, location: str) -> DataFrame:
+    """Each open person's estimated chance to complete before holds are placed."""
+    inputs = [_t(spark, location, name) for name in ("result_updates", "sent_notices")]
+    return jobs.estimate_completion(_store(spark, location, "chances"), *inputs, ESTIMATE_AT, HOLD_CUTOFF).output
+
+
 def assign_seminar_seats(spark: SparkSession, location: str) -> DataFrame:
     """Each person's open seminars with a seat in a coming session, as far as seats last."""
     return jobs.assign_seminar_seats(_store(spark, location, "seats"), _t(spark, location, "people"), AS_OF).output

@@ -24,6 +24,7 @@ from cohortflow.sources.workspace import checkpoint_root
 QUOTIENT_BITS = 16
 REMAINDER_BITS = np.uint64(64 - QUOTIENT_BITS)
 RANGE_ROWS = 2_000_000  # fingerprints that one task merges
+LARGE_GROUPS = 1000  # a group with more than this part of all rows is spread out
 
 FILTER = "range int, runs array<int>, remainders array<long>, counts array<long>"
 
@@ -74,6 +75,18 @@ def repeated_fingerprints(fingerprints: DataFrame, rows: int) -> DataFrame:
     return fingerprints.mapInPandas(count, FILTER).groupBy("range").applyInPandas(merge, "fingerprint long, count long")
 
 
+def _with_groups(digests: DataFrame, groups: DataFrame, rows: int) -> DataFrame:
+    """``digests`` with the group of each text, NULL for texts that occur once.
+
+    Fewer than ``LARGE_GROUPS`` groups can each own more than that part of all ``rows``. They are
+    sent to their rows; only rows of smaller groups meet by text.
+    """
+    large = F.col("group_size") * LARGE_GROUPS > rows
+    marked = digests.join(F.broadcast(groups.filter(large)), "text_sha256", "left")
+    rest = marked.filter("group_size IS NULL").drop("keep_id", "group_size").join(groups.filter(~large), "text_sha256", "left")
+    return marked.filter("group_size IS NOT NULL").unionByName(rest)
+
+
 def find_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row an input row: ``key``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
@@ -87,7 +100,8 @@ def find_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     digests = documents.select(
         F.col(key).alias("key"), F.xxhash64(whole).alias("fingerprint"), F.sha2(whole, 256).alias("text_sha256")
     ).checkpoint()
-    repeated = repeated_fingerprints(digests.select("fingerprint"), digests.count())
+    rows = digests.count()
+    repeated = repeated_fingerprints(digests.select("fingerprint"), rows)
 
     # Grouping on the text itself compares every byte; copies collapse before the shuffle.
     # Key and fingerprint together tell rows without a key apart.
@@ -100,8 +114,9 @@ def find_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
         .agg(F.max("key").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .filter("group_size > 1")
         .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
+        .checkpoint()
     )
-    return digests.join(groups, "text_sha256", "left").select(
+    return _with_groups(digests, groups, rows).select(
         F.col("key").alias(key),
         F.coalesce("keep_id", "key").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -2,12 +2,17 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
+from cohortflow.llm import exact_dedup
 from cohortflow.llm.exact_dedup import REMAINDER_BITS, build_filter, find_copies, read_filter, without_copies
 from tests.llm.samples import documents, frame
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("large", [1000, 5, 1])
+def test_groups_match_brute_force(spark, monkeypatch, large):
+    """Whether all, some or none of the groups count as large."""
+    monkeypatch.setattr(exact_dedup, "LARGE_GROUPS", large)
     groups = defaultdict(list)
     for d in documents():
         groups[d[1] or ""].append(d[0])

@@ -10,9 +10,14 @@ Spark writes to. They are read back by the length in each record's header.
 
 from __future__ import annotations
 
+import gzip
+import hashlib
+import io
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import batched
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +27,8 @@ END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 24 << 20
+MOST_FILES = 80_000  # beyond this, archives grow: to about 1.25 GB before compression for 100 TB of pages
+RECORDS_AT_ONCE = 256  # records held in memory while reading
 
 
 def resolve_revisits(headers: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
@@ -81,7 +88,7 @@ def write_archives(
         "page_id", F.sha1(payload.cast("binary")).alias("payload_digest"), F.octet_length(payload).cast("long").alias("payload_bytes")
     )
     size = headers.agg(F.sum(F.col("payload_bytes") + 600)).first()[0] or 0
-    files = max(1, -(-size // file_bytes))
+    files = max(1, min(-(-size // file_bytes), MOST_FILES))
     written = written or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     # Dealt out like the pages, so that the join below moves no payload again.
     refers = resolve_revisits(headers, min_bytes).filter("refers_to IS NOT NULL").repartition(files, "page_id").distinct()
@@ -96,16 +103,13 @@ def write_archives(
     )
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (lower-case names) and block of each record, by the lengths the headers give."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        _, *lines = archive[at:end].decode().split("\r\n")
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (lower-case names) and block of each record, read one after the other."""
+    while archive.readline():  # the version
+        lines = iter(lambda: archive.readline().removesuffix(b"\r\n").decode(), "")
         header = {name.lower(): value for name, value in (line.split(": ", 1) for line in lines)}
-        begin = end + 4
-        at = begin + int(header["content-length"]) + 4
-        yield header, archive[begin : at - 4]
+        yield header, archive.read(int(header["content-length"]))
+        archive.read(len(END))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -114,25 +118,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     The digest is the header's, and checked against the payload where there is
     one. ``html`` is NULL for revisits; their originals have it.
     """
-    import gzip
-    import hashlib
-
     page = lambda uri: int(re.fullmatch(r"<urn:page:(-?\d+)>", uri)[1]) if uri else None
 
+    def frame(records: tuple[tuple[dict[str, str], bytes], ...]) -> pd.DataFrame:
+        rows = []
+        for header, block in records:
+            kind, digest = header["warc-type"], header["warc-payload-digest"].removeprefix("sha1:")
+            payload = block.partition(b"\r\n\r\n")[2] if kind == "response" else None
+            if payload is not None and hashlib.sha1(payload).hexdigest() != digest:
+                raise ValueError(f"damaged payload in {header['warc-record-id']}")
+            html = None if payload is None else payload.decode()
+            ids = page(header["warc-record-id"]), page(header.get("warc-refers-to"))
+            rows.append((ids[0], header.get("warc-target-uri"), kind, digest, ids[1], html))
+        columns = ["page_id", "url", "record_type", "payload_digest", "refers_to", "html"]
+        return pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = []
-                for header, block in parse_records(gzip.decompress(content)):
-                    kind, digest = header["warc-type"], header["warc-payload-digest"].removeprefix("sha1:")
-                    payload = block.partition(b"\r\n\r\n")[2] if kind == "response" else None
-                    if payload is not None and hashlib.sha1(payload).hexdigest() != digest:
-                        raise ValueError(f"damaged payload in {header['warc-record-id']}")
-                    html = None if payload is None else payload.decode()
-                    ids = page(header["warc-record-id"]), page(header.get("warc-refers-to"))
-                    rows.append((ids[0], header.get("warc-target-uri"), kind, digest, ids[1], html))
-                frame = pd.DataFrame(rows, columns=["page_id", "url", "record_type", "payload_digest", "refers_to", "html"])
-                yield frame.astype({"refers_to": "Int64"})
+                for records in batched(parse_records(gzip.open(io.BytesIO(content))), RECORDS_AT_ONCE):
+                    yield frame(records)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     schema = "page_id long, url string, record_type string, payload_digest string, refers_to long, html string"

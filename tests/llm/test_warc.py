@@ -1,4 +1,5 @@
 import hashlib
+import io
 
 from cohortflow.llm.warc import parse_records, read_archives, write_archives
 
@@ -31,4 +32,4 @@ def test_no_pages(spark, tmp_path):
 
 def test_records_are_cut_by_length():
     record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 6\r\n\r\n\r\n\r\nab\r\n\r\n"
-    assert [block for _, block in parse_records(record * 2)] == [b"\r\n\r\nab"] * 2
+    assert [block for _, block in parse_records(io.BytesIO(record * 2))] == [b"\r\n\r\nab"] * 2

@@ -25,6 +25,7 @@ from cohortflow.operators import history as hist_ops
 from cohortflow.operators import holds as holds_ops
 from cohortflow.operators import latency as latency_ops
 from cohortflow.operators import notices as notice_ops
+from cohortflow.operators import orders as order_ops
 from cohortflow.operators import quality as quality_ops
 from cohortflow.operators import reminders as reminder_ops
 from cohortflow.operators import replay as replay_ops
@@ -374,6 +375,11 @@ def completion_curves(spark: SparkSession, location: str) -> DataFrame:
     return survival_ops.completion_curves(*[_t(spark, location, name) for name in ("appointments", "result_updates", "people")])
 
 
+def attendance_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Per campus, how many people attended seminars in each order."""
+    return order_ops.attendance_orders(_t(spark, location, "result_updates"), _t(spark, location, "people"))
+
+
 def merge_duplicate_people(spark: SparkSession, location: str) -> DataFrame:
     """People who probably registered more than once, and the holds that fall away when their seminars count together."""
     return duplicate_ops.merge_duplicate_people(*[_t(spark, location, name) for name in ("registrations", "appointments", "holds")])

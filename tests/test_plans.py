@@ -16,7 +16,7 @@ LAZY = [
     "cohort_rule_failures", "missing_requirements", "latest_application", "applicant_cohort",
     "cohort_definition_diff", "releasable_holds", "outstanding_requirements", "requirement_progress_by_code",
     "hold_status_summary", "completion_by_campus", "run_report", "validate_inputs", "latest_result_updates",
-    "unmatched_result_updates", "release_after_updates", "select_notice_template",
+    "unmatched_result_updates", "release_after_updates", "select_notice_template", "attendance_orders",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 

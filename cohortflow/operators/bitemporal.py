result_history: shuffle the results once by person and code

Symptom: result_history shuffled about nine times the bytes of its input tables.
Evidence: on 0.08 GB the profiler counted 734 MB shuffle written and 921 MB read, 19 exchanges and 1019 CPU seconds a GB. All results were laid out in slices of one long line, then joined twice with summaries of these slices, although only pairs of person and code with very many results need that.
Fix: results are joined with the appointments and searched for the next one in turn in a single shuffle by person and code. Groups of pairs with over a million results still go slice by slice, so no task gets a busy pair whole. Finding these groups reads two columns of the log once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1614 -> 861 s, shuffle 7.69 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.79 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 940 -> 738 MB; at 6 GB of input CPU 8470 -> 4641 s, shuffle 45.86 -> 27.22 GB, spill 0.00 -> 0.88 GB, read 3.81 -> 5.06 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 1040 -> 1343 MB; with hot keys, at 1 GB of input CPU 1349 -> 1095 s, shuffle 6.23 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.82 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1007 -> 705 MB.

@@ -12,14 +12,15 @@ other, and only the late results between two of them need to be worked through.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortflow.operators.latency import with_finish_times
+from cohortflow.operators.replay import GROUPS, MANY_EVENTS
 from cohortflow.operators.results import dedupe_events
 from cohortflow.operators.scan import order_buckets
 from cohortflow.policy import DEFAULT_POLICY, SeminarPolicy
@@ -29,33 +30,66 @@ OPEN = np.iinfo("int64").min  # NaT as a number
 SPANS = "person_id long, req_code string, event_id long, result_code string, valid_from timestamp_ntz, valid_to timestamp_ntz, known_from timestamp_ntz, known_to timestamp_ntz"
 
 
-def with_next_in_turn(events: DataFrame, buckets: int | None = None) -> DataFrame:
-    """``events`` with ``next``, the next result in turn of the pair, and ``late_between``, whether late ones precede it.
+def _is_busy(events: DataFrame) -> Column | None:
+    """Whether a row's pair has too many ``events`` for one task, or shares its group with such a pair; None if no row's does."""
+    group = F.pmod(F.xxhash64(P, C), F.lit(GROUPS))
+    # At most one row per group reaches the driver.
+    large = events.groupBy(group.alias("group")).count().filter(F.col("count") > MANY_EVENTS).collect()
+    return group.isin([g["group"] for g in large]) if large else None
 
-    ``events`` has ``known_from``. Late results count as having late ones between.
-    The line of all pairs is scanned slice by slice, so a busy person is spread out.
-    """
-    pair = [P, C]
+
+def _backwards(key: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*key).orderBy(F.desc("ts"), F.desc("event_id"))
+
+
+def _turn() -> Column:
+    return F.when(F.col("in_turn"), F.struct("ts", "event_id", "known_from"))
+
+
+def _mark_in_turn(events: DataFrame, key: Sequence[str], known_ahead: Column) -> DataFrame:
+    """``events`` with ``in_turn``: none of the later ones of ``key`` was known before, nor one beyond, first known at ``known_ahead``."""
+    known_later = F.least(F.min("known_from").over(_backwards(key).rowsBetween(Window.unboundedPreceding, -1)), known_ahead)
+    return events.withColumn("in_turn", F.coalesce(F.col("known_from") <= known_later, F.lit(True)))
+
+
+def _add_next(marked: DataFrame, key: Sequence[str], *ahead: Column) -> DataFrame:
+    """``marked`` with ``next`` and ``late_between``; ``ahead`` are the next in turn beyond ``key``, and whether the first there is in turn."""
+    later = _backwards(key).rowsBetween(Window.unboundedPreceding, -1)
+    follows_in_turn = F.coalesce(F.lag("in_turn").over(_backwards(key)), *ahead[1:], F.lit(True))
+    return marked.withColumns({
+        "next": F.coalesce(F.min(_turn()).over(later), *ahead[:1]),
+        "late_between": ~F.col("in_turn") | ~follows_in_turn,
+    })
+
+
+def _with_next_by_slices(events: DataFrame, buckets: int | None) -> DataFrame:
+    """Like :func:`with_next_in_turn`, but along the line of all pairs, cut into slices, so that a busy pair is spread out."""
+    pair, key = [P, C], [P, C, "_bucket"]
     line = order_buckets(events, [*pair, "ts", "event_id"], buckets)
     slices = Window.partitionBy(*pair).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    backwards = Window.partitionBy(*pair, "_bucket").orderBy(F.desc("ts"), F.desc("event_id"))
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
 
-    first_known = line.groupBy(*pair, "_bucket").agg(F.min("known_from").alias("_known"))
-    first_known = first_known.select(*pair, "_bucket", F.min("_known").over(slices).alias("_known"))
-    known_later = F.least(F.min("known_from").over(later), "_known")
-    marked = line.join(first_known, [*pair, "_bucket"]).withColumn("in_turn", F.coalesce(F.col("known_from") <= known_later, F.lit(True)))
+    first_known = line.groupBy(*key).agg(F.min("known_from").alias("_known"))
+    first_known = first_known.select(*key, F.min("_known").over(slices).alias("_known"))
+    marked = _mark_in_turn(line.join(first_known, key), key, F.col("_known"))
 
-    turn = F.when(F.col("in_turn"), F.struct("ts", "event_id", "known_from"))
     follower = F.struct("ts", "event_id", "in_turn")
-    firsts = marked.groupBy(*pair, "_bucket").agg(F.min(turn).alias("_turn"), F.min(follower).alias("_follower"))
-    firsts = firsts.select(*pair, "_bucket", F.min("_turn").over(slices).alias("_turn"), F.min("_follower").over(slices).alias("_follower"))
-    follows_in_turn = F.coalesce(F.lag("in_turn").over(backwards), F.col("_follower.in_turn"), F.lit(True))
-    return (
-        marked.join(firsts, [*pair, "_bucket"])
-        .withColumns({"next": F.coalesce(F.min(turn).over(later), "_turn"), "late_between": ~F.col("in_turn") | ~follows_in_turn})
-        .select(*events.columns, "next", "late_between")
-    )
+    firsts = marked.groupBy(*key).agg(F.min(_turn()).alias("_turn"), F.min(follower).alias("_follower"))
+    firsts = firsts.select(*key, F.min("_turn").over(slices).alias("_turn"), F.min("_follower").over(slices).alias("_follower"))
+    return _add_next(marked.join(firsts, key), key, F.col("_turn"), F.col("_follower.in_turn"))
+
+
+def with_next_in_turn(events: DataFrame, busy: Column | None = None, buckets: int | None = None) -> DataFrame:
+    """``events`` with ``next``, the next result in turn of the pair, and ``late_between``, whether late ones precede it.
+
+    ``events`` has ``known_from``. Late results count as having late ones between.
+    Pairs that are ``busy`` are scanned slice by slice; with ``buckets``, all are, in so many slices.
+    """
+    columns = [*events.columns, "next", "late_between"]
+    if buckets:
+        return _with_next_by_slices(events, buckets).select(*columns)
+    usual = events if busy is None else events.filter(~busy)
+    found = _add_next(_mark_in_turn(usual, [P, C], F.lit(None)), [P, C]).select(*columns)
+    return found if busy is None else found.unionByName(_with_next_by_slices(events.filter(busy), buckets).select(*columns))
 
 
 def split_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,11 +134,12 @@ def result_history(
     is open. Results replaced at their own time have no span. At any moment of
     knowledge, the spans of a person and code follow each other without gaps.
     """
-    scheduled = appointments.filter(F.col(C).isin(*policy.required_codes)).select(P, C).distinct()
-    events = dedupe_events(updates.filter(F.col(C).isin(*policy.required_codes))).join(scheduled, [P, C], "left_semi")
-    known = with_finish_times(events.select(P, C, "event_id", "result_code", "ts"), batches, buckets)
-    known = known.filter("finished_ts IS NOT NULL").withColumnRenamed("finished_ts", "known_from")
-    line = with_next_in_turn(known, buckets).checkpoint()
+    required = F.col(C).isin(*policy.required_codes)
+    scheduled, logged = appointments.filter(required).select(P, C).distinct(), updates.filter(required)
+    events = dedupe_events(logged).select(P, C, "event_id", "result_code", "ts")
+    known = with_finish_times(events, batches, buckets).filter("finished_ts IS NOT NULL").withColumnRenamed("finished_ts", "known_from")
+    # Joined here, the results lie by pair already when the next one in turn is looked for.
+    line = with_next_in_turn(known.join(scheduled, [P, C], "left_semi"), _is_busy(logged), buckets).checkpoint()
 
     # With nothing late in between, a span is open until the next result is known.
     span = lambda end, since, until: F.struct(end.alias("valid_to"), since.alias("known_from"), until.alias("known_to"))

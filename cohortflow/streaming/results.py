@@ -24,6 +24,8 @@ from cohortflow.sources.snapshots import SnapshotStore
 
 EVENT_SCHEMA = SCHEMAS["result_updates"]
 EVENT_COLUMNS = EVENT_SCHEMA.fieldNames()
+# All that a release needs of an event, so the stream shuffles and keeps no more.
+REPLAYED_COLUMNS = ["event_id", "ts", "person_id", "req_code", "result_code"]
 APPTS_SCHEMA = SCHEMAS["appointments"]
 HOLDS_SCHEMA = SCHEMAS["holds"]
 STREAM_ID = "sql.streaming.queryId"  # Spark sets it while a batch runs; a checkpoint keeps it
@@ -121,7 +123,7 @@ def hold_release_batch(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = _part_of(batch, batch_id)
-        events = batch.select(*EVENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        events = batch.select(*REPLAYED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if part not in store.tables()["hold_releases"] and not events.isEmpty():
                 _release_batch(store, events, part, policy, buckets)
@@ -174,5 +176,5 @@ def stream_hold_releases(
     anew, the trigger should be minutes rather than seconds apart on large tables.
     """
     prepare_hold_release(store)
-    new_events = stream.dropDuplicates(["event_id"])
+    new_events = stream.select(*REPLAYED_COLUMNS).dropDuplicates(["event_id"])
     return _start(new_events, hold_release_batch(store, policy, buckets), checkpoint, available_now, processing_time)

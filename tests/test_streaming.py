@@ -196,6 +196,22 @@ def test_sweep_and_stream_keep_their_own_audit_tables(spark, shared):
     assert [r["hold_id"] for r in store.read("released_holds").collect()] == [10]
 
 
+def test_release_stream_shuffles_only_what_it_needs_and_goes_on_from_a_checkpoint_that_had_more(spark, shared, capsys):
+    store, src, _ = shared
+    stream = lambda: streams.read_result_stream(spark, src)
+    streams.prepare_hold_release(store)
+    write_chunks(src, attended(1, 100) + attended(2, 200, ("001", "002")), 1)
+    run(streams._start(stream().dropDuplicates(["event_id"]), streams.hold_release_batch(store), f"{store.root}/progress", True, None))
+    write_chunks(src, attended(1, 100) + attended(2, 300, ("003", "004")), 1, start=1)
+    query = streams.stream_hold_releases(stream(), store, f"{store.root}/progress", available_now=True)
+    run(query)
+    assert {r["hold_id"]: r["event_id"] for r in store.read("hold_releases").collect()} == {10: 103, 20: 301}
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "result_code" in plan and "source#" not in plan
+
+
 def test_new_checkpoint_on_an_old_store_goes_on(shared):
     store, _, release = shared
     release(attended(1, 100))
